@@ -30,12 +30,13 @@ def latest_reports(spark: SparkSession, tables_dir: str, columns: list[str],
     With ``jurisdictions`` the state is cleaned and rows outside the 56 jurisdictions
     are skipped, after the latest submission is chosen.
     """
-    cols = list(columns)
+    base = ["facility_id", "date", "submitted_at", "report_id"]
+    cols = [c for c in dict.fromkeys(columns) if c not in base]
     if jurisdictions and "state" not in cols:
         cols.append("state")
     typed = apply_schema(
         read_table(spark, tables_dir, "hospital_reports"),
-        ["facility_id", "date", "submitted_at", "report_id"] + cols,
+        base + cols,
     )
     latest = latest_submissions(typed, cols)
     if jurisdictions:
