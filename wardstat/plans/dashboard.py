@@ -175,6 +175,68 @@ def state_metric_history(spark: SparkSession, tables_dir: str, lo=DASH_LO, hi=No
     return sum_by(binned, ["bin_start"], ["value"]).withColumnRenamed("bin_start", "date").orderBy("date")
 
 
+# ---------------------------------------------------------------- refresh
+
+def latest_valid_day_value(spark: SparkSession, tables_dir: str) -> dt.date:
+    """The latest valid report day, computed now (one small aggregate job)."""
+    return reports(spark, tables_dir, ["date"]).agg(F.max("date")).first()[0]
+
+
+def dashboard_tables(spark: SparkSession, tables_dir: str, lo=DASH_LO, hi=None,
+                     metric: str = "common_beds", state: str = "NY") -> dict[str, DataFrame]:
+    """Every dashboard table for one range, metric and state, after checking them.
+
+    An unknown metric or ``lo >= hi`` is rejected before any table is computed; a
+    missing ``hi`` is resolved to the latest valid day first.
+    """
+    check_metric(metric)
+    if hi is None:
+        hi = latest_valid_day_value(spark, tables_dir)
+        if hi is None:
+            raise ValueError("no valid report day to end the range")
+    lo, hi = check_open_range(lo, hi)
+    return {
+        "report_dates": report_dates(spark, tables_dir),
+        "selectable_dates": selectable_dates(spark, tables_dir),
+        "state_range_totals": state_range_totals(spark, tables_dir, lo, hi),
+        "state_daily_deaths": state_daily_deaths(spark, tables_dir, lo, hi),
+        "national_deaths_trend": national_deaths_trend(spark, tables_dir, lo, hi),
+        "state_metric_ranking_all": state_metric_ranking(spark, tables_dir, lo, hi, metric),
+        "state_metric_ranking_10": state_metric_ranking(spark, tables_dir, lo, hi, metric, 10),
+        "state_metric_ranking_5": state_metric_ranking(spark, tables_dir, lo, hi, metric, 5),
+        "state_metric_history": state_metric_history(spark, tables_dir, lo, hi, state, metric, NBINS),
+    }
+
+
+def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, lo=DASH_LO, hi=None,
+                      metric: str = "common_beds", state: str = "NY") -> DataFrame:
+    """Writes every dashboard table under ``out_dir``; returns their row counts.
+
+    Each table is published as a new run that replaces the previous refresh for
+    readers of ``read_published``.
+    """
+    from wardstat.plans.common import count_rows
+    from wardstat.sources import new_run_id, publish_table, read_published
+
+    tables = dashboard_tables(spark, tables_dir, lo, hi, metric, state)
+    run = new_run_id()
+    written = {}
+    for name, df in tables.items():
+        publish_table(df, f"{out_dir}/{name}", run)
+        written[name] = read_published(spark, f"{out_dir}/{name}", run)
+    return count_rows(written)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None, lo=DASH_LO,
+                      hi=None, metric: str = "common_beds", state: str = "NY") -> DataFrame:
+    """Computes and writes the dashboard tables for one range, metric and state."""
+    from wardstat.sources import shared_dir
+
+    check_metric(metric)
+    return refresh_dashboard(spark, tables_dir, out_dir or shared_dir(spark, "dashboard"),
+                             lo, hi, metric, state)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _LATEST_DAY_SQL = f"(SELECT max({sql.day()}) FROM hospital_reports)"
@@ -246,3 +308,18 @@ b AS (SELECT *, CAST(ceil((max(date) OVER () - min(date) OVER () + 1) / {NBINS}.
              min(date) OVER () AS first FROM s)
 SELECT first + CAST(width * floor((date - first) / width) AS INTEGER) AS date, CAST(sum(value) AS BIGINT) AS value
 FROM b GROUP BY 1"""
+
+DASHBOARD_REFRESH_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS answer, count(*) AS rows FROM ({q})"
+    for name, q in [
+        ("report_dates", REPORT_DATES_SQL),
+        ("selectable_dates", SELECTABLE_DATES_SQL),
+        ("state_range_totals", STATE_RANGE_TOTALS_SQL),
+        ("state_daily_deaths", STATE_DAILY_DEATHS_SQL),
+        ("national_deaths_trend", NATIONAL_DEATHS_TREND_SQL),
+        ("state_metric_ranking_all", _ranking_sql("common_beds", None)),
+        ("state_metric_ranking_10", _ranking_sql("common_beds", 10)),
+        ("state_metric_ranking_5", _ranking_sql("common_beds", 5)),
+        ("state_metric_history", STATE_METRIC_HISTORY_SQL),
+    ]
+)

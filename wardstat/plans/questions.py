@@ -205,13 +205,19 @@ FROM (SELECT state, {expr} AS v FROM hospital_reports {where})
 GROUP BY state"""
 
 
+def state_totals(typed: DataFrame, column: str, name: str, year: int | None) -> DataFrame:
+    """Sum of one typed column per state as stored, optionally within one year."""
+    rows = typed if year is None else filter_year(typed, year)
+    return sum_by(rows, ["state"], {name: column})
+
+
 def _yearly_state_total(spark, tables_dir, column: str, name: str, year: int | None) -> DataFrame:
     if year is None:
         typed = reports(spark, tables_dir, ["state", column])
     else:
         lo, hi = year_bounds(year)
-        typed = filter_year(reports(spark, tables_dir, ["state", "date", column], lo, hi), year)
-    return sum_by(typed, ["state"], {name: column})
+        typed = reports(spark, tables_dir, ["state", "date", column], lo, hi)
+    return state_totals(typed, column, name, year)
 
 
 def top_states_by_icu_capacity(spark: SparkSession, tables_dir: str, year: int = 2020,
@@ -352,3 +358,98 @@ AVAILABILITY_DEATH_MIRRORED_SQL = f"""
 SELECT date, available - min(available) OVER () AS available_above_min,
        -deaths - 1 - min(deaths) OVER () AS deaths_mirrored
 FROM ({ICU_AVAILABILITY_AND_DEATHS_SQL})"""
+
+
+# ---------------------------------------------------------------- the whole question batch
+
+# Typed columns every question answer reads, typed once for the whole batch.
+QUESTION_COLUMNS = [
+    "state", "date", "inpatient_beds_used_covid", "icu_capacity",
+    "total_pediatric_patients_hospitalized_confirmed_covid", "icu_confirmed", "deaths_covid",
+    "icu_available",
+]
+
+
+def question_answers(typed: DataFrame, k: int = 5, state: str = "NY", year_icu: int = 2020,
+                     year_pediatric: int = 2020, year_deaths: int = 2021, year_availability: int = 2021,
+                     n: int = 20) -> dict[str, DataFrame]:
+    """Every question answer from one typed report frame holding ``QUESTION_COLUMNS``."""
+    beds = typed.select("state", "date", F.col("inpatient_beds_used_covid").alias("beds"))
+    panel = daily_beds(beds)
+    top = states_by_beds(panel, k)
+    series = filter_key(panel, "state", state)
+    avail = availability_series(typed.select("date", "icu_available", "deaths_covid"), year_availability)
+    sma = moving_average(avail, {"_a": "available", "deaths_sma": "deaths"}, n)
+    mirrored = mirror(above_minimum(avail, "available", name="available_above_min"), "deaths",
+                      name="deaths_mirrored")
+    return {
+        "daily_covid_beds": panel,
+        "top_states_by_covid_beds": top,
+        "top_states_bed_series": keep_top_keys(panel, top, "state"),
+        "state_bed_phases": split_at_peak(series, "beds", ["state"]).select("date", "beds", "growth", "decline"),
+        "state_critical_points": extreme_points(series, "beds", ["state"]).select("kind", "date", "beds"),
+        "top_states_by_icu_capacity": top_k(
+            state_totals(typed, "icu_capacity", "icu_beds", year_icu), "icu_beds", "state", k),
+        "pediatric_beds_by_state": state_totals(
+            typed, "total_pediatric_patients_hospitalized_confirmed_covid", "pediatric", year_pediatric),
+        "confirmed_icu_by_state": state_totals(typed, "icu_confirmed", "confirmed", None),
+        "deaths_by_state": state_totals(typed, "deaths_covid", "deaths_covid", year_deaths),
+        "icu_availability_and_deaths": avail,
+        "availability_death_correlation": avail.agg(
+            pearson("available", "deaths", zero_fill=True).alias("r"),
+            pearson("available", "deaths").alias("r_skip_nulls"),
+        ).select("r", F.abs("r").alias("abs_r"), "r_skip_nulls"),
+        "availability_death_moving_average": sma.select(
+            "date", (F.col("_a") / F.lit(10.0)).alias("available_sma_scaled"), "deaths_sma"),
+        "availability_death_mirrored": mirrored.select("date", "available_above_min", "deaths_mirrored"),
+    }
+
+
+def run_question_batch(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Runs the whole question batch and writes every answer as its own table.
+
+    The report columns are read and typed once and written to ``out_dir/typed_reports``;
+    every answer then starts from that written table, which also cuts the lineage.
+    Each answer goes to ``out_dir/<answer>`` as a new run that replaces the previous
+    one for readers (see ``publish_table``). Returns one row per answer with its row
+    count, read back from the written tables.
+    """
+    from wardstat.plans.common import count_rows
+    from wardstat.sources import new_run_id, publish_table, read_published
+
+    run = new_run_id()
+    typed_dir = f"{out_dir}/typed_reports"
+    publish_table(reports(spark, tables_dir, QUESTION_COLUMNS), typed_dir, run)
+    typed = read_published(spark, typed_dir, run)
+    written = {}
+    for name, df in question_answers(typed).items():
+        publish_table(df, f"{out_dir}/{name}", run)
+        written[name] = read_published(spark, f"{out_dir}/{name}", run)
+    return count_rows(written)
+
+
+def question_answers_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The report script: every question answer from raw reports, written as tables."""
+    from wardstat.sources import shared_dir
+
+    return run_question_batch(spark, tables_dir, out_dir or shared_dir(spark, "question_answers"))
+
+
+QUESTION_ANSWERS_RUN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS answer, count(*) AS rows FROM ({q})"
+    for name, q in [
+        ("daily_covid_beds", DAILY_COVID_BEDS_SQL),
+        ("top_states_by_covid_beds", TOP_STATES_BY_COVID_BEDS_SQL),
+        ("top_states_bed_series", TOP_STATES_BED_SERIES_SQL),
+        ("state_bed_phases", STATE_BED_PHASES_SQL),
+        ("state_critical_points", STATE_CRITICAL_POINTS_SQL),
+        ("top_states_by_icu_capacity", TOP_STATES_BY_ICU_CAPACITY_SQL),
+        ("pediatric_beds_by_state", PEDIATRIC_BEDS_BY_STATE_SQL),
+        ("confirmed_icu_by_state", CONFIRMED_ICU_BY_STATE_SQL),
+        ("deaths_by_state", DEATHS_BY_STATE_SQL),
+        ("icu_availability_and_deaths", ICU_AVAILABILITY_AND_DEATHS_SQL),
+        ("availability_death_correlation", AVAILABILITY_DEATH_CORRELATION_SQL),
+        ("availability_death_moving_average", AVAILABILITY_DEATH_MOVING_AVERAGE_SQL),
+        ("availability_death_mirrored", AVAILABILITY_DEATH_MIRRORED_SQL),
+    ]
+)
