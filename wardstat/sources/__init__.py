@@ -8,7 +8,9 @@ from wardstat.sources.tables import (
     MEASURE_TEXT_COLUMNS,
     RAW_REPORT_SCHEMA,
     TYPED_REPORT_COLUMNS,
+    CSV_READ_OPTIONS,
     apply_schema,
+    ingest_report_files,
     new_run_id,
     publish_table,
     read_published,
@@ -26,7 +28,9 @@ __all__ = [
     "MEASURE_TEXT_COLUMNS",
     "RAW_REPORT_SCHEMA",
     "TYPED_REPORT_COLUMNS",
+    "CSV_READ_OPTIONS",
     "apply_schema",
+    "ingest_report_files",
     "new_run_id",
     "publish_table",
     "read_published",

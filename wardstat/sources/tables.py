@@ -162,19 +162,38 @@ def apply_schema(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return raw.select(*[_typed_expr(c, present) for c in wanted])
 
 
+# How report CSV files are read: a header row, quoted values that may span lines, and
+# an unquoted empty field as NULL while a quoted empty field is the empty string.
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    "nullValue": "\\N",
+    "inferSchema": "false",
+}
+
+
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads report CSV files with a header row; every value stays text.
 
-    Quoted values may span lines, so free-text notes keep their line breaks. An empty
-    unquoted field is NULL and a quoted empty field is the empty string.
+    Columns keep their header names, so typing can match them by name in any order.
+    Free-text notes keep their line breaks and white space.
+    """
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+
+
+def ingest_report_files(spark: SparkSession, path: str, out_dir: str, view: str = "reports") -> DataFrame:
+    """Reads raw report CSV files, types them and writes the typed report table.
+
+    Every input row becomes one typed row (repeated loads are kept). The written table
+    is exposed to SQL as ``view`` unless that name already resolves, and the frame
+    returned reads the written files.
     """
-    return (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
+    run = new_run_id()
+    publish_table(apply_schema(read_report_csv(spark, path)), out_dir, run)
+    typed = read_published(spark, out_dir, run)
+    sql_view(typed, view)
+    return typed
 
 
 def sql_view(df: DataFrame, name: str) -> DataFrame:
