@@ -25,8 +25,7 @@ from wardstat.sources import (
     MEASURE_TEXT_COLUMNS,
     apply_schema,
     new_run_id,
-    publish_table,
-    read_published,
+    publish_and_read,
     read_table,
     shared_dir,
 )
@@ -96,8 +95,7 @@ def quarantine_bad_reports(spark: SparkSession, tables_dir: str, out_dir: str |
     """Writes the quarantine table of failed validations and returns it as written."""
     out_dir = out_dir or shared_dir(spark, "quarantine")
     run = new_run_id()
-    publish_table(validation_failures(spark, tables_dir), out_dir, run)
-    return read_published(spark, out_dir, run).orderBy("report_id", "field")
+    return publish_and_read(validation_failures(spark, tables_dir), out_dir, run).orderBy("report_id", "field")
 
 
 def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -216,14 +216,13 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, lo=DAS
     readers of ``read_published``.
     """
     from wardstat.plans.common import count_rows
-    from wardstat.sources import new_run_id, publish_table, read_published
+    from wardstat.sources import new_run_id, publish_and_read
 
     tables = dashboard_tables(spark, tables_dir, lo, hi, metric, state)
     run = new_run_id()
     written = {}
     for name, df in tables.items():
-        publish_table(df, f"{out_dir}/{name}", run)
-        written[name] = read_published(spark, f"{out_dir}/{name}", run)
+        written[name] = publish_and_read(df, f"{out_dir}/{name}", run)
     return count_rows(written)
 
 

@@ -415,16 +415,14 @@ def run_question_batch(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     count, read back from the written tables.
     """
     from wardstat.plans.common import count_rows
-    from wardstat.sources import new_run_id, publish_table, read_published
+    from wardstat.sources import new_run_id, publish_and_read
 
     run = new_run_id()
     typed_dir = f"{out_dir}/typed_reports"
-    publish_table(reports(spark, tables_dir, QUESTION_COLUMNS), typed_dir, run)
-    typed = read_published(spark, typed_dir, run)
+    typed = publish_and_read(reports(spark, tables_dir, QUESTION_COLUMNS), typed_dir, run)
     written = {}
     for name, df in question_answers(typed).items():
-        publish_table(df, f"{out_dir}/{name}", run)
-        written[name] = read_published(spark, f"{out_dir}/{name}", run)
+        written[name] = publish_and_read(df, f"{out_dir}/{name}", run)
     return count_rows(written)
 
 

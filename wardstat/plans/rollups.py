@@ -57,12 +57,11 @@ def dedupe_latest_submissions(spark: SparkSession, tables_dir: str, out_dir: str
     ``out_dir`` defaults to a fresh folder under the session's checkpoint folder; the
     returned frame reads the written files, so later steps start from storage.
     """
-    from wardstat.sources import new_run_id, publish_table, read_published, shared_dir
+    from wardstat.sources import new_run_id, publish_and_read, shared_dir
 
     out_dir = out_dir or shared_dir(spark, "latest_submissions")
     run = new_run_id()
-    publish_table(latest_submission_table(spark, tables_dir), out_dir, run)
-    return read_published(spark, out_dir, run)
+    return publish_and_read(latest_submission_table(spark, tables_dir), out_dir, run)
 
 
 # ---------------------------------------------------------------- published state series
@@ -106,12 +105,12 @@ def _rollup_input(spark, tables_dir) -> DataFrame:
 
 def rollup_state_timeseries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Builds and writes the state-by-day capacity series; returns the written table."""
-    from wardstat.sources import new_run_id, publish_table, read_published, shared_dir
+    from wardstat.sources import new_run_id, publish_and_read, shared_dir
 
     out_dir = out_dir or shared_dir(spark, "state_timeseries")
     run = new_run_id()
-    publish_table(state_timeseries(_rollup_input(spark, tables_dir)), out_dir, run)
-    return read_published(spark, out_dir, run).orderBy("state", "date")
+    return publish_and_read(state_timeseries(_rollup_input(spark, tables_dir)), out_dir, run) \
+        .orderBy("state", "date")
 
 
 # ---------------------------------------------------------------- rule checks

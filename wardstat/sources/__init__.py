@@ -12,6 +12,7 @@ from wardstat.sources.tables import (
     apply_schema,
     ingest_report_files,
     new_run_id,
+    publish_and_read,
     publish_table,
     read_published,
     read_report_csv,
@@ -32,6 +33,7 @@ __all__ = [
     "apply_schema",
     "ingest_report_files",
     "new_run_id",
+    "publish_and_read",
     "publish_table",
     "read_published",
     "read_report_csv",

@@ -13,6 +13,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -190,8 +191,7 @@ def ingest_report_files(spark: SparkSession, path: str, out_dir: str, view: str
     returned reads the written files.
     """
     run = new_run_id()
-    publish_table(apply_schema(read_report_csv(spark, path)), out_dir, run)
-    typed = read_published(spark, out_dir, run)
+    typed = publish_and_read(apply_schema(read_report_csv(spark, path)), out_dir, run)
     sql_view(typed, view)
     return typed
 
@@ -224,17 +224,30 @@ def publish_table(df: DataFrame, table_dir: str, run_id: str) -> str:
     return table_dir
 
 
-def read_published(spark: SparkSession, table_dir: str, run_id: str | None = None) -> DataFrame:
+def read_published(spark: SparkSession, table_dir: str, run_id: str | None = None,
+                   schema: StructType | None = None) -> DataFrame:
     """Reads one run of a published table: ``run_id``, or the newest run.
 
-    The run filter prunes partitions, so only that run's files are scanned.
+    The run filter prunes partitions, so only that run's files are scanned. An empty
+    run writes no files; with ``schema`` given, reading it gives an empty frame.
     """
-    table = spark.read.parquet(table_dir)
+    try:
+        table = spark.read.parquet(table_dir)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     if run_id is None:
         run_id = table.agg(F.max("run")).first()[0]
     return table.where(F.col("run") == F.lit(run_id)).drop("run")
 
 
+def publish_and_read(df: DataFrame, table_dir: str, run_id: str) -> DataFrame:
+    """Publishes ``df`` as run ``run_id`` and returns that run read back from storage."""
+    publish_table(df, table_dir, run_id)
+    return read_published(df.sparkSession, table_dir, run_id, df.schema)
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for ``name`` under the session's shared checkpoint folder.
 
