@@ -52,8 +52,12 @@ def _rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def _sorted(df):
+    return sorted(_rows(df), key=lambda r: tuple((v is None, v) for v in r))
+
+
 def test_daily_panel_uses_closed_range_and_sums_duplicates(spark, edge_dir):
-    got = _rows(questions.daily_covid_beds(spark, edge_dir))
+    got = _sorted(questions.daily_covid_beds(spark, edge_dir))
     assert got == [
         ("CA", D(2020, 3, 1), 12), ("NY", D(2020, 1, 1), 10), ("NY", D(2020, 3, 1), 50),
         ("NY", D(2020, 4, 1), 50), ("NY", D(2020, 6, 30), 10), ("TX", D(2020, 3, 1), 12),
@@ -65,7 +69,7 @@ def test_top_states_with_fewer_states_than_k_and_ties(spark, edge_dir):
 
 
 def test_first_tied_peak_starts_the_decline(spark, edge_dir):
-    got = _rows(questions.state_bed_phases(spark, edge_dir, "NY"))
+    got = _sorted(questions.state_bed_phases(spark, edge_dir, "NY"))
     assert got == [
         (D(2020, 1, 1), 10, 10, None), (D(2020, 3, 1), 50, None, 50),
         (D(2020, 4, 1), 50, None, 50), (D(2020, 6, 30), 10, None, 10),
@@ -73,7 +77,7 @@ def test_first_tied_peak_starts_the_decline(spark, edge_dir):
 
 
 def test_critical_points_keep_ties(spark, edge_dir):
-    got = _rows(questions.state_critical_points(spark, edge_dir, "NY"))
+    got = _sorted(questions.state_critical_points(spark, edge_dir, "NY"))
     assert got == [("max", D(2020, 3, 1), 50), ("max", D(2020, 4, 1), 50),
                    ("min", D(2020, 1, 1), 10), ("min", D(2020, 6, 30), 10)]
 
@@ -83,7 +87,7 @@ def test_all_null_group_sums_to_null(spark, edge_dir):
 
 
 def test_dashboard_totals_use_open_range_and_complete_rows(spark, edge_dir):
-    got = _rows(dashboard.state_range_totals(spark, edge_dir, LO, HI))
+    got = _sorted(dashboard.state_range_totals(spark, edge_dir, LO, HI))
     assert got == [("CA", 4, 12, 7), ("NY", 2, 30, 3), ("TX", 0, 12, 1)]
 
 
@@ -93,7 +97,7 @@ def test_report_dates_drop_malformed_days(spark, edge_dir):
 
 
 def test_death_rows_need_only_deaths(spark, edge_dir):
-    got = _rows(dashboard.state_daily_deaths(spark, edge_dir, LO, HI))
+    got = _sorted(dashboard.state_daily_deaths(spark, edge_dir, LO, HI))
     assert len(got) == 6 and sum(r[2] for r in got) == 12
 
 

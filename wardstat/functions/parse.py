@@ -21,8 +21,9 @@ DAY_FORMAT = "yyyy/MM/dd"
 _DAY_SHAPE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
 # White space removed around free text before comparing it.
 _SPACE = " \t\n\r\f\u000b"
-# Wide enough for any int plus fractional digits; wider text is out of int range anyway.
-_DECIMAL = DecimalType(38, 10)
+# Twenty integer digits (beyond any int) and eighteen fractional digits; wider text is
+# out of int range anyway.
+_DECIMAL = DecimalType(38, 18)
 
 
 def _col(c: Column | str) -> Column:

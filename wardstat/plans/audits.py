@@ -95,28 +95,36 @@ def quarantine_bad_reports(spark: SparkSession, tables_dir: str, out_dir: str |
     """Writes the quarantine table of failed validations and returns it as written."""
     out_dir = out_dir or shared_dir(spark, "quarantine")
     run = new_run_id()
-    return publish_and_read(validation_failures(spark, tables_dir), out_dir, run).orderBy("report_id", "field")
+    return publish_and_read(validation_failures(spark, tables_dir), out_dir, run)
 
 
 def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing, blank, numeric, fractional, negative and distinct counts per text column.
+    """Missing, blank, numeric, fractional and negative values and distinct texts per
+    raw text column.
 
-    The columns are unpivoted into ``(column_name, value)`` pairs; the exact distinct
-    count is then an aggregate keyed by column and value, so a column with few distinct
-    values still spreads over tasks and combines map-side.
+    The columns are unpivoted into ``(column_name, value)`` pairs and first counted per
+    distinct pair: repeated texts collapse map-side, so each distinct text is typed
+    once, and a column with few distinct values still spreads over the tasks. The
+    per-column profile then sums those counts.
     """
     raw = _raw(spark, tables_dir).select(*PROFILED_COLUMNS)
-    long = raw.unpivot([], PROFILED_COLUMNS, "column_name", "value")
+    per_text = raw.unpivot([], PROFILED_COLUMNS, "column_name", "value") \
+        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     num = to_decimal("value")
-    return long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.count_if(F.col("value").isNotNull() & (strip_space("value") == "")).alias("blanks"),
-        F.count_if(num.isNotNull()).alias("numeric"),
-        F.count_if(num.isNotNull() & (num != F.floor(num))).alias("fractional"),
-        F.count_if(num < 0).alias("negative"),
-        F.count_distinct("value").alias("distinct_values"),
-    ).orderBy("column_name")
+    n = F.col("n")
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).alias
+
+    return per_text.groupBy("column_name").agg(
+        F.sum(n).alias("rows"),
+        total(F.col("value").isNull())("nulls"),
+        total(F.col("value").isNotNull() & (strip_space("value") == ""))("blanks"),
+        total(num.isNotNull())("numeric"),
+        total(num.isNotNull() & (num != F.floor(num)))("fractional"),
+        total(num < 0)("negative"),
+        F.count("value").alias("distinct_values"),
+    )
 
 
 def facility_state_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +139,6 @@ def facility_state_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(cleaned != F.col("registered_state"))
         .dropDuplicates(["report_id"])
         .select("report_id", "facility_id", "report_state", "registered_state")
-        .orderBy("report_id")
     )
 
 
@@ -147,7 +154,7 @@ def orphan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("submitted_at").alias("last_submitted"),
     )
     register = read_table(spark, tables_dir, "facilities").select("facility_id")
-    return per_facility.join(register, "facility_id", "left_anti").orderBy("facility_id")
+    return per_facility.join(register, "facility_id", "left_anti")
 
 
 def duplicate_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +172,7 @@ def duplicate_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("copies"),
         (F.min("fp") == F.max("fp")).alias("identical"),
     )
-    return per_id.where(F.col("copies") > 1).orderBy("report_id")
+    return per_id.where(F.col("copies") > 1)
 
 
 def resubmission_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +196,7 @@ def resubmission_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("first.report_id").alias("first_report_id"),
         F.col("latest.report_id").alias("latest_report_id"),
         F.filter(changed, lambda x: x.isNotNull()).alias("changed_fields"),
-    ).orderBy("facility_id", "date")
+    )
 
 
 # ---------------------------------------------------------------- arrival and coverage
@@ -210,7 +217,7 @@ def late_report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("submissions"),
         F.count_if(F.col("delay") > 7).alias("late"),
         F.max("delay").cast("int").alias("max_delay_days"),
-    ).orderBy("state", "month")
+    )
 
 
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,7 +230,7 @@ def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.percentile_approx("h", 0.5, 10000).alias("p50"),
         F.percentile_approx("h", 0.9, 10000).alias("p90"),
         F.percentile_approx("h", 0.99, 10000).alias("p99"),
-    ).orderBy("state")
+    )
 
 
 def approx_reporting_hospitals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +239,7 @@ def approx_reporting_hospitals(spark: SparkSession, tables_dir: str) -> DataFram
     rows = _known_state(raw.where(F.col("date").isNotNull()), _codes(spark, tables_dir))
     return rows.groupBy("state", month_start("date").alias("month")).agg(
         F.approx_count_distinct("facility_id", 0.01).alias("hospitals")
-    ).orderBy("state", "month")
+    )
 
 
 def state_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,7 +254,7 @@ def state_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(
         "state", "date", "reporting", "registered",
         F.when(F.col("registered") != 0, F.col("reporting") / F.col("registered")).alias("coverage"),
-    ).orderBy("state", "date")
+    )
 
 
 def facility_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,7 +276,6 @@ def facility_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.date_sub("date", 1).alias("gap_end"),
             (F.datediff("date", "_prev") - 1).cast("int").alias("days"),
         )
-        .orderBy("facility_id", "gap_start")
     )
 
 

@@ -37,17 +37,28 @@ SLIDER_SKIP = 102
 NBINS = 80
 
 
-def latest_valid_day(spark: SparkSession, tables_dir: str) -> Column:
+# Typed columns every dashboard table reads.
+DASH_COLUMNS = ["state", "date", "deaths_covid", "inpatient_beds_used_covid", "icu_beds"]
+_METRICS = ["deaths", "common_beds", "icu_beds"]
+
+
+def dashboard_reports(spark: SparkSession, tables_dir: str, lo=None, hi=None) -> DataFrame:
+    """The report rows typed to ``DASH_COLUMNS``; ``lo``/``hi`` prune on the raw day text."""
+    return reports(spark, tables_dir, DASH_COLUMNS, lo, hi if not isinstance(hi, Column) else None)
+
+
+def latest_day(typed: DataFrame) -> Column:
     """The latest valid report day, as a scalar subquery inside the calling plan."""
-    days = reports(spark, tables_dir, ["date"])
-    return days.agg(F.max("date")).scalar()
+    return typed.agg(F.max("date")).scalar()
 
 
-def _bounds(spark, tables_dir, lo, hi) -> tuple[dt.date, Column | dt.date]:
-    """Resolves the range; a missing ``hi`` becomes the latest valid day."""
+def _bounds(typed: DataFrame, lo, hi) -> tuple[dt.date, Column | dt.date]:
+    """Resolves the range; a missing ``hi`` becomes the latest valid day of ``typed``."""
+    if isinstance(hi, Column):
+        return as_date(lo), hi
     if hi is not None:
         return check_open_range(lo, hi)
-    return as_date(lo), latest_valid_day(spark, tables_dir)
+    return as_date(lo), latest_day(typed)
 
 
 def _in_open_range(df: DataFrame, lo: dt.date, hi) -> DataFrame:
@@ -56,47 +67,120 @@ def _in_open_range(df: DataFrame, lo: dt.date, hi) -> DataFrame:
     return df.where((F.col("date") > F.lit(lo)) & (F.col("date") < hi_col) & guard.isNull())
 
 
-def complete_rows(spark: SparkSession, tables_dir: str, lo=None, hi=None) -> DataFrame:
-    """Report rows with state, day and all three dashboard metrics present."""
-    hi_text = hi if not isinstance(hi, Column) else None
-    typed = reports(
-        spark, tables_dir,
-        ["state", "date", "deaths_covid", "inpatient_beds_used_covid", "icu_beds"],
-        lo, hi_text,
-    ).select(
+def complete_rows(typed: DataFrame) -> DataFrame:
+    """Rows with state, day and all three dashboard metrics present."""
+    rows = typed.select(
         "state", "date",
         F.col("deaths_covid").alias("deaths"),
         F.col("inpatient_beds_used_covid").alias("common_beds"),
         "icu_beds",
     )
-    return drop_incomplete(typed, ["state", "date", "deaths", "common_beds", "icu_beds"])
+    return drop_incomplete(rows, ["state", "date"] + _METRICS)
 
 
-_METRICS = ["deaths", "common_beds", "icu_beds"]
+# ---------------------------------------------------------------- tables from typed rows
+
+def range_totals(typed: DataFrame, lo=DASH_LO, hi=None) -> DataFrame:
+    lo, hi = _bounds(typed, lo, hi)
+    return sum_by(_in_open_range(complete_rows(typed), lo, hi), ["state"], _METRICS)
+
+
+def daily_history(typed: DataFrame) -> DataFrame:
+    return sum_by(complete_rows(typed), ["state", "date"], _METRICS)
+
+
+def _valid_days(typed: DataFrame) -> DataFrame:
+    return typed.select("date").where(F.col("date").isNotNull()).distinct()
+
+
+def dates_ascending(typed: DataFrame) -> DataFrame:
+    return _valid_days(typed).orderBy("date")
+
+
+def slider_dates(typed: DataFrame, skip: int = SLIDER_SKIP) -> DataFrame:
+    return skip_first(_valid_days(typed), "date", skip)
+
+
+def _death_rows(typed: DataFrame, lo, hi) -> DataFrame:
+    rows = drop_incomplete(typed.select("state", "date", "deaths_covid"), ["state", "date", "deaths_covid"])
+    return _in_open_range(rows, lo, hi)
+
+
+def daily_deaths(typed: DataFrame, lo=DASH_LO, hi=None) -> DataFrame:
+    lo, hi = _bounds(typed, lo, hi)
+    return sum_by(_death_rows(typed, lo, hi), ["state", "date"], ["deaths_covid"])
+
+
+def deaths_trend(typed: DataFrame, lo=DASH_LO, hi=None, nbins: int = NBINS) -> DataFrame:
+    """After the national sum there is one row per day, so the windows run over a
+    series bounded by the calendar."""
+    lo, hi = _bounds(typed, lo, hi)
+    daily = sum_by(_death_rows(typed, lo, hi), ["date"], {"deaths": "deaths_covid"})
+    binned = time_bins(daily, nbins)
+    binned = binned.withColumn("bin_deaths", F.sum("deaths").over(Window.partitionBy("bin_start")))
+    out = running_total(binned, "deaths", name="cumulative")
+    return out.select(
+        "date", "deaths", "bin_start", "bin_deaths", "cumulative",
+        (F.col("cumulative") / F.lit(20.0)).alias("cumulative_scaled"),
+    )
+
+
+def metric_ranking(typed: DataFrame, lo=DASH_LO, hi=None, metric: str = "common_beds",
+                   k: int | None = None) -> DataFrame:
+    """The ranking runs over per-state totals, one row per state, so its single-task
+    window stays small."""
+    check_metric(metric)
+    if k is not None and int(k) <= 0:
+        raise ValueError("k must be a positive integer or None")
+    totals = range_totals(typed, lo, hi).select("state", F.col(metric).alias("value"))
+    ranked = with_position(totals, "value", "state").withColumn("rank", F.col("rank").cast("int"))
+    if k is not None:
+        ranked = ranked.where(F.col("rank") <= int(k))
+    return ranked.orderBy("rank")
+
+
+def metric_history(typed: DataFrame, lo=DASH_LO, hi=None, state: str = "NY",
+                   metric: str = "common_beds", nbins: int | None = NBINS) -> DataFrame:
+    check_metric(metric)
+    lo, hi = _bounds(typed, lo, hi)
+    rows = _in_open_range(filter_key(complete_rows(typed), "state", state), lo, hi)
+    series = sum_by(rows, ["date"], {"value": metric})
+    if nbins is None:
+        return series
+    binned = time_bins(series, nbins, name="bin_start")
+    return sum_by(binned, ["bin_start"], ["value"]).withColumnRenamed("bin_start", "date")
+
+
+# ---------------------------------------------------------------- queries over the report table
+
+def _ranged(spark, tables_dir, lo, hi) -> tuple[DataFrame, Column | dt.date]:
+    """Rows pruned to the range, and ``hi`` resolved over all rows when missing."""
+    if hi is not None:
+        check_open_range(lo, hi)
+    else:
+        hi = latest_day(reports(spark, tables_dir, ["date"]))
+    return dashboard_reports(spark, tables_dir, lo, hi), hi
 
 
 def state_range_totals(spark: SparkSession, tables_dir: str, lo=DASH_LO, hi=None) -> DataFrame:
     """Per-state deaths, COVID ward beds and ICU beds over ``lo < day < hi``."""
-    lo, hi = _bounds(spark, tables_dir, lo, hi)
-    rows = _in_open_range(complete_rows(spark, tables_dir, lo, hi), lo, hi)
-    return sum_by(rows, ["state"], _METRICS).orderBy("state")
+    typed, hi = _ranged(spark, tables_dir, lo, hi)
+    return range_totals(typed, lo, hi)
 
 
 def state_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-state daily deaths, COVID ward beds and ICU beds over all dates."""
-    return sum_by(complete_rows(spark, tables_dir), ["state", "date"], _METRICS).orderBy("date", "state")
+    return daily_history(dashboard_reports(spark, tables_dir))
 
 
 def report_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct valid report day, ascending."""
-    days = reports(spark, tables_dir, ["date"])
-    return days.where(F.col("date").isNotNull()).distinct().orderBy("date")
+    return dates_ascending(reports(spark, tables_dir, ["date"]))
 
 
 def selectable_dates(spark: SparkSession, tables_dir: str, skip: int = SLIDER_SKIP) -> DataFrame:
     """Report days offered by the slider: all but the first ``skip``."""
-    days = reports(spark, tables_dir, ["date"]).where(F.col("date").isNotNull()).distinct()
-    return skip_first(days, "date", skip)
+    return slider_dates(reports(spark, tables_dir, ["date"]), skip)
 
 
 def report_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,53 +194,26 @@ def report_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _deaths_rows(spark, tables_dir, lo, hi) -> DataFrame:
-    hi_text = hi if not isinstance(hi, Column) else None
-    typed = reports(spark, tables_dir, ["state", "date", "deaths_covid"], lo, hi_text)
-    rows = drop_incomplete(typed, ["state", "date", "deaths_covid"])
-    return _in_open_range(rows, lo, hi)
-
-
 def state_daily_deaths(spark: SparkSession, tables_dir: str, lo=DASH_LO, hi=None) -> DataFrame:
     """COVID deaths per state and day over ``lo < day < hi``; only deaths must be present."""
-    lo, hi = _bounds(spark, tables_dir, lo, hi)
-    return sum_by(_deaths_rows(spark, tables_dir, lo, hi), ["state", "date"], ["deaths_covid"]) \
-        .orderBy("date", "state")
+    typed, hi = _ranged(spark, tables_dir, lo, hi)
+    return daily_deaths(typed, lo, hi)
 
 
 def national_deaths_trend(spark: SparkSession, tables_dir: str, lo=DASH_LO, hi=None,
                           nbins: int = NBINS) -> DataFrame:
-    """National daily deaths with fixed-width bins and a running total scaled by 1/20.
-
-    After the national sum there is one row per day, so the windows below run over a
-    series bounded by the calendar.
-    """
-    lo, hi = _bounds(spark, tables_dir, lo, hi)
-    daily = sum_by(_deaths_rows(spark, tables_dir, lo, hi), ["date"], {"deaths": "deaths_covid"})
-    binned = time_bins(daily, nbins)
-    binned = binned.withColumn("bin_deaths", F.sum("deaths").over(Window.partitionBy("bin_start")))
-    out = running_total(binned, "deaths", name="cumulative")
-    return out.select(
-        "date", "deaths", "bin_start", "bin_deaths", "cumulative",
-        (F.col("cumulative") / F.lit(20.0)).alias("cumulative_scaled"),
-    ).orderBy("date")
+    """National daily deaths with fixed-width bins and a running total scaled by 1/20."""
+    typed, hi = _ranged(spark, tables_dir, lo, hi)
+    return deaths_trend(typed, lo, hi, nbins)
 
 
 def state_metric_ranking(spark: SparkSession, tables_dir: str, lo=DASH_LO, hi=None,
                          metric: str = "common_beds", k: int | None = None) -> DataFrame:
-    """States ranked by one dashboard metric over ``lo < day < hi``; ``k`` limits rows.
-
-    The ranking runs over per-state totals, one row per state, so its single-task
-    window stays small.
-    """
+    """States ranked by one dashboard metric over ``lo < day < hi``: all for the map,
+    10 for the table, 5 for the bars."""
     check_metric(metric)
-    if k is not None and int(k) <= 0:
-        raise ValueError("k must be a positive integer or None")
-    totals = state_range_totals(spark, tables_dir, lo, hi).select("state", F.col(metric).alias("value"))
-    ranked = with_position(totals, "value", "state").withColumn("rank", F.col("rank").cast("int"))
-    if k is not None:
-        ranked = ranked.where(F.col("rank") <= int(k))
-    return ranked.orderBy("rank")
+    typed, hi = _ranged(spark, tables_dir, lo, hi)
+    return metric_ranking(typed, lo, hi, metric, k)
 
 
 def state_metric_history(spark: SparkSession, tables_dir: str, lo=DASH_LO, hi=None,
@@ -164,47 +221,35 @@ def state_metric_history(spark: SparkSession, tables_dir: str, lo=DASH_LO, hi=No
                          nbins: int | None = NBINS) -> DataFrame:
     """One state's daily series of a metric over ``lo < day < hi``, optionally binned."""
     check_metric(metric)
-    lo, hi = _bounds(spark, tables_dir, lo, hi)
-    rows = filter_key(complete_rows(spark, tables_dir, lo, hi if not isinstance(hi, Column) else None),
-                      "state", state)
-    rows = _in_open_range(rows, lo, hi)
-    series = sum_by(rows, ["date"], {"value": metric})
-    if nbins is None:
-        return series.orderBy("date")
-    binned = time_bins(series, nbins, name="bin_start")
-    return sum_by(binned, ["bin_start"], ["value"]).withColumnRenamed("bin_start", "date").orderBy("date")
+    typed, hi = _ranged(spark, tables_dir, lo, hi)
+    return metric_history(typed, lo, hi, state, metric, nbins)
 
 
 # ---------------------------------------------------------------- refresh
 
-def latest_valid_day_value(spark: SparkSession, tables_dir: str) -> dt.date:
-    """The latest valid report day, computed now (one small aggregate job)."""
-    return reports(spark, tables_dir, ["date"]).agg(F.max("date")).first()[0]
-
-
-def dashboard_tables(spark: SparkSession, tables_dir: str, lo=DASH_LO, hi=None,
-                     metric: str = "common_beds", state: str = "NY") -> dict[str, DataFrame]:
-    """Every dashboard table for one range, metric and state, after checking them.
+def dashboard_tables(typed: DataFrame, lo=DASH_LO, hi=None, metric: str = "common_beds",
+                     state: str = "NY") -> dict[str, DataFrame]:
+    """Every dashboard table for one range, metric and state from typed report rows.
 
     An unknown metric or ``lo >= hi`` is rejected before any table is computed; a
-    missing ``hi`` is resolved to the latest valid day first.
+    missing ``hi`` is resolved to the latest valid day first (one small job).
     """
     check_metric(metric)
     if hi is None:
-        hi = latest_valid_day_value(spark, tables_dir)
+        hi = typed.agg(F.max("date")).first()[0]
         if hi is None:
             raise ValueError("no valid report day to end the range")
     lo, hi = check_open_range(lo, hi)
     return {
-        "report_dates": report_dates(spark, tables_dir),
-        "selectable_dates": selectable_dates(spark, tables_dir),
-        "state_range_totals": state_range_totals(spark, tables_dir, lo, hi),
-        "state_daily_deaths": state_daily_deaths(spark, tables_dir, lo, hi),
-        "national_deaths_trend": national_deaths_trend(spark, tables_dir, lo, hi),
-        "state_metric_ranking_all": state_metric_ranking(spark, tables_dir, lo, hi, metric),
-        "state_metric_ranking_10": state_metric_ranking(spark, tables_dir, lo, hi, metric, 10),
-        "state_metric_ranking_5": state_metric_ranking(spark, tables_dir, lo, hi, metric, 5),
-        "state_metric_history": state_metric_history(spark, tables_dir, lo, hi, state, metric, NBINS),
+        "report_dates": dates_ascending(typed),
+        "selectable_dates": slider_dates(typed),
+        "state_range_totals": range_totals(typed, lo, hi),
+        "state_daily_deaths": daily_deaths(typed, lo, hi),
+        "national_deaths_trend": deaths_trend(typed, lo, hi),
+        "state_metric_ranking_all": metric_ranking(typed, lo, hi, metric),
+        "state_metric_ranking_10": metric_ranking(typed, lo, hi, metric, 10),
+        "state_metric_ranking_5": metric_ranking(typed, lo, hi, metric, 5),
+        "state_metric_history": metric_history(typed, lo, hi, state, metric, NBINS),
     }
 
 
@@ -212,17 +257,20 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, lo=DAS
                       metric: str = "common_beds", state: str = "NY") -> DataFrame:
     """Writes every dashboard table under ``out_dir``; returns their row counts.
 
-    Each table is published as a new run that replaces the previous refresh for
-    readers of ``read_published``.
+    The dashboard columns are read and typed once into ``out_dir/typed_reports`` and
+    every table is computed from that written table. Each table is published as a new
+    run that replaces the previous refresh for readers of ``read_published``.
     """
     from wardstat.plans.common import count_rows
     from wardstat.sources import new_run_id, publish_and_read
 
-    tables = dashboard_tables(spark, tables_dir, lo, hi, metric, state)
+    check_metric(metric)
+    if hi is not None:
+        check_open_range(lo, hi)
     run = new_run_id()
-    written = {}
-    for name, df in tables.items():
-        written[name] = publish_and_read(df, f"{out_dir}/{name}", run)
+    typed = publish_and_read(dashboard_reports(spark, tables_dir), f"{out_dir}/typed_reports", run)
+    tables = dashboard_tables(typed, lo, hi, metric, state)
+    written = {name: publish_and_read(df, f"{out_dir}/{name}", run) for name, df in tables.items()}
     return count_rows(written)
 
 

@@ -59,7 +59,7 @@ def _bed_rows(spark: SparkSession, tables_dir: str, lo, hi) -> DataFrame:
 
 def daily_covid_beds(spark: SparkSession, tables_dir: str, lo=Q1_LO, hi=Q1_HI) -> DataFrame:
     """Daily COVID-occupied inpatient beds per state over ``[lo, hi]``, positive only."""
-    return daily_beds(_bed_rows(spark, tables_dir, lo, hi), lo, hi).orderBy("state", "date")
+    return daily_beds(_bed_rows(spark, tables_dir, lo, hi), lo, hi)
 
 
 def _daily_beds_sql(lo: dt.date = Q1_LO, hi: dt.date = Q1_HI) -> str:
@@ -93,7 +93,7 @@ GROUP BY state ORDER BY beds DESC, state LIMIT 5"""
 def top_states_bed_series(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Daily COVID bed series of the top-``k`` states, in one plan for all of them."""
     panel = daily_beds(_bed_rows(spark, tables_dir, Q1_LO, Q1_HI))
-    return keep_top_keys(panel, states_by_beds(panel, k), "state").orderBy("state", "date")
+    return keep_top_keys(panel, states_by_beds(panel, k), "state")
 
 
 TOP_STATES_BED_SERIES_SQL = f"""
@@ -109,7 +109,6 @@ def state_bed_phases(spark: SparkSession, tables_dir: str, state: str = "NY") ->
     return (
         split_at_peak(series, "beds", ["state"])
         .select("date", "beds", "growth", "decline")
-        .orderBy("date")
     )
 
 
@@ -129,7 +128,6 @@ def state_phases_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         split_at_peak(series, "beds", ["state"])
         .select("state", "date", "beds", "growth", "decline")
-        .orderBy("state", "date")
     )
 
 
@@ -139,7 +137,7 @@ STATE_PHASES_ALL_SQL = _PHASES_SQL
 def state_critical_points(spark: SparkSession, tables_dir: str, state: str = "NY") -> DataFrame:
     """Every day one state's first-half-2020 series is at its maximum or minimum."""
     series = filter_key(daily_beds(_bed_rows(spark, tables_dir, Q1_LO, Q1_HI)), "state", state)
-    return extreme_points(series, "beds", ["state"]).select("kind", "date", "beds").orderBy("kind", "date")
+    return extreme_points(series, "beds", ["state"]).select("kind", "date", "beds")
 
 
 _EXTREMES_SQL = f"""
@@ -158,7 +156,6 @@ def state_extremes_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         extreme_points(series, "beds", ["state"])
         .select("state", "kind", "date", "beds")
-        .orderBy("state", "kind", "date")
     )
 
 
@@ -171,7 +168,6 @@ def growth_decline_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         sign_runs(series, "beds", ["state"])
         .select("state", "run_start", "run_end", "direction", "changes")
-        .orderBy("state", "run_start")
     )
 
 
@@ -285,7 +281,7 @@ def _availability(spark: SparkSession, tables_dir: str, year: int) -> DataFrame:
 
 def icu_availability_and_deaths(spark: SparkSession, tables_dir: str, year: int = 2021) -> DataFrame:
     """National daily free adult ICU beds and COVID deaths over a year."""
-    return _availability(spark, tables_dir, year).orderBy("date")
+    return _availability(spark, tables_dir, year)
 
 
 def _availability_sql(year: int = 2021) -> str:
@@ -334,7 +330,7 @@ def availability_death_moving_average(spark: SparkSession, tables_dir: str, year
     s = moving_average(s, {"_a": "available", "deaths_sma": "deaths"}, n)
     return s.select(
         "date", (F.col("_a") / F.lit(10.0)).alias("available_sma_scaled"), "deaths_sma"
-    ).orderBy("date")
+    )
 
 
 AVAILABILITY_DEATH_MOVING_AVERAGE_SQL = f"""
@@ -351,7 +347,7 @@ def availability_death_mirrored(spark: SparkSession, tables_dir: str, year: int
     s = _availability(spark, tables_dir, year)
     s = above_minimum(s, "available", name="available_above_min")
     s = mirror(s, "deaths", name="deaths_mirrored")
-    return s.select("date", "available_above_min", "deaths_mirrored").orderBy("date")
+    return s.select("date", "available_above_min", "deaths_mirrored")
 
 
 AVAILABILITY_DEATH_MIRRORED_SQL = f"""

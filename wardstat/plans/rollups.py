@@ -109,8 +109,7 @@ def rollup_state_timeseries(spark: SparkSession, tables_dir: str, out_dir: str |
 
     out_dir = out_dir or shared_dir(spark, "state_timeseries")
     run = new_run_id()
-    return publish_and_read(state_timeseries(_rollup_input(spark, tables_dir)), out_dir, run) \
-        .orderBy("state", "date")
+    return publish_and_read(state_timeseries(_rollup_input(spark, tables_dir)), out_dir, run)
 
 
 # ---------------------------------------------------------------- rule checks
@@ -140,7 +139,6 @@ def capacity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
         latest.select("report_id", "facility_id", "date", F.explode(checks).alias("v"))
         .where(F.col("v").isNotNull())
         .select("report_id", "facility_id", "date", "v.rule", "v.used", "v.capacity")
-        .orderBy("report_id", "rule")
     )
 
 
@@ -159,7 +157,6 @@ def top_facilities_by_covid_bed_days(spark: SparkSession, tables_dir: str, k: in
     return (
         F.broadcast(ranked).join(register, "facility_id", "left")
         .select("facility_id", "facility_name", "state", "covid_bed_days", "rank")
-        .orderBy("rank")
     )
 
 
@@ -168,7 +165,7 @@ def facility_peak_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = latest_reports(spark, tables_dir, [COVID_BEDS])
     return first_peak(latest, COVID_BEDS, ["facility_id"]).select(
         "facility_id", "peak_date", F.col(f"peak_{COVID_BEDS}").alias("peak_beds")
-    ).orderBy("facility_id")
+    )
 
 
 def facility_utilization_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +179,7 @@ def facility_utilization_summary(spark: SparkSession, tables_dir: str) -> DataFr
         _ratio("inpatient_beds_used", "inpatient_beds").alias("bed_utilization"),
         _ratio("adult_icu_bed_utilization_numerator", "adult_icu_bed_utilization_denominator")
         .alias("icu_utilization"),
-    ).orderBy("facility_id")
+    )
 
 
 def subtype_totals_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +197,7 @@ def subtype_totals_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("hospitals"),
         F.sum("covid_bed_days").alias("covid_bed_days"),
         F.sum("deaths").alias("deaths"),
-    ).orderBy("subtype", "year")
+    )
 
 
 # ---------------------------------------------------------------- state views
@@ -224,7 +221,7 @@ def admissions_by_age_group(spark: SparkSession, tables_dir: str, lo=dt.date(202
     state_total = F.sum("admissions").over(Window.partitionBy("state"))
     return stacked.withColumn(
         "share", F.when(state_total != 0, F.col("admissions") / state_total)
-    ).orderBy("state", "age_group")
+    )
 
 
 def cumulative_admissions_by_state(spark: SparkSession, tables_dir: str, lo=dt.date(2020, 1, 1),
@@ -236,8 +233,7 @@ def cumulative_admissions_by_state(spark: SparkSession, tables_dir: str, lo=dt.d
         F.when(F.count(a) + F.count(p) > 0,
                F.coalesce(F.sum(a), F.lit(0)) + F.coalesce(F.sum(p), F.lit(0))).alias("admissions"))
     out = running_total(daily, "admissions", ["state"], name="cumulative")
-    return out.withColumn("cumulative", F.coalesce("cumulative", F.lit(0)).cast("bigint")) \
-        .orderBy("state", "date")
+    return out.withColumn("cumulative", F.coalesce("cumulative", F.lit(0)).cast("bigint"))
 
 
 def icu_beds_used_by_state(spark: SparkSession, tables_dir: str, year: int = 2020, k: int = 5) -> DataFrame:
@@ -260,7 +256,7 @@ def icu_covid_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return totals.withColumn(
         "share_pct", F.when(F.col("occupied") != 0, F.lit(100.0) * F.col("confirmed") / F.col("occupied"))
-    ).orderBy("state")
+    )
 
 
 def weekly_totals(latest: DataFrame) -> DataFrame:
@@ -274,7 +270,7 @@ def weekly_totals(latest: DataFrame) -> DataFrame:
 def weekly_state_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly per-state COVID bed-days, confirmed admissions and deaths (weeks from Monday)."""
     latest = latest_reports(spark, tables_dir, [COVID_BEDS, ADMISSIONS, DEATHS], jurisdictions=True)
-    return weekly_totals(latest).orderBy("state", "week")
+    return weekly_totals(latest)
 
 
 def week_over_week_change(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,7 +285,7 @@ def week_over_week_change(spark: SparkSession, tables_dir: str) -> DataFrame:
         "pct_change",
         F.when(F.col("prev_admissions") != 0,
                F.lit(100.0) * (F.col("admissions") - F.col("prev_admissions")) / F.col("prev_admissions")),
-    ).orderBy("state", "week")
+    )
 
 
 def state_year_pivot(spark: SparkSession, tables_dir: str, years=(2020, 2021, 2022)) -> DataFrame:
@@ -300,7 +296,7 @@ def state_year_pivot(spark: SparkSession, tables_dir: str, years=(2020, 2021, 20
     latest = latest_reports(spark, tables_dir, [DEATHS], jurisdictions=True)
     out = latest.withColumn("year", F.year("date")).groupBy("state").pivot("year", list(years)) \
         .agg(F.sum(DEATHS))
-    return out.select("state", *[F.col(str(y)).alias(f"deaths_{y}") for y in years]).orderBy("state")
+    return out.select("state", *[F.col(str(y)).alias(f"deaths_{y}") for y in years])
 
 
 def region_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,8 +309,7 @@ def region_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.grouping_id().alias("_g"),
     )
     level = F.when(F.col("_g") == 0, "state").when(F.col("_g") == 1, "region").otherwise("nation")
-    return rolled.select(level.alias("level"), "census_region", "state", "covid_bed_days", "deaths") \
-        .orderBy("level", "census_region", "state")
+    return rolled.select(level.alias("level"), "census_region", "state", "covid_bed_days", "deaths")
 
 
 def daily_state_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,8 +319,7 @@ def daily_state_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     daily = _state_daily_beds(spark, tables_dir).where(F.col("beds").isNotNull())
     w = Window.partitionBy("date").orderBy(F.desc("beds"))
-    return daily.select("date", "state", "beds", F.rank().over(w).cast("int").alias("rank")) \
-        .orderBy("date", "rank", "state")
+    return daily.select("date", "state", "beds", F.rank().over(w).cast("int").alias("rank"))
 
 
 def _state_daily_utilization(spark, tables_dir) -> DataFrame:
@@ -341,7 +335,7 @@ def icu_strain_days(spark: SparkSession, tables_dir: str, threshold: float = 0.9
         F.count(F.lit(1)).cast("int").alias("measured_days"),
         F.count_if(F.col("utilization") >= F.lit(float(threshold))).cast("int").alias("strained_days"),
         F.max("utilization").alias("max_utilization"),
-    ).orderBy("state", "year")
+    )
 
 
 def worst_month_national(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,7 +344,7 @@ def worst_month_national(spark: SparkSession, tables_dir: str) -> DataFrame:
     months = latest.withColumn("month", month_start("date")).groupBy("month").agg(
         F.sum(DEATHS).alias("deaths"), F.sum(COVID_BEDS).alias("covid_bed_days"))
     ranked = with_position(months, "deaths", "month")
-    return ranked.select("month", "deaths", "covid_bed_days", F.col("rank").cast("int")).orderBy("rank")
+    return ranked.select("month", "deaths", "covid_bed_days", F.col("rank").cast("int"))
 
 
 def staffing_shortage_vs_deaths(spark: SparkSession, tables_dir: str, year: int = 2021) -> DataFrame:
@@ -366,15 +360,14 @@ def staffing_shortage_vs_deaths(spark: SparkSession, tables_dir: str, year: int
 def calendar_filled_state_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each state's daily COVID bed series on a gap-free calendar, missing days NULL."""
     return calendar_fill(_state_daily_beds(spark, tables_dir), ["state"], "beds") \
-        .select("state", "date", "beds", "reported").orderBy("state", "date")
+        .select("state", "date", "beds", "reported")
 
 
 def calendar_moving_average_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven-calendar-day trailing mean of each state's daily COVID beds."""
     daily = _state_daily_beds(spark, tables_dir)
     out = calendar_window_mean(daily, "beds", 7, ["state"])
-    return out.where(F.col("beds").isNotNull()).select("state", "date", "beds_7d", "days_in_window") \
-        .orderBy("state", "date")
+    return out.where(F.col("beds").isNotNull()).select("state", "date", "beds_7d", "days_in_window")
 
 
 def exponential_smoothing_state_beds(spark: SparkSession, tables_dir: str, alpha: float = 0.3) -> DataFrame:
@@ -399,8 +392,7 @@ def exponential_smoothing_state_beds(spark: SparkSession, tables_dir: str, alpha
         pdf["smoothed"] = out
         return pdf
 
-    return filled.groupBy("state").applyInPandas(smooth, "state string, date date, smoothed double") \
-        .orderBy("state", "date")
+    return filled.groupBy("state").applyInPandas(smooth, "state string, date date, smoothed double")
 
 
 def approx_icu_utilization_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,7 +406,7 @@ def approx_icu_utilization_quantiles(spark: SparkSession, tables_dir: str) -> Da
         F.count(F.lit(1)).alias("values"),
         F.percentile_approx("u", 0.5, 10000).alias("p50"),
         F.percentile_approx("u", 0.9, 10000).alias("p90"),
-    ).orderBy("state", "month")
+    )
 
 
 # ---------------------------------------------------------------- reference SQL

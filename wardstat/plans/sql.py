@@ -20,7 +20,7 @@ def day(c: str = "date") -> str:
 
 def dec(c: str) -> str:
     """SQL for a decimal value: trimmed text read as a decimal number, else NULL."""
-    return f"TRY_CAST(trim({c}, {_WS}) AS DECIMAL(38,10))"
+    return f"TRY_CAST(trim({c}, {_WS}) AS DECIMAL(38,18))"
 
 
 def count(c: str) -> str:

@@ -35,7 +35,7 @@ def _state_days(spark, tables_dir, column: str, name: str) -> DataFrame:
 def state_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily COVID deaths per state with the state's running total in date order."""
     days = _state_days(spark, tables_dir, "deaths_covid", "deaths")
-    return running_total(days, "deaths", ["state"], name="cumulative_deaths").orderBy("state", "date")
+    return running_total(days, "deaths", ["state"], name="cumulative_deaths")
 
 
 def state_moving_averages(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
@@ -44,20 +44,19 @@ def state_moving_averages(spark: SparkSession, tables_dir: str, n: int = 20) ->
     return (
         moving_average(days, "beds", n, ["state"], name="beds_sma")
         .select("state", "date", "beds_sma")
-        .orderBy("state", "date")
     )
 
 
 def state_first_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per state, the earliest day its daily COVID bed count reached its maximum."""
     days = _state_days(spark, tables_dir, "inpatient_beds_used_covid", "beds")
-    return first_peak(days, "beds", ["state"]).orderBy("state")
+    return first_peak(days, "beds", ["state"])
 
 
 def national_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """National daily sums of the main capacity and outcome measures."""
     typed = reports(spark, tables_dir, ["date"] + NATIONAL_MEASURES).where(F.col("date").isNotNull())
-    return sum_by(typed, ["date"], NATIONAL_MEASURES).orderBy("date")
+    return sum_by(typed, ["date"], NATIONAL_MEASURES)
 
 
 def monthly_national_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def monthly_national_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = reports(spark, tables_dir, ["date", "inpatient_beds_used_covid", "deaths_covid"])
     typed = typed.where(F.col("date").isNotNull()).withColumn("month", month_start("date"))
     return sum_by(typed, ["month"], {"covid_bed_days": "inpatient_beds_used_covid",
-                                     "deaths": "deaths_covid"}).orderBy("month")
+                                     "deaths": "deaths_covid"})
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -10,6 +10,7 @@ from wardstat.sources.tables import (
     TYPED_REPORT_COLUMNS,
     CSV_READ_OPTIONS,
     apply_schema,
+    cut_lineage,
     ingest_report_files,
     new_run_id,
     publish_and_read,
@@ -31,6 +32,7 @@ __all__ = [
     "TYPED_REPORT_COLUMNS",
     "CSV_READ_OPTIONS",
     "apply_schema",
+    "cut_lineage",
     "ingest_report_files",
     "new_run_id",
     "publish_and_read",

@@ -248,6 +248,27 @@ def publish_and_read(df: DataFrame, table_dir: str, run_id: str) -> DataFrame:
     return read_published(df.sparkSession, table_dir, run_id, df.schema)
 
 
+def _checkpoint_base(spark: SparkSession) -> str:
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
+    if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="wardstat-"))
+        base = sc.getCheckpointDir()
+    return base[len("file:"):] if base.startswith("file:") else base
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materializes ``df`` in the session's checkpoint folder and cuts its lineage.
+
+    Iterative steps (model fitting) then read the stored rows instead of re-running
+    the plan that built them, and a lost executor does not force that recomputation.
+    """
+    _checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for ``name`` under the session's shared checkpoint folder.
 
@@ -257,13 +278,4 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     session without one gets a temporary folder of its own; a cluster session without
     it is an error.
     """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="wardstat-"))
-        base = sc.getCheckpointDir()
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "wardstat", f"{name}-{new_run_id()}")
+    return os.path.join(_checkpoint_base(spark), "wardstat", f"{name}-{new_run_id()}")
