@@ -81,9 +81,12 @@ def validation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("report_id", "f.field", "f.reason", "f.value")
     )
     register = read_table(spark, tables_dir, "facilities").select("facility_id")
+    # Compare distinct hospital ids with the register first; only the unknown ids (a
+    # table bounded by the number of hospitals) are then matched back to report rows.
+    unknown_ids = raw.select("facility_id").distinct().join(register, "facility_id", "left_anti")
     unknown = (
         raw.select("report_id", "facility_id")
-        .join(register, "facility_id", "left_anti")
+        .join(unknown_ids, "facility_id", "left_semi")
         .select("report_id", F.lit("facility_id").alias("field"), F.lit("unknown_facility").alias("reason"),
                 F.col("facility_id").cast("string").alias("value"))
     )
@@ -128,15 +131,20 @@ def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def facility_state_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reports whose cleaned state differs from the registered state of their hospital."""
-    raw = _raw(spark, tables_dir).select("report_id", "facility_id", F.col("state").alias("report_state"))
+    """Reports whose cleaned state differs from the registered state of their hospital.
+
+    The feed is first reduced to its distinct (hospital, cleaned state) pairs, which
+    are compared with the register; report rows are then matched back only for the
+    mismatching pairs, so the register never meets the raw rows in a shuffle.
+    """
+    raw = _raw(spark, tables_dir).select("report_id", "facility_id", F.col("state").alias("report_state")) \
+        .withColumn("_clean", clean_state("report_state")).where(F.col("_clean").isNotNull())
     register = read_table(spark, tables_dir, "facilities").select(
         "facility_id", F.col("state").alias("registered_state"))
-    cleaned = clean_state("report_state")
+    pairs = raw.select("facility_id", "_clean").distinct().join(register, "facility_id", "inner") \
+        .where(F.col("_clean") != F.col("registered_state"))
     return (
-        raw.where(cleaned.isNotNull())
-        .join(register, "facility_id", "inner")
-        .where(cleaned != F.col("registered_state"))
+        raw.join(pairs, ["facility_id", "_clean"], "inner")
         .dropDuplicates(["report_id"])
         .select("report_id", "facility_id", "report_state", "registered_state")
     )
