@@ -97,3 +97,22 @@ def test_top_k_ties_and_semi_join(spark):
     detail = spark.createDataFrame([("a", 1), ("c", 2), ("d", 3)], "k string, x int")
     kept = keep_top_keys(detail, top_k(totals, "v", "k", 2), "k")
     assert sorted(r["k"] for r in kept.collect()) == ["a", "d"]
+
+
+def test_sum_by_time_bin_fixed_and_calendar(spark):
+    from wardstat.operators.series import sum_by_time_bin
+
+    df = series(spark, list(range(1, 11)))
+    fixed = sum_by_time_bin(df, "x", nbins=3).orderBy("date").collect()
+    assert [r["x"] for r in fixed] == [10, 26, 19]
+    rows = [(dt.date(2021, 1, 30), 1), (dt.date(2021, 1, 31), 2), (dt.date(2021, 2, 1), 4)]
+    monthly = sum_by_time_bin(spark.createDataFrame(rows, "date date, x bigint"), "x").orderBy("date").collect()
+    assert [(r["date"], r["x"]) for r in monthly] == [(dt.date(2021, 1, 1), 3), (dt.date(2021, 2, 1), 4)]
+
+
+def test_project_and_sort(spark):
+    from wardstat.operators.relational import project, sort_ascending
+
+    df = spark.createDataFrame([("b", 2), (None, 1), ("a", 3)], "k string, v int")
+    out = sort_ascending(project(df, "k", doubled=F.col("v") * 2), "k").collect()
+    assert [(r["k"], r["doubled"]) for r in out] == [(None, 2), ("a", 6), ("b", 4)]

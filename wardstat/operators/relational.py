@@ -26,6 +26,16 @@ def _day_text(value: dt.date) -> str:
     return value.strftime("%Y/%m/%d")
 
 
+def project(df: DataFrame, *keep: str, **exprs: Column) -> DataFrame:
+    """Selects columns by name and adds named expressions, in one projection."""
+    return df.select(*keep, *[e.alias(name) for name, e in exprs.items()])
+
+
+def sort_ascending(df: DataFrame, *cols: str) -> DataFrame:
+    """Orders rows by the given columns, ascending, NULLs first."""
+    return df.orderBy(*[F.asc_nulls_first(c) for c in cols])
+
+
 def prune_day_text(raw: DataFrame, lo: dt.date | str | None, hi: dt.date | str | None,
                    column: str = "date") -> DataFrame:
     """Keeps raw rows whose day text can fall in ``[lo, hi]``.
@@ -179,11 +189,13 @@ __all__ = [
     "filter_positive",
     "filter_year",
     "keep_top_keys",
+    "project",
     "prune_day_text",
     "rank_descending",
     "ranking_order",
     "select_metric",
     "skip_first",
+    "sort_ascending",
     "sum_by",
     "top_k",
     "value_bounds",

@@ -139,6 +139,23 @@ def time_bins(df: DataFrame, nbins: int, keys: list[str] | None = None, date: st
     return df.withColumn(name, F.date_add(first, offset))
 
 
+def sum_by_time_bin(df: DataFrame, col: str, nbins: int | None = None, unit: str = "month",
+                    keys: list[str] | None = None, date: str = "date") -> DataFrame:
+    """Sums ``col`` into date bins, one row per non-empty bin dated by its start.
+
+    With ``nbins`` the bins have a fixed width (see :func:`time_bins`); otherwise they are
+    calendar units (``week``, ``month``, ``quarter`` or ``year``).
+    """
+    keys = keys or []
+    if nbins is not None:
+        binned = time_bins(df, nbins, keys, date, name="_bin")
+    elif unit == "week":
+        binned = df.withColumn("_bin", F.date_trunc("week", F.col(date)).cast("date"))
+    else:
+        binned = df.withColumn("_bin", F.trunc(F.col(date), unit))
+    return binned.groupBy(*keys, "_bin").agg(F.sum(col).alias(col)).withColumnRenamed("_bin", date)
+
+
 def sign_runs(df: DataFrame, col: str, keys: list[str] | None = None,
               date: str = "date") -> DataFrame:
     """Maximal runs of consecutive changes with one sign.

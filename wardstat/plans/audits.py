@@ -287,6 +287,30 @@ def facility_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def facility_reporting_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How steadily each hospital reports: the share of calendar days between its first
+    and last report that have a valid report, and its longest silence.
+
+    Days are made distinct per hospital first (a table bounded by hospitals times the
+    calendar); the gap window then runs per hospital over those days.
+    """
+    days = _raw(spark, tables_dir).select("facility_id", report_day("date").alias("date")) \
+        .where(F.col("date").isNotNull()).distinct()
+    w = Window.partitionBy("facility_id").orderBy("date")
+    stepped = days.withColumn("_gap", F.datediff("date", F.lag("date").over(w)) - 1)
+    per = stepped.groupBy("facility_id").agg(
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+        F.count(F.lit(1)).cast("int").alias("reported_days"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("int").alias("longest_gap_days"),
+    )
+    span = (F.datediff("last_day", "first_day") + 1).cast("int")
+    return per.select(
+        "facility_id", "first_day", "last_day", span.alias("span_days"), "reported_days",
+        (F.col("reported_days") / span).alias("reliability"), "longest_gap_days",
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _KNOWN = f"{sql.clean_state()} IN (SELECT code FROM jurisdictions)"
@@ -362,3 +386,12 @@ SELECT facility_id, prev + 1 AS gap_start, date - 1 AS gap_end, CAST(date - prev
 FROM (SELECT facility_id, date, lag(date) OVER (PARTITION BY facility_id ORDER BY date) AS prev
       FROM (SELECT DISTINCT facility_id, {sql.day()} AS date FROM hospital_reports WHERE {sql.day()} IS NOT NULL))
 WHERE date - prev > 1"""
+
+FACILITY_REPORTING_RELIABILITY_SQL = f"""
+WITH d AS (SELECT DISTINCT facility_id, {sql.day()} AS date FROM hospital_reports WHERE {sql.day()} IS NOT NULL),
+g AS (SELECT facility_id, date, date - lag(date) OVER (PARTITION BY facility_id ORDER BY date) - 1 AS gap FROM d)
+SELECT facility_id, min(date) AS first_day, max(date) AS last_day,
+       CAST(max(date) - min(date) + 1 AS INTEGER) AS span_days, CAST(count(*) AS INTEGER) AS reported_days,
+       count(*) / (max(date) - min(date) + 1) AS reliability,
+       CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY facility_id"""
