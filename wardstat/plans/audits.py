@@ -16,6 +16,7 @@ from wardstat.functions import (
     month_start,
     report_day,
     strip_space,
+    to_count,
     to_decimal,
 )
 from wardstat.plans import sql
@@ -185,16 +186,24 @@ def duplicate_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resubmission_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For hospital-days submitted more than once, the measures that changed between the
-    first and the latest submission (typed values; two NULLs are equal)."""
-    typed = apply_schema(_raw(spark, tables_dir),
-                         ["facility_id", "date", "submitted_at", "report_id"] + COUNT_COLUMNS)
-    typed = typed.where(F.col("date").isNotNull())
+    first and the latest submission (typed values; two NULLs are equal).
+
+    Most hospital-days are submitted once, so the resubmitted ones are found first with
+    a cheap count of distinct report ids; only their rows are then typed and reach the
+    wide first/latest aggregate. The count, the join and the aggregate are all keyed by
+    hospital and day, so they share one shuffle of the rows.
+    """
+    rows = _raw(spark, tables_dir).select(
+        "facility_id", report_day("date").alias("date"), "submitted_at", "report_id", *COUNT_COLUMNS,
+    ).where(F.col("date").isNotNull())
+    resubmitted = rows.groupBy("facility_id", "date").agg(
+        F.count_distinct("report_id").cast("int").alias("versions")).where(F.col("versions") >= 2)
+    typed = rows.join(resubmitted, ["facility_id", "date"], "inner").select(
+        "facility_id", "date", "versions", "submitted_at", "report_id",
+        *[to_count(c).alias(c) for c in COUNT_COLUMNS])
     version = F.struct("submitted_at", "report_id", *COUNT_COLUMNS)
-    per_day = typed.groupBy("facility_id", "date").agg(
-        F.count_distinct("report_id").cast("int").alias("versions"),
-        F.min(version).alias("first"),
-        F.max(version).alias("latest"),
-    ).where(F.col("versions") >= 2)
+    per_day = typed.groupBy("facility_id", "date", "versions") \
+        .agg(F.min(version).alias("first"), F.max(version).alias("latest"))
     names = sorted(COUNT_COLUMNS)
     changed = F.array(*[
         F.when(~F.col(f"first.{c}").eqNullSafe(F.col(f"latest.{c}")), F.lit(c)) for c in names
@@ -311,7 +320,7 @@ def facility_reporting_reliability(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 
 _KNOWN = f"{sql.clean_state()} IN (SELECT code FROM jurisdictions)"
 

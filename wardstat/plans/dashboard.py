@@ -262,7 +262,7 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, lo=DAS
     run that replaces the previous refresh for readers of ``read_published``.
     """
     from wardstat.plans.common import count_rows
-    from wardstat.sources import new_run_id, publish_and_read
+    from wardstat.sources import new_run_id, publish_all, publish_and_read
 
     check_metric(metric)
     if hi is not None:
@@ -270,8 +270,7 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, lo=DAS
     run = new_run_id()
     typed = publish_and_read(dashboard_reports(spark, tables_dir), f"{out_dir}/typed_reports", run)
     tables = dashboard_tables(typed, lo, hi, metric, state)
-    written = {name: publish_and_read(df, f"{out_dir}/{name}", run) for name, df in tables.items()}
-    return count_rows(written)
+    return count_rows(publish_all(tables, out_dir, run))
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None, lo=DASH_LO,
@@ -284,7 +283,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
                              lo, hi, metric, state)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 
 _LATEST_DAY_SQL = f"(SELECT max({sql.day()}) FROM hospital_reports)"
 

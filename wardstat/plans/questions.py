@@ -411,15 +411,12 @@ def run_question_batch(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     count, read back from the written tables.
     """
     from wardstat.plans.common import count_rows
-    from wardstat.sources import new_run_id, publish_and_read
+    from wardstat.sources import new_run_id, publish_all, publish_and_read
 
     run = new_run_id()
     typed_dir = f"{out_dir}/typed_reports"
     typed = publish_and_read(reports(spark, tables_dir, QUESTION_COLUMNS), typed_dir, run)
-    written = {}
-    for name, df in question_answers(typed).items():
-        written[name] = publish_and_read(df, f"{out_dir}/{name}", run)
-    return count_rows(written)
+    return count_rows(publish_all(question_answers(typed), out_dir, run))
 
 
 def question_answers_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

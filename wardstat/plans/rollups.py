@@ -409,7 +409,7 @@ def approx_icu_utilization_quantiles(spark: SparkSession, tables_dir: str) -> Da
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 
 def _c(col: str) -> str:
     return f"{sql.count(col)} AS {col}"

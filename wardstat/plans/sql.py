@@ -1,4 +1,4 @@
-"""Pieces of the reference SQL that check the queries.
+"""Pieces of the SQL statements that check the queries.
 
 The SQL runs on DuckDB over views named after the tables. These helpers spell the
 report typing rules once, in SQL, so every check applies them the same way.

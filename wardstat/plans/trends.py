@@ -67,7 +67,7 @@ def monthly_national_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      "deaths": "deaths_covid"})
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 
 def _state_days_sql(column: str, name: str) -> str:
     return f"""

@@ -13,6 +13,7 @@ from wardstat.sources.tables import (
     cut_lineage,
     ingest_report_files,
     new_run_id,
+    publish_all,
     publish_and_read,
     publish_table,
     read_published,
@@ -35,6 +36,7 @@ __all__ = [
     "cut_lineage",
     "ingest_report_files",
     "new_run_id",
+    "publish_all",
     "publish_and_read",
     "publish_table",
     "read_published",

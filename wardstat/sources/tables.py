@@ -269,6 +269,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def publish_all(frames: dict[str, DataFrame], out_dir: str, run_id: str,
+                parallel: int = 4) -> dict[str, DataFrame]:
+    """Publishes several tables as one run, ``out_dir/<name>`` each, and reads them back.
+
+    The writes are independent Spark jobs, submitted from a few driver threads so the
+    cluster runs them side by side instead of one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, int(parallel))) as pool:
+        futures = {name: pool.submit(publish_and_read, df, os.path.join(out_dir, name), run_id)
+                   for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for ``name`` under the session's shared checkpoint folder.
 
