@@ -71,8 +71,9 @@ def validation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
         bad("state", "bad_state", F.col("_known").isNull()),
     ]
     for c in MEASURE_TEXT_COLUMNS:
+        # Cheapest test first: only text that does not parse is trimmed to rule out blanks.
         checks.append(bad(c, "bad_number",
-                          F.col(c).isNotNull() & (strip_space(c) != "") & to_decimal(c).isNull()))
+                          F.col(c).isNotNull() & to_decimal(c).isNull() & (strip_space(c) != "")))
     for c in FLAG_COLUMNS:
         checks.append(bad(c, "bad_flag", F.col(c).isNotNull()
                           & ~F.lower(strip_space(c)).isin("y", "yes", "n", "no")))
