@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.operators.relational import prune_day_text
+from wardstat.operators.relational import as_date, prune_day_text
 from wardstat.operators.submissions import in_jurisdictions, latest_submissions
 from wardstat.sources import apply_schema, read_table
 
@@ -24,20 +24,27 @@ def reports(spark: SparkSession, tables_dir: str, columns: list[str],
 
 
 def latest_reports(spark: SparkSession, tables_dir: str, columns: list[str],
-                   jurisdictions: bool = False, extra: list[str] | None = None) -> DataFrame:
+                   jurisdictions: bool = False, extra: list[str] | None = None,
+                   lo=None, hi=None) -> DataFrame:
     """The latest submission per hospital and day, typed to ``columns``.
 
     With ``jurisdictions`` the state is cleaned and rows outside the 56 jurisdictions
-    are skipped, after the latest submission is chosen.
+    are skipped, after the latest submission is chosen. ``lo``/``hi`` keep report days
+    in ``[lo, hi]``; since a day's submissions only compete with each other, the range
+    is applied before the deduplication and reaches the scan as a day-text range.
     """
     base = ["facility_id", "date", "submitted_at", "report_id"]
     cols = [c for c in dict.fromkeys(columns) if c not in base]
     if jurisdictions and "state" not in cols:
         cols.append("state")
-    typed = apply_schema(
-        read_table(spark, tables_dir, "hospital_reports"),
-        base + cols,
-    )
+    raw = read_table(spark, tables_dir, "hospital_reports")
+    if lo is not None or hi is not None:
+        raw = prune_day_text(raw, lo, hi)
+    typed = apply_schema(raw, base + cols)
+    if lo is not None:
+        typed = typed.where(F.col("date") >= F.lit(as_date(lo)))
+    if hi is not None:
+        typed = typed.where(F.col("date") <= F.lit(as_date(hi)))
     latest = latest_submissions(typed, cols)
     if jurisdictions:
         latest = in_jurisdictions(latest, read_table(spark, tables_dir, "jurisdictions"),

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from wardstat.functions import month_start, week_start
 from wardstat.operators.relational import (
-    filter_dates_closed,
-    filter_year,
     sum_by,
     top_k,
     with_position,
+    year_bounds,
 )
 from wardstat.operators.series import calendar_fill, calendar_window_mean, first_peak, running_total
 from wardstat.operators.stats import pearson
@@ -211,7 +210,7 @@ def admissions_by_age_group(spark: SparkSession, tables_dir: str, lo=dt.date(202
                             hi=dt.date(2022, 12, 31)) -> DataFrame:
     """Confirmed adult admissions per state and age group, with each group's share."""
     cols = [f"{ADMISSIONS}_{g}" for g in AGE_GROUPS]
-    latest = filter_dates_closed(latest_reports(spark, tables_dir, cols, jurisdictions=True), lo, hi)
+    latest = latest_reports(spark, tables_dir, cols, jurisdictions=True, lo=lo, hi=hi)
     totals = latest.groupBy("state").agg(*[F.sum(c).alias(g) for c, g in zip(cols, AGE_GROUPS)])
     stacked = totals.select(
         "state",
@@ -228,7 +227,7 @@ def cumulative_admissions_by_state(spark: SparkSession, tables_dir: str, lo=dt.d
                                    hi=dt.date(2020, 6, 30)) -> DataFrame:
     """Daily confirmed COVID admissions per state with a running total from ``lo``."""
     a, p = ADMISSIONS, "previous_day_admission_pediatric_covid_confirmed"
-    latest = filter_dates_closed(latest_reports(spark, tables_dir, [a, p], jurisdictions=True), lo, hi)
+    latest = latest_reports(spark, tables_dir, [a, p], jurisdictions=True, lo=lo, hi=hi)
     daily = latest.groupBy("state", "date").agg(
         F.when(F.count(a) + F.count(p) > 0,
                F.coalesce(F.sum(a), F.lit(0)) + F.coalesce(F.sum(p), F.lit(0))).alias("admissions"))
@@ -239,7 +238,8 @@ def cumulative_admissions_by_state(spark: SparkSession, tables_dir: str, lo=dt.d
 def icu_beds_used_by_state(spark: SparkSession, tables_dir: str, year: int = 2020, k: int = 5) -> DataFrame:
     """The ``k`` states with the most occupied ICU bed-days, adult plus pediatric."""
     cols = ["staffed_adult_icu_bed_occupancy", "staffed_pediatric_icu_bed_occupancy"]
-    latest = filter_year(latest_reports(spark, tables_dir, cols, jurisdictions=True), year)
+    lo, hi = year_bounds(year)
+    latest = latest_reports(spark, tables_dir, cols, jurisdictions=True, lo=lo, hi=hi)
     totals = sum_by(latest, ["state"], {"adult": cols[0], "pediatric": cols[1]}).withColumn(
         "icu_bed_days", F.coalesce("adult", F.lit(0)) + F.coalesce("pediatric", F.lit(0)))
     return top_k(totals, "icu_bed_days", "state", k)
@@ -349,7 +349,8 @@ def worst_month_national(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staffing_shortage_vs_deaths(spark: SparkSession, tables_dir: str, year: int = 2021) -> DataFrame:
     """Correlation over a year's days of hospitals reporting a staffing shortage and deaths."""
-    latest = filter_year(latest_reports(spark, tables_dir, ["critical_staffing_shortage_today", DEATHS]), year)
+    lo, hi = year_bounds(year)
+    latest = latest_reports(spark, tables_dir, ["critical_staffing_shortage_today", DEATHS], lo=lo, hi=hi)
     daily = latest.groupBy("date").agg(
         F.count_if(F.col("critical_staffing_shortage_today")).alias("shortages"),
         F.coalesce(F.sum(DEATHS), F.lit(0)).alias("deaths"),
