@@ -43,3 +43,47 @@ def test_staffing_flags_and_state_cleaning(spark):
     assert [r[0] for r in df.select(staffing_flag("t")).collect()] == [True, True, False, False, None, None]
     df = spark.createDataFrame([(" tx",), ("Ny\t",), (None,)], "t string")
     assert [r[0] for r in df.select(clean_state(F.col("t"))).collect()] == ["TX", "NY", None]
+
+
+def _python_count(text):
+    """Plain-Python statement of the count rule, for comparison."""
+    import decimal
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r")
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", t):
+        return None
+    value = int(decimal.Decimal(t))  # int() truncates toward zero
+    return value if -2**31 <= value < 2**31 else None
+
+
+def _python_day(text):
+    import re
+
+    if text is None or not re.fullmatch(r"\d{4}/\d{2}/\d{2}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y/%m/%d").date()
+    except ValueError:
+        return None
+
+
+def test_typing_rules_match_plain_python_on_random_text(spark):
+    import random
+
+    rng = random.Random(7)
+    pieces = ["0", "1", "7", "9", "12", "2147483647", "2147483648", ".", "-", "+", " ", "\t", "x", "5", "00"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 4))) for _ in range(600)] + [None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(to_count("t")).collect()]
+    assert got == [_python_count(t) for t in texts]
+
+    days = []
+    for _ in range(400):
+        y, m, d = rng.randint(1999, 2025), rng.randint(0, 13), rng.randint(0, 32)
+        sep = rng.choice(["/", "/", "/", "-"])
+        days.append(f"{y:04d}{sep}{m:02d}{sep}{d:02d}" if rng.random() < 0.9 else f"{y}/{m}/{d}")
+    df = spark.createDataFrame([(t,) for t in days], "t string")
+    assert [r[0] for r in df.select(report_day("t")).collect()] == [_python_day(t) for t in days]
