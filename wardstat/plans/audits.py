@@ -24,7 +24,6 @@ from wardstat.sources import (
     COUNT_COLUMNS,
     FLAG_COLUMNS,
     MEASURE_TEXT_COLUMNS,
-    apply_schema,
     new_run_id,
     publish_and_read,
     read_table,
