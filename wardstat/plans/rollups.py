@@ -338,6 +338,31 @@ def icu_strain_days(spark: SparkSession, tables_dir: str, threshold: float = 0.9
     )
 
 
+def state_icu_headroom(spark: SparkSession, tables_dir: str, threshold: float = 0.1) -> DataFrame:
+    """Free staffed adult ICU beds per state and day, and whether headroom ran low.
+
+    Over latest submissions reporting both staffed adult ICU beds and their occupancy:
+    ``staffed`` and ``occupied`` are their sums, ``free = staffed - occupied`` (negative
+    when reported use exceeds capacity), ``headroom = free / staffed`` (NULL when staffed
+    is 0) and ``low_headroom`` is true when headroom is below ``threshold``.
+    """
+    staffed, occupied = "total_staffed_adult_icu_beds", "staffed_adult_icu_bed_occupancy"
+    latest = latest_reports(spark, tables_dir, [staffed, occupied], jurisdictions=True) \
+        .where(F.col(staffed).isNotNull() & F.col(occupied).isNotNull())
+    daily = latest.groupBy("state", "date").agg(
+        F.count(F.lit(1)).alias("hospitals"),
+        F.sum(staffed).alias("staffed"),
+        F.sum(occupied).alias("occupied"),
+    )
+    headroom = F.when(F.col("staffed") != 0, (F.col("staffed") - F.col("occupied")) / F.col("staffed"))
+    return daily.select(
+        "state", "date", "hospitals", "staffed", "occupied",
+        (F.col("staffed") - F.col("occupied")).alias("free"),
+        headroom.alias("headroom"),
+        (headroom < F.lit(float(threshold))).alias("low_headroom"),
+    )
+
+
 def worst_month_national(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar months ranked by national COVID deaths, with bed-days alongside."""
     latest = latest_reports(spark, tables_dir, [COVID_BEDS, DEATHS])
@@ -597,3 +622,14 @@ DEDUPE_LATEST_SUBMISSIONS_SQL = (
     + " FROM " + sql.latest(", ".join(_typed_sql(c) for c in TYPED_REPORT_COLUMNS
                                       if c not in ("date", "facility_id", "submitted_at", "report_id")))
 )
+
+STATE_ICU_HEADROOM_SQL = f"""
+SELECT state, date, hospitals, staffed, occupied, staffed - occupied AS free,
+       CASE WHEN staffed <> 0 THEN (staffed - occupied) / staffed END AS headroom,
+       CASE WHEN staffed <> 0 THEN (staffed - occupied) / staffed < 0.1 END AS low_headroom
+FROM (SELECT state, day AS date, count(*) AS hospitals,
+             CAST(sum(total_staffed_adult_icu_beds) AS BIGINT) AS staffed,
+             CAST(sum(staffed_adult_icu_bed_occupancy) AS BIGINT) AS occupied
+      FROM {sql.latest_in_jurisdictions(_c('total_staffed_adult_icu_beds') + ', ' + _c('staffed_adult_icu_bed_occupancy'))}
+      WHERE total_staffed_adult_icu_beds IS NOT NULL AND staffed_adult_icu_bed_occupancy IS NOT NULL
+      GROUP BY state, day)"""
