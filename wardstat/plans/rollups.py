@@ -60,7 +60,10 @@ def dedupe_latest_submissions(spark: SparkSession, tables_dir: str, out_dir: str
 
     out_dir = out_dir or shared_dir(spark, "latest_submissions")
     run = new_run_id()
-    return publish_and_read(latest_submission_table(spark, tables_dir), out_dir, run)
+    # Rows sorted by day inside each file, so readers filtering on the day can skip
+    # row groups by their min/max statistics.
+    table = latest_submission_table(spark, tables_dir).sortWithinPartitions("date")
+    return publish_and_read(table, out_dir, run)
 
 
 # ---------------------------------------------------------------- published state series
