@@ -191,7 +191,10 @@ def ingest_report_files(spark: SparkSession, path: str, out_dir: str, view: str
     returned reads the written files.
     """
     run = new_run_id()
-    typed = publish_and_read(apply_schema(read_report_csv(spark, path)), out_dir, run)
+    # Rows sorted by day inside each file, so readers filtering on the day can skip
+    # row groups by their min/max statistics.
+    typed_rows = apply_schema(read_report_csv(spark, path)).sortWithinPartitions("date")
+    typed = publish_and_read(typed_rows, out_dir, run)
     sql_view(typed, view)
     return typed
 
