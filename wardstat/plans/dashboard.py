@@ -47,9 +47,14 @@ def dashboard_reports(spark: SparkSession, tables_dir: str, lo=None, hi=None) ->
     return reports(spark, tables_dir, DASH_COLUMNS, lo, hi if not isinstance(hi, Column) else None)
 
 
-def latest_day(typed: DataFrame) -> Column:
-    """The latest valid report day, as a scalar subquery inside the calling plan."""
-    return typed.agg(F.max("date")).scalar()
+def latest_day(typed: DataFrame, lo) -> Column:
+    """The latest valid report day, as a scalar subquery inside the calling plan.
+
+    The query fails if that day isn't after ``lo``, as a given range would.
+    """
+    last = F.max("date")
+    empty = F.raise_error(F.lit("empty date range: lo is not before the latest report day")).cast("date")
+    return typed.agg(F.when(last <= F.lit(as_date(lo)), empty).otherwise(last)).scalar()
 
 
 def _bounds(typed: DataFrame, lo, hi) -> tuple[dt.date, Column | dt.date]:
@@ -58,13 +63,12 @@ def _bounds(typed: DataFrame, lo, hi) -> tuple[dt.date, Column | dt.date]:
         return as_date(lo), hi
     if hi is not None:
         return check_open_range(lo, hi)
-    return as_date(lo), latest_day(typed)
+    return as_date(lo), latest_day(typed, lo)
 
 
 def _in_open_range(df: DataFrame, lo: dt.date, hi) -> DataFrame:
     hi_col = hi if isinstance(hi, Column) else F.lit(as_date(hi))
-    guard = F.when(F.lit(lo) >= hi_col, F.raise_error(F.lit("empty date range: lo is not before hi")))
-    return df.where((F.col("date") > F.lit(lo)) & (F.col("date") < hi_col) & guard.isNull())
+    return df.where((F.col("date") > F.lit(lo)) & (F.col("date") < hi_col))
 
 
 def complete_rows(typed: DataFrame) -> DataFrame:
@@ -158,7 +162,7 @@ def _ranged(spark, tables_dir, lo, hi) -> tuple[DataFrame, Column | dt.date]:
     if hi is not None:
         check_open_range(lo, hi)
     else:
-        hi = latest_day(reports(spark, tables_dir, ["date"]))
+        hi = latest_day(reports(spark, tables_dir, ["date"]), lo)
     return dashboard_reports(spark, tables_dir, lo, hi), hi
 
 
