@@ -12,11 +12,14 @@ import os
 import tempfile
 import time
 import uuid
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DataType,
     LongType,
     StringType,
     StructField,
@@ -121,7 +124,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def _typed_expr(name: str, present: set[str]):
+def _typed_expr(name: str, present: dict[str, DataType]):
     if name in DERIVED_MEASURES:
         op, a, b = DERIVED_MEASURES[name]
         if a not in present or b not in present:
@@ -136,6 +139,8 @@ def _typed_expr(name: str, present: set[str]):
             return F.lit(None).cast("int").alias(name)
         return F.lit(None).cast(RAW_REPORT_SCHEMA[name].dataType).alias(name)
     c = F.col(name)
+    if not isinstance(present[name], StringType) and (name == "date" or name in FLAG_COLUMNS):
+        return c.cast("date" if name == "date" else "boolean").alias(name)
     if name == "date":
         return report_day(c).alias(name)
     if name in FLAG_COLUMNS:
@@ -156,9 +161,10 @@ def apply_schema(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     arrival time are cast; state and notes keep their text. Columns are matched by
     name, extra input columns are ignored and a missing measure column reads as NULL.
     ``columns`` limits the output (and so the scan) to the named typed columns; it may
-    also name the combined measures of ``DERIVED_MEASURES``.
+    also name the combined measures of ``DERIVED_MEASURES``. Days and answers that are
+    already typed keep their values.
     """
-    present = set(raw.columns)
+    present = {field.name: field.dataType for field in raw.schema}
     wanted = TYPED_REPORT_COLUMNS if columns is None else columns
     return raw.select(*[_typed_expr(c, present) for c in wanted])
 
@@ -169,7 +175,8 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
-    "nullValue": "\\N",
+    # A text that no field holds, so that only unquoted empty fields are NULL.
+    "nullValue": "\x00",
     "inferSchema": "false",
 }
 
@@ -177,10 +184,19 @@ CSV_READ_OPTIONS = {
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads report CSV files with a header row; every value stays text.
 
-    Columns keep their header names, so typing can match them by name in any order.
-    Free-text notes keep their line breaks and white space.
+    Columns are matched by their header names in every file, in any order; a column that a
+    file lacks is NULL there. Free-text notes keep their line breaks and white space.
     """
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    first_part = F.col("_metadata.file_block_start") == 0
+    lines = spark.read.text(path).where(first_part).select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("place"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    if len(groups) < 2:
+        return reader.csv(path)
+    tables = [reader.csv([unquote(file) for file in group["files"]]) for group in groups]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 def ingest_report_files(spark: SparkSession, path: str, out_dir: str, view: str = "reports") -> DataFrame:
@@ -221,12 +237,19 @@ def publish_table(df: DataFrame, table_dir: str, run_id: str) -> str:
 
     Publishing never deletes: a later run replaces an earlier one for readers of
     :func:`read_published`, which see only the newest run, while older runs stay on
-    storage as history. A retried write of the same run only repeats rows of that run.
+    storage as history. A run counts once it is recorded as finished, so readers see neither
+    half-written runs nor, after an empty run, the rows of the one before.
     """
     df.withColumn("run", F.lit(run_id)).write.mode("append").partitionBy("run").parquet(table_dir)
+    finished = df.sparkSession.range(1).select(F.lit(run_id).alias("run"))
+    finished.write.mode("append").parquet(_finished_runs(table_dir))
     return table_dir
 
 
+def _finished_runs(table_dir: str) -> str:
+    return table_dir.rstrip("/") + "_runs"
+
+
 def read_published(spark: SparkSession, table_dir: str, run_id: str | None = None,
                    schema: StructType | None = None) -> DataFrame:
     """Reads one run of a published table: ``run_id``, or the newest run.
@@ -241,7 +264,7 @@ def read_published(spark: SparkSession, table_dir: str, run_id: str | None = Non
             raise
         return spark.createDataFrame([], schema)
     if run_id is None:
-        run_id = table.agg(F.max("run")).first()[0]
+        run_id = spark.read.parquet(_finished_runs(table_dir)).agg(F.max("run")).first()[0]
     return table.where(F.col("run") == F.lit(run_id)).drop("run")
 
 
