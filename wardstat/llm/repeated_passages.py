@@ -80,9 +80,14 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
                 key = _text_key(words.hashes[a:b])
                 for k in range(HASHES):
                     at, first, last = wide_nodes(mix(tokens ^ _SEEDS[k]), width)
-                    same = np.full(len(at), 1, np.int64)
-                    found.append((same * doc, same * key, tokens[at].view(np.int64), tokens[np.maximum(at - half, 0)].view(np.int64),
-                                  tokens[np.minimum(at + half, len(tokens) - 1)].view(np.int64), same * k, first, last))
+                    token, before, after = tokens[at], tokens[np.maximum(at - half, 0)], tokens[np.minimum(at + half, len(tokens) - 1)]
+                    # Lines that a text repeats give equal windows again and again: one spans them all.
+                    _, one, which = np.unique(mix(mix(token + before) ^ mix(after)), return_index=True, return_inverse=True)
+                    start, end = first[one], last[one]
+                    np.minimum.at(start, which, first)
+                    np.maximum.at(end, which, last)
+                    same = np.full(len(one), 1, np.int64)
+                    found.append((same * doc, same * key, *(x[one].view(np.int64) for x in (token, before, after)), same * k, start, end))
             if found:
                 columns = (np.concatenate(c) for c in zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays([
