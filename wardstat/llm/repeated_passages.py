@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql import window as W
 
 from wardstat.llm.storage import read, stored
-from wardstat.llm.words import batches, hash_words, mix, shingles
+from wardstat.llm.words import Words, batches, hash_words, mix, shingles
 
 SHINGLE_WORDS = 5
 HASHES = 4
@@ -34,21 +34,24 @@ def wide_nodes(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray,
     """Nodes of the Cartesian tree of ``values`` that span at least ``width`` places.
 
     Returns the place of each node's smallest value and the first and last place it spans.
-    Equal values count as larger the further right they stand.
+    Equal values count as larger the further right they stand. Of very large values, only
+    the bits that fit a 64-bit integer beside the place are compared.
     """
     n = len(values)
     if n < width:
         none = np.empty(0, np.int64)
         return none, none, none
-    # Smallest place of every run of ``width``, by doubling the runs. A place fits the low bits.
-    packed = np.unique(values, return_inverse=True)[1].astype(np.int64) * n + np.arange(n)
+    # Smallest place of every run of ``width``, by doubling the runs. The low bits hold the place.
+    bits = n.bit_length()
+    spare = max(int(values.max()).bit_length() + bits - 63, 0)
+    packed = (values >> np.uint64(spare)).astype(np.int64) << bits | np.arange(n)
     low, run = packed, 1
     while run * 2 <= width:
         low = np.minimum(low[:-run], low[run:])
         run *= 2
     if run < width:
         low = np.minimum(low[: n - width + 1], low[width - run :])
-    at = low % n
+    at = low & ((1 << bits) - 1)
     at = at[np.concatenate([[True], at[1:] != at[:-1]])]
     # All ancestors of a wide node are wide, so its bounds lie next to other wide nodes.
     first, last, open_nodes = np.zeros(len(at), np.int64), np.full(len(at), n - 1), []
@@ -62,8 +65,11 @@ def wide_nodes(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray,
     return at, first, last
 
 
-def _text_key(hashes: np.ndarray) -> int:
-    return int(mix(np.array([(shingles(hashes, 1) * (np.arange(len(hashes), dtype=np.uint64) * np.uint64(2) + np.uint64(1))).sum(dtype=np.uint64)])).view(np.int64)[0])
+def _text_keys(words: Words) -> np.ndarray:
+    """A number for the word sequence of each row, to tell rows that share a ``doc_id`` apart."""
+    place = np.arange(len(words.hashes)) - np.repeat(words.rows[:-1], np.diff(words.rows))
+    total = np.cumsum(np.concatenate([[np.uint64(0)], mix(words.hashes) * (place * 2 + 1).astype(np.uint64)]), dtype=np.uint64)
+    return mix(total[words.rows[1:]] - total[words.rows[:-1]]).view(np.int64)
 
 
 def _windows(docs: DataFrame, width: int) -> DataFrame:
@@ -73,21 +79,27 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
     def windows(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(rows, "text", most=1 << 20):
             words, found = hash_words(batch["text"]), []
-            for doc, a, b in zip(batch["doc_id"].to_pylist(), words.rows[:-1], words.rows[1:], strict=True):
-                if doc is None or b - a < width + SHINGLE_WORDS - 1:
-                    continue
-                tokens = shingles(words.hashes[a:b], SHINGLE_WORDS)
-                key = _text_key(words.hashes[a:b])
-                for k in range(HASHES):
-                    at, first, last = wide_nodes(mix(tokens ^ _SEEDS[k]), width)
-                    token, before, after = tokens[at], tokens[np.maximum(at - half, 0)], tokens[np.minimum(at + half, len(tokens) - 1)]
-                    # Lines that a text repeats give equal windows again and again: one spans them all.
-                    _, one, which = np.unique(mix(mix(token + before) ^ mix(after)), return_index=True, return_inverse=True)
-                    start, end = first[one], last[one]
-                    np.minimum.at(start, which, first)
-                    np.maximum.at(end, which, last)
-                    same = np.full(len(one), 1, np.int64)
-                    found.append((same * doc, same * key, *(x[one].view(np.int64) for x in (token, before, after)), same * k, start, end))
+            tokens = shingles(words.hashes, SHINGLE_WORDS)
+            if len(words.hashes) < width + SHINGLE_WORDS - 1:
+                continue
+            row = np.repeat(np.arange(batch.num_rows), np.diff(words.rows))
+            # Shingles that run into the next text get the smallest value, so no other node spans them.
+            inside = row[: len(tokens)] == row[SHINGLE_WORDS - 1 :]
+            ids, keys = batch["doc_id"].cast(pa.int64()).fill_null(0).to_numpy(), _text_keys(words)
+            named = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+            for k in range(HASHES):
+                at, first, last = wide_nodes(np.where(inside, mix(tokens ^ _SEEDS[k]) | np.uint64(1 << 40), 0), width)
+                own = inside[at] & named[row[at]]
+                at, first, last = at[own], first[own], last[own]
+                text = row[at]
+                start, end = words.rows[text], words.rows[text + 1] - SHINGLE_WORDS
+                token, before, after = tokens[at], tokens[np.maximum(at - half, start)], tokens[np.minimum(at + half, end)]
+                # Lines that a text repeats give equal windows again and again: one spans them all.
+                _, one, which = np.unique(mix(mix(token + before) ^ mix(after)) + mix(text), return_index=True, return_inverse=True)
+                low, high = (first - start)[one], (last - start)[one]
+                np.minimum.at(low, which, first - start)
+                np.maximum.at(high, which, last - start)
+                found.append((ids[text[one]], keys[text[one]], *(x[one].view(np.int64) for x in (token, before, after)), np.full(len(one), k), low, high))
             if found:
                 columns = (np.concatenate(c) for c in zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays([
@@ -106,12 +118,10 @@ def _pairs(windows: DataFrame, enough: int) -> DataFrame:
     at_token = W.Window.partitionBy("hash", "token")
     shared = windows.withColumn("lowest", F.min("doc_id").over(at_token)).withColumn("highest", F.max("doc_id").over(at_token))
     shared = shared.where("lowest < highest").drop("lowest", "highest")
-    other = F.struct("doc_id", "text_key", "first", "last")
-    pairs = None
-    for context in ("before", "after"):
-        found = shared.select("doc_id", "text_key", "first", "last", "hash", F.lag(other).over(at_token.orderBy(context, "doc_id", "first")).alias("o"))
-        pairs = found if pairs is None else pairs.union(found)
     own = F.struct("doc_id", "text_key", "first", "last")
+    # Both orders in one pass over the windows, which are then made and shuffled only once.
+    others = F.array(*(F.lag(own).over(at_token.orderBy(context, "doc_id", "first")) for context in ("before", "after")))
+    pairs = shared.withColumn("others", others).select("doc_id", "text_key", "first", "last", "hash", F.explode("others").alias("o"))
     later = F.col("doc_id") > F.col("o.doc_id")
     pairs = pairs.where(F.col("o").isNotNull() & (F.col("doc_id") != F.col("o.doc_id"))).select(
         "hash", F.when(later, own).otherwise(F.col("o")).alias("late"), F.when(later, F.col("o")).otherwise(own).alias("early"))
@@ -161,10 +171,12 @@ def repeated_passages(docs: DataFrame, words: int = 50, agree: float = 0.8, enou
     def stretches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(rows, "text", most=1 << 20):
             words = hash_words(batch["text"])
-            for i, (a, b) in enumerate(zip(words.rows[:-1], words.rows[1:], strict=True)):
-                key, tokens = _text_key(words.hashes[a:b]), shingles(words.hashes[a:b], SHINGLE_WORDS)
+            for i, (a, b, key) in enumerate(zip(words.rows[:-1], words.rows[1:], _text_keys(words), strict=True)):
+                tokens = shingles(words.hashes[a:b], SHINGLE_WORDS)
+                # Half of each hash is enough to compare two stretches.
+                short = (tokens >> np.uint64(32)).astype(np.uint32)
                 doc, sides = batch["doc_id"][i].as_py(), batch["sides"][i].as_py()
-                found = [{**s, "doc_id": doc, "shingles": tokens[s["first"] : s["last"] + 1].tobytes()} for s in sides if s["text_key"] == key]
+                found = [{**s, "doc_id": doc, "shingles": short[s["first"] : s["last"] + 1].tobytes()} for s in sides if s["text_key"] == key]
                 for at in range(0, len(found), 200):
                     yield pa.RecordBatch.from_pylist(found[at : at + 200], STRETCHES)
 
@@ -173,7 +185,7 @@ def repeated_passages(docs: DataFrame, words: int = 50, agree: float = 0.8, enou
         for batch in rows:
             found = []
             for row in batch.to_pylist():
-                data = np.frombuffer(row["shingles"], np.uint64)
+                data = np.frombuffer(row["shingles"], np.uint32)
                 if not row["late"]:
                     early = row["pair"], row["doc_id"], data
                 elif early and early[0] == row["pair"]:
@@ -208,12 +220,12 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(rows, "text"):
             words, texts = hash_words(batch["text"]), batch["text"].to_pylist()
+            keys = _text_keys(words)
             spans = batch["_spans"].to_pylist()
             changed = [i for i, s in enumerate(spans) if s]
             for i in changed:
-                a, b = words.rows[i], words.rows[i + 1]
-                key, data, at, kept = _text_key(words.hashes[a:b]), (texts[i] or "").encode(), 0, []
-                for first, last in sorted((s["first_word"], s["last_word"]) for s in spans[i] if s["text_key"] == key):
+                a, data, at, kept = words.rows[i], (texts[i] or "").encode(), 0, []
+                for first, last in sorted((s["first_word"], s["last_word"]) for s in spans[i] if s["text_key"] == keys[i]):
                     kept.append(data[at : words.starts[a + first]])
                     at = int(words.ends[a + last])
                 texts[i] = b"".join([*kept, data[at:]]).decode() if kept else texts[i]
