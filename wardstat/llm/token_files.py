@@ -151,7 +151,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
             first = [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([int(sizes.sum())], pa.int64()), pa.array([made["base"]], pa.int64())]
             return pa.RecordBatch.from_arrays([*first, *data], names=SHARDS.names)
 
-        for batch in batches(rows, "text", most=2 << 20):
+        for batch in batches(rows, "text", most=4 << 20):
             ids, ends = encode(batch["text"], end_id)
             held.append((ids, ends, batch["doc_id"].cast(pa.int64())))
             if sum(len(x) for x, _, _ in held) >= shard_tokens:

@@ -54,8 +54,6 @@ class TextEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: pa.Array) -> None:
-        if len(self.words) + len(words) > CACHED_WORDS:
-            self._forget()
         for at in range(0, len(words), 20_000):
             part = words.slice(at, 20_000)
             ids = self._ids_of(part.to_pylist())
@@ -65,6 +63,20 @@ class TextEncoder:
             self.ids = np.concatenate([self.ids, flat])
             self.words = pa.concat_arrays([self.words, part])
 
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each of ``words`` stands among the known ones; new ones are learned."""
+        known = pc.index_in(words, self.words)
+        if known.null_count and len(self.words) + known.null_count > CACHED_WORDS:
+            self._forget()
+            known = pc.index_in(words, self.words)
+        if known.null_count:
+            new = pc.is_null(known)
+            place = known.fill_null(0).to_numpy().copy()
+            place[new.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(known.null_count)
+            self._learn(words.filter(new))
+            return place
+        return known.to_numpy()
+
     def encode(self, text: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows, each followed by ``end_id``, and the offset of each row."""
         text = text.cast(pa.large_string()).fill_null("")
@@ -76,16 +88,7 @@ class TextEncoder:
         pieces = pc.split_pattern(pc.replace_substring_regex(text, f" ([^{_SPACE}])", rf"{_CUT} \1"), _CUT)
         rows = pieces.offsets.to_numpy().astype(np.int64)
         coded = pieces.flatten().dictionary_encode()
-        words = coded.dictionary
-        known = pc.index_in(words, self.words)
-        if known.null_count:
-            if len(self.words) + known.null_count > CACHED_WORDS:
-                self._forget()
-                self._learn(words)
-            else:
-                self._learn(words.filter(pc.is_null(known)))
-            known = pc.index_in(words, self.words)
-        place = known.to_numpy()[coded.indices.to_numpy()]
+        place = self._places(coded.dictionary)[coded.indices.to_numpy()]
         begin, size = self.ends[place], self.ends[place + 1] - self.ends[place]
         before = np.concatenate([[0], np.cumsum(size)])
         # A row's ids come after those of earlier rows and their end ids.
