@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from wardstat.functions import (
     add_measures,
     clean_state,
+    is_decimal_text,
     report_day,
     staffing_flag,
     subtract_measures,
@@ -32,6 +33,13 @@ def test_counts_truncate_toward_zero_and_reject_junk(spark):
                    2147483647, None, 0]
 
 
+def test_long_numbers_are_cut_and_still_count_as_numbers(spark):
+    texts = ["0.9999999999999999999", "-0.9999999999999999999", "1" * 30, " " + "1" * 30 + ".5 ", "1.5e2", "1" * 30 + "x", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(to_count("t"), is_decimal_text("t")).collect()
+    assert [tuple(r) for r in got] == [(0, True), (0, True), (None, True), (None, True), (150, True), (None, False), (None, False), (None, None)]
+
+
 def test_measures_combine_as_decimals_before_truncation(spark):
     df = spark.createDataFrame([("1.6", "1.6"), ("5", None), ("2", "x"), ("10", "2.5")], "a string, b string")
     got = df.select(add_measures("a", "b"), subtract_measures("a", "b")).collect()

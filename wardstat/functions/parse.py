@@ -24,6 +24,8 @@ _SPACE = " \t\n\r\f\u000b"
 # Twenty integer digits (beyond any int) and eighteen fractional digits; wider text is
 # out of int range anyway.
 _DECIMAL = DecimalType(38, 18)
+# Plain or scientific notation, of any length.
+_NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -42,13 +44,23 @@ def report_day(c: Column | str = "date") -> Column:
 
 
 def to_decimal(c: Column | str) -> Column:
-    """Reads text as a decimal number, ignoring surrounding white space; junk is NULL."""
-    return _col(c).try_cast(_DECIMAL)
+    """Reads text as a decimal number, ignoring surrounding white space; junk is NULL.
+
+    Digits after the eighteenth fractional one are cut, not rounded.
+    """
+    text = _col(c).cast("string")
+    cut = F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+", "$1")
+    return F.when(F.length(text) > 19, cut).otherwise(text).try_cast(_DECIMAL)
 
 
 def is_decimal_text(c: Column | str) -> Column:
-    """True when non-blank text reads as a decimal number."""
-    return to_decimal(c).isNotNull()
+    """True when text is a decimal number, however long; false for blanks and junk."""
+    return to_decimal(c).isNotNull() | strip_space(c).rlike(_NUMBER_SHAPE)
+
+
+def _whole(value: Column) -> Column:
+    """Truncates a decimal toward zero to int; casting it directly can round the last digits up."""
+    return F.when(value < 0, F.ceil(value)).otherwise(F.floor(value)).try_cast("int")
 
 
 def to_count(c: Column | str) -> Column:
@@ -57,12 +69,13 @@ def to_count(c: Column | str) -> Column:
     Blank, non-numeric and out-of-int-range text gives NULL, so a count never fails a
     query, whatever the ANSI setting.
     """
-    return to_decimal(c).try_cast("int")
+    # Nearly all counts are plain integers, which are read faster than decimals.
+    return F.coalesce(_col(c).try_cast("int"), _whole(to_decimal(c)))
 
 
 def add_measures(a: Column | str, b: Column | str) -> Column:
     """Adds two decimal values, then truncates to int; NULL if either side is NULL."""
-    return F.try_add(to_decimal(a), to_decimal(b)).try_cast("int")
+    return _whole(F.try_add(to_decimal(a), to_decimal(b)))
 
 
 def subtract_measures(a: Column | str, b: Column | str) -> Column:
@@ -70,7 +83,7 @@ def subtract_measures(a: Column | str, b: Column | str) -> Column:
 
     The result may be negative.
     """
-    return F.try_subtract(to_decimal(a), to_decimal(b)).try_cast("int")
+    return _whole(F.try_subtract(to_decimal(a), to_decimal(b)))
 
 
 def staffing_flag(c: Column | str) -> Column:

@@ -17,6 +17,7 @@ from wardstat.functions import (
     report_day,
     strip_space,
     to_count,
+    is_decimal_text,
     to_decimal,
 )
 from wardstat.plans import sql
@@ -72,7 +73,7 @@ def validation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in MEASURE_TEXT_COLUMNS:
         # Cheapest test first: only text that does not parse is trimmed to rule out blanks.
         checks.append(bad(c, "bad_number",
-                          F.col(c).isNotNull() & to_decimal(c).isNull() & (strip_space(c) != "")))
+                          F.col(c).isNotNull() & ~is_decimal_text(c) & (strip_space(c) != "")))
     for c in FLAG_COLUMNS:
         checks.append(bad(c, "bad_flag", F.col(c).isNotNull()
                           & ~F.lower(strip_space(c)).isin("y", "yes", "n", "no")))
@@ -124,7 +125,7 @@ def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(n).alias("rows"),
         total(F.col("value").isNull())("nulls"),
         total(F.col("value").isNotNull() & (strip_space("value") == ""))("blanks"),
-        total(num.isNotNull())("numeric"),
+        total(is_decimal_text("value"))("numeric"),
         total(num.isNotNull() & (num != F.floor(num)))("fractional"),
         total(num < 0)("negative"),
         F.count("value").alias("distinct_values"),
