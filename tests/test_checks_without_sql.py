@@ -151,6 +151,19 @@ def test_curve_clusters_cover_every_state_once(spark, tables):
 def test_anomaly_scores_cover_each_submission_once(spark, tables):
     got = analytics.report_anomaly_scores(spark, tables["odd"])
     con = _duck(tables["odd"])
-    n = con.sql(f"SELECT count(DISTINCT report_id) FROM hospital_reports WHERE {q.day()} IS NOT NULL").fetchall()[0][0]
+    n = con.sql("SELECT count(DISTINCT report_id) FROM hospital_reports").fetchall()[0][0]
     assert got.count() == n and got.select("report_id").distinct().count() == n
     assert got.where(F.col("score") < 0).count() == 0
+    assert got.where(F.col("date").isNull() & F.col("score").isNotNull()).count() == 0
+
+
+def test_a_planted_outlier_scores_highest(spark, tables, scratch):
+    # Made-up reports of one hospital: steady days, then one far off, and one without a valid day.
+    days = [(i, f"2021/03/{i:02d}", "500" if i == 20 else str(50 + i % 3)) for i in range(1, 25)] + [(99, "TBD", "50")]
+    schema = spark.read.parquet(f"{tables['odd']}/hospital_reports.parquet").schema
+    rows = [{"report_id": i, "facility_id": 7, "state": "NY", "date": day, "submitted_at": dt.datetime(2021, 4, 1), analytics.COVID_BEDS: beds}
+            for i, day, beds in days]
+    spark.createDataFrame([tuple(r.get(name) for name in schema.names) for r in rows], schema).write.parquet(f"{scratch}/hospital_reports.parquet")
+    got = {r["report_id"]: r for r in analytics.report_anomaly_scores(spark, scratch).collect()}
+    assert len(got) == 25 and got[99]["score"] is None and got[99]["history_days"] == 0
+    assert max((r["score"] or 0, i) for i, r in got.items())[1] == 20 and got[20]["top_field"] == analytics.COVID_BEDS
