@@ -114,6 +114,17 @@ def test_language_model_prefers_texts_like_those_it_learned(spark):
     assert (scored[102]["n_tokens"], scored[103]["n_known"], scored[100]["train_tokens"]) == (1, 1, 20 * 13)
 
 
+def test_mixture_weights_count_every_block(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up texts of two kinds: most repeat a line, a few mix its words.
+    line = invented(7, 30)
+    rows = [(i, " ".join(line if i % 10 else random.Random(i).sample(line, 30))) for i in range(80)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = ({r["doc_id"]: r["score"] for r in score_texts(texts.repartition(n, "doc_id"), F.lit(True)).collect()} for n in (1, 40))
+    assert one == pytest.approx(many, rel=1e-9)
+
+
 def test_main_text_of_pages(spark):
     # Made-up pages: one marks its article, one doesn't, the others are empty.
     article = '<nav><a>Home</a></nav><div class="ad">Buy now</div><article><h1>A &amp; B</h1><p>First\n  part<br>here.<p>Next.</article><footer>c</footer>'

@@ -28,8 +28,6 @@ from wardstat.llm.words import batches, hash_words, mix
 BLOCK_BYTES = 12 << 20
 # Hash of the end of a text, which also stands before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
-# Blocks from which the mixture weights are learned, about 2 million tokens each.
-WEIGHT_BLOCKS = 8
 FREQUENCIES = 40
 BLOCKS = "block long, doc_ids array<long>, learn binary, ends binary, vocabulary binary, codes binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -166,11 +164,11 @@ def score_texts(docs: DataFrame, learn: object) -> DataFrame:
         kinds, times = np.unique(rows, axis=1, return_counts=True)
         return pa.table({"bucket": kinds[0], "pair": kinds[1], "word": kinds[2], "n": times})
 
-    def together(some: DataFrame, function: object, schema: str) -> DataFrame:
-        return some.groupBy("block").cogroup(counts.join(some.select("block"), "block", "left_semi").groupBy("block")).applyInArrow(function, schema)
+    def together(function: object, schema: str) -> DataFrame:
+        return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(function, schema)
 
-    sample = blocks.join(F.broadcast(blocks.select("block").orderBy(F.xxhash64("block")).limit(WEIGHT_BLOCKS)), "block", "left_semi")
-    seen = together(sample, events, "bucket long, pair long, word long, n long").groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).collect()
+    # Counts are rounded to few kinds of events, so the table stays small whatever the corpus size.
+    seen = together(events, "bucket long, pair long, word long, n long").groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).collect()
     estimate = lambda log: 0.0 if log == 1 else 10 ** (log / 20)
     weights = fit_weights([(r["bucket"], estimate(r["pair"]), estimate(r["word"]), int(r["word"] == 1), r["n"]) for r in seen])
 
@@ -184,7 +182,7 @@ def score_texts(docs: DataFrame, learn: object) -> DataFrame:
                          "base_score": np.add.reduceat(base, found.ends - np.diff(found.ends, prepend=0)),
                          "score": np.add.reduceat(np.log10(chance), found.ends - np.diff(found.ends, prepend=0))})
 
-    return together(blocks, score, SCORES).withColumn("train_tokens", F.lit(tokens).cast("long")).select(
+    return together(score, SCORES).withColumn("train_tokens", F.lit(tokens).cast("long")).select(
         "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
