@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from wardstat.llm.packing import pack, pack_documents, plan_sequences
+from wardstat.llm.packing import pack, pack_documents, packed_documents, plan_sequences, sequences
 from wardstat.llm.pieces import decode_documents, encode_documents
 from wardstat.llm.token_files import compress, expand, read_token_files, with_corpus_start, write_token_files
 from wardstat.llm.tokens import tokenizer_path
@@ -29,17 +29,24 @@ def library_ids(name: str, end_id: int) -> dict[int, list[int]]:
     return {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, end_id] for i, t in enumerate(TEXTS)}
 
 
-def test_packed_pieces_hold_the_library_ids(docs):
+def test_packed_pieces_hold_the_library_ids(spark, docs, scratch):
     expected, rows = library_ids("byte_bpe_50k.json", 2), pack_documents(docs).collect()
     for r in rows:
         ids = expected[r["doc_id"]][r["start"] : r["start"] + r["length"]]
-        assert zlib.crc32(np.array(ids, "<u4").tobytes()) == r["ids_crc32"]
+        assert np.frombuffer(r["ids"], "<u4").tolist() == ids
     assert sum(r["length"] for r in rows) == sum(map(len, expected.values()))
     filled = {}
     for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
         assert filled.get(r["sequence_id"], 0) == r["offset"]
         filled[r["sequence_id"]] = r["offset"] + r["length"]
     assert max(filled.values()) <= 1024
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    for r in packed_documents(spark, scratch).collect():
+        ids = expected[r["doc_id"]][r["start"] : r["start"] + r["length"]]
+        assert zlib.crc32(np.array(ids, "<u4").tobytes()) == r["ids_crc32"]
+    whole = {r["sequence_id"]: np.frombuffer(r["ids"], "<u4") for r in sequences(pack_documents(docs)).collect()}
+    assert {i: len(ids) for i, ids in whole.items()} == filled
+    assert all(whole[r["sequence_id"]][r["offset"] : r["offset"] + r["length"]].tobytes() == r["ids"] for r in rows)
     assert pack_documents(docs.limit(0)).collect() == []
 
 

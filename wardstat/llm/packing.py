@@ -150,11 +150,12 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str, size: int = 1024, end_id: int = 2,
                      tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of every document lies in the packed training sequences."""
-    return pack_documents(read(spark, tables_dir, "documents"), size, end_id, tokenizer_dir)
+    """Where each piece of every document lies in the packed sequences, told by a checksum of its ids."""
+    packed = pack_documents(read(spark, tables_dir, "documents"), size, end_id, tokenizer_dir)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, size: int = 1024, end_id: int = 2, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenizes and packs ``docs``; each piece is told by a checksum of its ids."""
+    """Tokenizes and packs ``docs``: the ``ids`` of each piece and their place in a sequence."""
     pieces = tokenized_pieces(docs, tokenizer_path("byte_bpe_50k.json", tokenizer_dir), end_id, size)
-    return pack(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"), size)
+    return pack(stored(pieces, "pieces"), size)
