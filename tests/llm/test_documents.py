@@ -125,6 +125,15 @@ def test_mixture_weights_count_every_block(spark):
     assert one == pytest.approx(many, rel=1e-9)
 
 
+def test_page_and_article_classes_leave_their_text_in(spark):
+    # Made-up pages, whose classes describe the page.
+    text = '<h1>Title</h1><p>Some words inside.</p><div class="wide sidebar"><p>Other pages</p></div>'
+    pages = [f'<body class="has-sidebar"><article class="post comments-open">{text}</article></body>', f'<html class="banner"><body class="sidebar"><main id="share">{text}</main></body></html>',
+             f'<body><div class="no-ads" data-id="menu" title="class=ad">{text}</div></body>']
+    table = spark.createDataFrame([(i, "u", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    assert {r["text"] for r in extract_main_text(table, learn_weights(table)).collect()} == {"Title\nSome words inside."}
+
+
 def test_main_text_of_pages(spark):
     # Made-up pages: one marks its article, one doesn't, the others are empty.
     article = '<nav><a>Home</a></nav><div class="ad">Buy now</div><article><h1>A &amp; B</h1><p>First\n  part<br>here.<p>Next.</article><footer>c</footer>'

@@ -25,15 +25,24 @@ TOKEN = re.compile(
 # Elements that don't start a new block of text.
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 MARKED = frozenset(["article", "main"])
-# Elements, and words in a class or id, that are never main text even inside of it.
+# Elements, and names of a class, id or role, that are never main text even inside of it.
 LEFT_OUT = frozenset("nav footer aside form button select dialog menu".split())
-LEFT_OUT_CLASS = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|menu|nav\w*|newsletter|notice|promo\w*|related|share|sidebar|social|sponsor\w*)\b""", re.I)
+LEFT_OUT_NAME = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|menu|nav\w*|newsletter|notice|promo\w*|related|share|sidebar|social|sponsor\w*", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+# Elements that hold the whole page or its content: their names describe the page, not a part to leave out.
+WHOLE = frozenset("html body main article".split())
 # Pages that each element counts for before any are seen: inside and outside of main text.
 PRIOR = defaultdict(lambda: (1.0, 1.0), {name: (6.0, 1.0) for name in "p h1 h2 h3 blockquote pre article main".split()}
                     | {name: (1.0, 6.0) for name in "nav footer aside form header body head a ul".split()})
 
 
+def _named_left_out(attributes: str) -> bool:
+    """Whether a whole name in a tag's class, id or role marks the element as left out."""
+    return any(LEFT_OUT_NAME.fullmatch(name) for key, *values in ATTRIBUTE.findall(attributes)
+               if key.lower() in ("class", "id", "role") for name in "".join(values).split())
+
+
 def parse(html: str) -> Iterator[tuple[str, str, str, bool]]:
     """Yields (kind, element, text, left out) for each ``word`` stretch, ``open`` and ``close`` tag."""
     blocks, left_out, depth = ["body"], "", 0
@@ -46,7 +55,7 @@ def parse(html: str) -> Iterator[tuple[str, str, str, bool]]:
         closing = bool(found[2])
         if depth:
             depth += (name == left_out) * (-1 if closing else 1)
-        elif not closing and name not in INLINE and (name in LEFT_OUT or LEFT_OUT_CLASS.search(found[4])):
+        elif not closing and name not in INLINE and (name in LEFT_OUT or name not in WHOLE and _named_left_out(found[4])):
             left_out, depth = name, 1
         if name not in INLINE:
             if not closing:
