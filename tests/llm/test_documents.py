@@ -77,6 +77,24 @@ def test_repeated_passages_are_found_and_cut(spark, docs):
     assert kept[6] is None and kept[3].strip() == "" and len(kept[5].split()) in (89, 90, 91)
 
 
+def test_slightly_different_copies_find_the_earlier_document_they_match(spark):
+    # One made-up passage in many texts, with another word changed in each.
+    passage, draw, rows = invented(8, 50), random.Random(9), []
+    for i in range(200):
+        at = draw.randrange(50)
+        rows.append((i, " ".join([*invented(1000 + i, 20), *passage[:at], f"changed{i}", *passage[at + 1 :], *invented(2000 + i, 20)])))
+    parts = [[" ".join(words[k : k + 5]) for k in range(len(words) - 4)] for words in (text.split() for _, text in rows)]
+    sets, expected = [set(p) for p in parts], set()
+    for i, own in enumerate(parts):
+        for other in sets[:i]:
+            common = np.cumsum([0, *(s in other for s in own)])
+            if (common[46:] - common[:-46]).max() >= 0.8 * 46:
+                expected.add(i)
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(expected) > 150 and {r["doc_id"] for r in found} == expected
+    assert all(r["source_doc_id"] < r["doc_id"] for r in found)
+
+
 def test_wide_nodes_are_those_of_the_cartesian_tree():
     draw = np.random.default_rng(5)
     for n, width in ((200, 10), (50, 50), (30, 1), (9, 10)):

@@ -4,7 +4,9 @@ A text is a sequence of word shingles. For one hash function, all its subsequenc
 smallest hash is the same shingle form a compact window (first, smallest, last), a node of
 the text's Cartesian tree. Only nodes as wide as a passage matter, a few for each passage's
 length of text. A repeated passage has the same smallest shingle in each copy, so documents
-meet at equal shingles; windows that enough hash functions support are then compared.
+meet at equal shingles. Each is first compared with its nearest neighbours there, by what
+surrounds the shingle. Windows that this leaves unmatched are compared with all earlier
+documents at their shingle, as copies that differ a little need not match their neighbours.
 """
 
 from __future__ import annotations
@@ -19,11 +21,14 @@ from pyspark.sql import types as T
 from pyspark.sql import window as W
 
 from wardstat.llm.storage import read, stored
+from wardstat.llm.vectors import runs
 from wardstat.llm.words import Words, batches, hash_words, mix, shingles
 
 SHINGLE_WORDS = 5
 HASHES = 4
-WINDOWS = "doc_id long, text_key long, token long, before long, after long, hash int, first int, last int"
+# Documents on each side of a comparison at one shingle; larger groups are split.
+BLOCK_DOCUMENTS = 512
+WINDOWS = "doc_id long, text_key long, token long, before long, after long, hash int, at int, first int, last int"
 SPANS = "doc_id long, text_key long, first_word int, last_word int, source_doc_id long"
 STRETCHES = pa.schema([("pair", pa.int64()), ("late", pa.bool_()), ("doc_id", pa.int64()), ("text_key", pa.int64()),
                        ("first", pa.int32()), ("shingles", pa.binary())])
@@ -99,7 +104,7 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
                 low, high = (first - start)[one], (last - start)[one]
                 np.minimum.at(low, which, first - start)
                 np.maximum.at(high, which, last - start)
-                found.append((ids[text[one]], keys[text[one]], *(x[one].view(np.int64) for x in (token, before, after)), np.full(len(one), k), low, high))
+                found.append((ids[text[one]], keys[text[one]], *(x[one].view(np.int64) for x in (token, before, after)), np.full(len(one), k), (at - start)[one], low, high))
             if found:
                 columns = (np.concatenate(c) for c in zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays([
@@ -109,19 +114,26 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(windows, WINDOWS)
 
 
-def _pairs(windows: DataFrame, enough: int) -> DataFrame:
-    """Document pairs to compare, and the stretch of each that enough hash functions support.
+def _shared(windows: DataFrame) -> DataFrame:
+    """Windows whose shingle several documents have, with their neighbours (``others``) there.
 
-    At an equal shingle each document is paired with the document before it, in the order
-    of what precedes and of what follows, so that copies of the same passage stand together.
+    The neighbours are the windows before it in the order of what precedes and of what
+    follows, so that copies of the same passage stand together. ``lowest`` is the earliest
+    document that has the shingle.
     """
     at_token = W.Window.partitionBy("hash", "token")
     shared = windows.withColumn("lowest", F.min("doc_id").over(at_token)).withColumn("highest", F.max("doc_id").over(at_token))
-    shared = shared.where("lowest < highest").drop("lowest", "highest")
+    shared = shared.where("lowest < highest").drop("highest")
     own = F.struct("doc_id", "text_key", "first", "last")
     # Both orders in one pass over the windows, which are then made and shuffled only once.
     others = F.array(*(F.lag(own).over(at_token.orderBy(context, "doc_id", "first")) for context in ("before", "after")))
-    pairs = shared.withColumn("others", others).select("doc_id", "text_key", "first", "last", "hash", F.explode("others").alias("o"))
+    return shared.withColumn("others", others).drop("before", "after")
+
+
+def _pairs(shared: DataFrame, enough: int) -> DataFrame:
+    """Neighbours to compare, and the stretch of each that enough hash functions support."""
+    own = F.struct("doc_id", "text_key", "first", "last")
+    pairs = shared.select("doc_id", "text_key", "first", "last", "hash", F.explode("others").alias("o"))
     later = F.col("doc_id") > F.col("o.doc_id")
     pairs = pairs.where(F.col("o").isNotNull() & (F.col("doc_id") != F.col("o.doc_id"))).select(
         "hash", F.when(later, own).otherwise(F.col("o")).alias("late"), F.when(later, F.col("o")).otherwise(own).alias("early"))
@@ -131,6 +143,67 @@ def _pairs(windows: DataFrame, enough: int) -> DataFrame:
     ).where(F.col("hashes") >= enough).drop("hashes")
 
 
+def _groups(shared: DataFrame, spans: DataFrame) -> DataFrame:
+    """Sides to compare (``pair``, ``late``) for windows that no span of ``spans`` covers.
+
+    Each such window meets every earlier text that has its shingle. Equal texts count once,
+    as the earliest of them. Both sides are split into blocks, and each two blocks meet once.
+    """
+    key = ["hash", "token"]
+    covering = spans.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first_word", "last_word")).alias("spans"))
+    covered = F.exists("spans", lambda s: F.col("at").between(s["first_word"], s["last_word"] - SHINGLE_WORDS + 1))
+    late = shared.where("doc_id > lowest").join(covering, ["doc_id", "text_key"], "left").where(~F.coalesce(covered, F.lit(False)))
+    late = stored(late.select(*key, "doc_id", "text_key", "first", "last"), "open-windows")
+    early = shared.join(late.select(*key).distinct(), key, "left_semi").groupBy(*key, "text_key").agg(
+        F.min("doc_id").alias("doc_id"), F.min("first").alias("first"), F.max("last").alias("last"))
+    blocks = lambda side, name: side.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias(name))
+    sizes = blocks(late, "late_blocks").join(blocks(early, "early_blocks"), key)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("doc_id"), F.col(f"{own}_blocks"))
+        pair = lambda j: F.xxhash64(*key, *((block, j) if own == "late" else (j, block)))
+        return side.join(sizes, key).select(
+            "doc_id", "text_key", "first", "last", "token", F.lit(own == "late").alias("late"),
+            F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1), pair)).alias("pair"))
+
+    return dealt(late, "late", "early").unionByName(dealt(early, "early", "late"))
+
+
+class Earlier:
+    """Stretches of earlier documents, looked up by their shingles."""
+
+    def __init__(self, stretches: list[np.ndarray]):
+        values = np.concatenate(stretches)
+        order = np.argsort(values, kind="stable")
+        self.values, self.owners = values[order], np.repeat(np.arange(len(stretches)), [len(s) for s in stretches])[order]
+
+    def matches(self, late: np.ndarray, among: int, width: int, agree: float) -> list[int]:
+        """The first of the stretches below ``among`` that has each repeated passage of ``late``."""
+        if among <= 1:
+            return [0] * among
+        low, high = (np.searchsorted(self.values, late, side) for side in ("left", "right"))
+        n = high - low
+        place, owner = np.repeat(np.arange(len(late)), n), self.owners[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        common = np.zeros((among, len(late) + 1), np.int32)
+        common[owner[owner < among], place[owner < among] + 1] = 1
+        total = common.cumsum(axis=1)
+        enough = total[:, width:] - total[:, :-width] >= agree * width
+        return np.unique(enough.argmax(axis=0)[enough.any(axis=0)]).tolist()
+
+
+def around(places: np.ndarray, width: int) -> list[tuple[int, int]]:
+    """Stretches that hold every passage of ``width`` with one of ``places`` (rising) in it.
+
+    Long ones are cut into pieces that overlap by almost a passage, so that none is lost.
+    """
+    cuts = np.flatnonzero(np.diff(places) >= width) + 1
+    found = []
+    for run in np.split(places, cuts) if len(places) else []:
+        first, end = max(int(run[0]) - width + 1, 0), int(run[-1]) + width
+        found += [(a, min(a + 20 * width, end)) for a in range(first, max(end - width + 1, first + 1), 19 * width)]
+    return found
+
+
 def matching_spans(late: np.ndarray, early: np.ndarray, width: int, agree: float) -> list[tuple[int, int]]:
     """Stretches of at least ``width`` shingles of ``late`` of which ``agree`` are in ``early``."""
     common = np.isin(late, early)
@@ -160,13 +233,11 @@ def repeated_passages(docs: DataFrame, words: int = 50, agree: float = 0.8, enou
     without text or with fewer words have none. Only ``doc_id`` and ``text`` are read.
     """
     width = words - SHINGLE_WORDS + 1
-    pairs = stored(_pairs(_windows(docs, width), enough).withColumn("pair", F.monotonically_increasing_id()), "passage-pairs")
+    shared = stored(_shared(_windows(docs, width)), "passage-windows")
+    pairs = stored(_pairs(shared, enough).withColumn("pair", F.monotonically_increasing_id()), "passage-pairs")
     sides = pairs.select(F.explode(F.array(*(
-        F.struct(F.col(f"{s}_doc_id").alias("doc_id"), F.struct(
-            F.col(f"{s}_text_key").alias("text_key"), F.col(f"{s}_first").alias("first"), F.col(f"{s}_last").alias("last"),
-            "pair", F.lit(s == "late").alias("late")).alias("side")) for s in ("late", "early")))).alias("s")).select("s.*")
-    # A document has at most a few partners for each of its windows, so its list is bounded by its length.
-    wanted = sides.groupBy("doc_id").agg(F.collect_list("side").alias("sides"))
+        F.struct(*(F.col(f"{s}_{c}").alias(c) for c in ("doc_id", "text_key", "first", "last")), F.lit(None).cast("long").alias("token"),
+                 F.lit(s == "late").alias("late"), "pair") for s in ("late", "early")))).alias("s")).select("s.*")
 
     def stretches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(rows, "text", most=1 << 20):
@@ -175,35 +246,48 @@ def repeated_passages(docs: DataFrame, words: int = 50, agree: float = 0.8, enou
                 tokens = shingles(words.hashes[a:b], SHINGLE_WORDS)
                 # Half of each hash is enough to compare two stretches.
                 short = (tokens >> np.uint64(32)).astype(np.uint32)
-                doc, sides = batch["doc_id"][i].as_py(), batch["sides"][i].as_py()
-                found = [{**s, "doc_id": doc, "shingles": short[s["first"] : s["last"] + 1].tobytes()} for s in sides if s["text_key"] == key]
+                doc, found = batch["doc_id"][i].as_py(), []
+                for s in batch["sides"][i].as_py():
+                    if s["text_key"] != key:
+                        continue
+                    cut = [(s["first"], short[s["first"] : s["last"] + 1])]
+                    if s["token"] is not None:
+                        at = np.flatnonzero(tokens[s["first"] : s["last"] + 1].view(np.int64) == s["token"]) + s["first"]
+                        cut = [(first, short[first:end]) for first, end in around(at, width)]
+                        if not s["late"]:
+                            cut = [(0, np.unique(np.concatenate([x for _, x in cut])))]
+                    found += [{"pair": s["pair"], "late": s["late"], "doc_id": doc, "text_key": key, "first": first, "shingles": x.tobytes()} for first, x in cut]
                 for at in range(0, len(found), 200):
                     yield pa.RecordBatch.from_pylist(found[at : at + 200], STRETCHES)
 
     def compare(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        early = None
-        for batch in rows:
-            found = []
-            for row in batch.to_pylist():
-                data = np.frombuffer(row["shingles"], np.uint32)
-                if not row["late"]:
-                    early = row["pair"], row["doc_id"], data
-                elif early and early[0] == row["pair"]:
-                    found += [(row["doc_id"], row["text_key"], row["first"] + a, row["first"] + b + SHINGLE_WORDS - 2, early[1])
-                              for a, b in matching_spans(data, early[2], width, agree)]
+        for group in runs(rows, "pair", 1 << 30):
+            data, ids = [np.frombuffer(x, np.uint32) for x in group["shingles"].to_pylist()], group["doc_id"].to_numpy()
+            n = int(np.searchsorted(group["late"].to_numpy(), True))
+            if not 0 < n < len(data):
+                continue
+            found, earlier = [], Earlier(data[:n])
+            for i, key, first in zip(range(n, len(data)), group["text_key"][n:].to_pylist(), group["first"][n:].to_pylist(), strict=True):
+                for j in earlier.matches(data[i], int(np.searchsorted(ids[:n], ids[i])), width, agree):
+                    found += [(ids[i], key, first + a, first + b + SHINGLE_WORDS - 2, ids[j]) for a, b in matching_spans(data[i], data[j], width, agree)]
             yield pa.RecordBatch.from_arrays([
                 pa.array([f[k] for f in found], pa.int64() if k in (0, 1, 4) else pa.int32()) for k in range(5)],
                 names=[f.split()[0] for f in SPANS.split(", ")])
 
-    both = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
-        stretches, "pair long, late boolean, doc_id long, text_key long, first int, shingles binary")
-    spans = both.repartition("pair").sortWithinPartitions("pair", "late").mapInArrow(compare, SPANS)
+    def compared(sides: DataFrame) -> DataFrame:
+        wanted = sides.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "first", "last", "token", "late", "pair")).alias("sides"))
+        both = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
+            stretches, "pair long, late boolean, doc_id long, text_key long, first int, shingles binary")
+        return both.repartition("pair").sortWithinPartitions("pair", "late", "doc_id").mapInArrow(compare, SPANS)
+
+    near = stored(compared(sides), "passage-spans")
+    spans = near.union(compared(_groups(shared, near)))
     # Overlapping spans of a document become one.
     of_doc = W.Window.partitionBy("doc_id", "text_key").orderBy("first_word", "last_word")
     reached = F.max("last_word").over(of_doc.rowsBetween(W.Window.unboundedPreceding, -1))
     starts = F.when(reached >= F.col("first_word"), 0).otherwise(1)
-    runs = spans.withColumn("starts", starts).withColumn("run", F.sum("starts").over(of_doc))
-    return runs.groupBy("doc_id", "text_key", "run").agg(
+    merged = spans.withColumn("starts", starts).withColumn("run", F.sum("starts").over(of_doc))
+    return merged.groupBy("doc_id", "text_key", "run").agg(
         F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"), F.min("source_doc_id").alias("source_doc_id")).drop("run")
 
 
