@@ -112,6 +112,7 @@ def scale(c: Column | str, divisor: float) -> Column:
     return _col(c) / F.lit(float(divisor))
 
 
-def magnitude(c: Column | str, digits: int = 2) -> Column:
-    """Absolute value rounded to ``digits`` decimals."""
-    return F.round(F.abs(_col(c)), digits)
+def magnitude(c: Column | str, digits: int | None = None) -> Column:
+    """Absolute value, rounded to ``digits`` decimals if given."""
+    value = F.abs(_col(c))
+    return value if digits is None else F.round(value, digits)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wardstat.functions import DAY_FORMAT
 
@@ -43,14 +44,16 @@ def prune_day_text(raw: DataFrame, lo: dt.date | str | None, hi: dt.date | str |
     A report day is only valid when written exactly ``yyyy/MM/dd``, and for such text
     string order is date order. A string range on the raw column therefore keeps every
     valid day in range, while Parquet can skip row groups by their min/max statistics
-    (the typed day, a parsed value, cannot be pushed into the scan).
+    (the typed day, a parsed value, cannot be pushed into the scan). A column that holds
+    typed days already is filtered as such.
     """
     c = F.col(column)
+    bound = _day_text if isinstance(raw.schema[column].dataType, StringType) else F.lit
     cond = F.lit(True)
     if lo is not None:
-        cond = cond & (c >= F.lit(_day_text(as_date(lo))))
+        cond = cond & (c >= bound(as_date(lo)))
     if hi is not None:
-        cond = cond & (c <= F.lit(_day_text(as_date(hi))))
+        cond = cond & (c <= bound(as_date(hi)))
     return raw.where(cond)
 
 

@@ -222,6 +222,24 @@ def calendar_window_mean(df: DataFrame, col: str, days: int, keys: list[str],
     )
 
 
+def levels_between_changes(changes: DataFrame, keys: list[str], at: str, measures: list[str],
+                           unit: str = "day", last: Column | None = None) -> DataFrame:
+    """Running totals of ``changes``, one row per key and calendar step from its first change on.
+
+    A change adds to the total from its date ``at`` on, so something that holds for a while
+    is two rows, one that adds it and one that takes it back, however long it lasts. ``unit``
+    is ``day`` or ``month``; a key's last total is repeated until ``last``, or stands once.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(at)
+    summed = changes.groupBy(*keys, at).agg(*[F.sum(m).alias(m) for m in measures])
+    following = F.lead(at).over(in_order)
+    until = F.date_sub(following, 1) if unit == "day" else F.add_months(following, -1)
+    totals = summed.select(*keys, at, F.coalesce(until, F.col(at) if last is None else last).alias("_until"),
+                           *[F.sum(m).over(in_order).alias(m) for m in measures])
+    steps = F.sequence(at, "_until", F.expr(f"INTERVAL 1 {unit.upper()}"))
+    return totals.withColumn(at, F.explode(steps)).drop("_until")
+
+
 def rank_within(df: DataFrame, col: str, keys: list[str], name: str = "rank") -> Column:
     """1 + the number of rows of the same key with a strictly larger value."""
     return F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(col))).cast("int").alias(name)

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstat.functions import magnitude
 from wardstat.operators.relational import (
     filter_dates_closed,
     filter_key,
@@ -91,9 +92,14 @@ GROUP BY state ORDER BY beds DESC, state LIMIT 5"""
 
 
 def top_states_bed_series(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Daily COVID bed series of the top-``k`` states, in one plan for all of them."""
+    """Daily COVID bed series of the top-``k`` states, in one plan for all of them.
+
+    Each state carries its half-year of days along while the states are ranked, so the
+    reports are read once.
+    """
     panel = daily_beds(_bed_rows(spark, tables_dir, Q1_LO, Q1_HI))
-    return keep_top_keys(panel, states_by_beds(panel, k), "state")
+    series = panel.groupBy("state").agg(F.sum("beds").alias("total"), F.collect_list(F.struct("date", "beds")).alias("days"))
+    return top_k(series, "total", "state", k).select("state", F.inline("days"))
 
 
 TOP_STATES_BED_SERIES_SQL = f"""
@@ -308,7 +314,7 @@ def availability_death_correlation(spark: SparkSession, tables_dir: str, year: i
     return s.agg(
         pearson("available", "deaths", zero_fill=True).alias("r"),
         pearson("available", "deaths").alias("r_skip_nulls"),
-    ).select("r", F.abs("r").alias("abs_r"), "r_skip_nulls")
+    ).select("r", magnitude("r").alias("abs_r"), "r_skip_nulls")
 
 
 AVAILABILITY_DEATH_CORRELATION_SQL = f"""
@@ -394,7 +400,7 @@ def question_answers(typed: DataFrame, k: int = 5, state: str = "NY", year_icu:
         "availability_death_correlation": avail.agg(
             pearson("available", "deaths", zero_fill=True).alias("r"),
             pearson("available", "deaths").alias("r_skip_nulls"),
-        ).select("r", F.abs("r").alias("abs_r"), "r_skip_nulls"),
+        ).select("r", magnitude("r").alias("abs_r"), "r_skip_nulls"),
         "availability_death_moving_average": sma.select(
             "date", (F.col("_a") / F.lit(10.0)).alias("available_sma_scaled"), "deaths_sma"),
         "availability_death_mirrored": mirrored.select("date", "available_above_min", "deaths_mirrored"),

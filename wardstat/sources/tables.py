@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -129,6 +130,9 @@ def _typed_expr(name: str, present: dict[str, DataType]):
         op, a, b = DERIVED_MEASURES[name]
         if a not in present or b not in present:
             return F.lit(None).cast("int").alias(name)
+        if isinstance(present[a], IntegerType) and isinstance(present[b], IntegerType):
+            combine = F.try_add if op == "add" else F.try_subtract
+            return combine(F.col(a), F.col(b)).alias(name)
         combine = add_measures if op == "add" else subtract_measures
         return combine(a, b).alias(name)
     if name not in present:
