@@ -15,7 +15,9 @@ from wardstat.sources.tables import (
     new_run_id,
     publish_all,
     publish_and_read,
+    publish_batch,
     publish_table,
+    read_batches,
     read_published,
     read_report_csv,
     read_table,
@@ -38,7 +40,9 @@ __all__ = [
     "new_run_id",
     "publish_all",
     "publish_and_read",
+    "publish_batch",
     "publish_table",
+    "read_batches",
     "read_published",
     "read_report_csv",
     "read_table",

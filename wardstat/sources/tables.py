@@ -141,6 +141,8 @@ def _typed_expr(name: str, present: dict[str, DataType]):
             return F.lit(None).cast("boolean").alias(name)
         if name in COUNT_COLUMNS:
             return F.lit(None).cast("int").alias(name)
+        if name == "date":
+            return F.lit(None).cast("date").alias(name)
         return F.lit(None).cast(RAW_REPORT_SCHEMA[name].dataType).alias(name)
     c = F.col(name)
     if not isinstance(present[name], StringType) and (name == "date" or name in FLAG_COLUMNS):
@@ -185,20 +187,21 @@ CSV_READ_OPTIONS = {
 }
 
 
-def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_report_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Reads report CSV files with a header row; every value stays text.
 
     Columns are matched by their header names in every file, in any order; a column that a
-    file lacks is NULL there. Free-text notes keep their line breaks and white space.
+    file lacks is NULL there. Free-text notes keep their line breaks and white space. File
+    names only reach Spark's driver where headers differ.
     """
     first_part = F.col("_metadata.file_block_start") == 0
     lines = spark.read.text(path).where(first_part).select(
         F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("place"))
     headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
     reader = spark.read.options(**CSV_READ_OPTIONS)
-    if len(groups) < 2:
+    if headers.select("header").distinct().limit(2).count() < 2:
         return reader.csv(path)
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
     tables = [reader.csv([unquote(file) for file in group["files"]]) for group in groups]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
@@ -272,6 +275,25 @@ def read_published(spark: SparkSession, table_dir: str, run_id: str | None = Non
     return table.where(F.col("run") == F.lit(run_id)).drop("run")
 
 
+def publish_batch(df: DataFrame, table_dir: str, batch_id: int) -> str:
+    """Appends a stream's batch to a published table; :func:`read_batches` counts it once."""
+    return publish_table(df, table_dir, f"{int(batch_id):019d}-{uuid.uuid4().hex[:8]}")
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """All batches of a published table, each as its first finished run left it.
+
+    A batch that was repeated after a failure has several runs, of which some may be half-written.
+    """
+    try:
+        table = spark.read.parquet(table_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    runs = spark.read.parquet(_finished_runs(table_dir))
+    first = runs.groupBy(F.substring_index("run", "-", 1)).agg(F.min("run").alias("run"))
+    return table.join(first.select("run"), "run", "left_semi").select(*schema.names)
+
+
 def publish_and_read(df: DataFrame, table_dir: str, run_id: str) -> DataFrame:
     """Publishes ``df`` as run ``run_id`` and returns that run read back from storage."""
     publish_table(df, table_dir, run_id)
