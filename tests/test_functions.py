@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from wardstat.functions import (
     add_measures,
     clean_state,
+    has_fraction_text,
     is_decimal_text,
+    is_negative_text,
     report_day,
     staffing_flag,
     subtract_measures,
@@ -95,3 +97,12 @@ def test_typing_rules_match_plain_python_on_random_text(spark):
         days.append(f"{y:04d}{sep}{m:02d}{sep}{d:02d}" if rng.random() < 0.9 else f"{y}/{m}/{d}")
     df = spark.createDataFrame([(t,) for t in days], "t string")
     assert [r[0] for r in df.select(report_day("t")).collect()] == [_python_day(t) for t in days]
+
+
+def test_signs_and_fractions_of_long_numbers(spark):
+    long = "9" * 45
+    texts = ["-1", "-0.0", " -0.5 ", "1.50", "10e-1", "15e-1", "1.5e1", "1.25e1", f"-{long}", f"{long}.5", f"{long}.0", "1e-30", ".", "-", "n/a", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = df.select("t", has_fraction_text("t"), is_negative_text("t")).collect()
+    assert {r[0] for r in found if r[1]} == {" -0.5 ", "1.50", "15e-1", "1.25e1", f"{long}.5", "1e-30"}
+    assert {r[0] for r in found if r[2]} == {"-1", " -0.5 ", f"-{long}"}

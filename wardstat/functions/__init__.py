@@ -9,7 +9,9 @@ from wardstat.functions.parse import (
     DAY_FORMAT,
     add_measures,
     clean_state,
+    has_fraction_text,
     is_decimal_text,
+    is_negative_text,
     magnitude,
     month_start,
     report_day,
@@ -26,7 +28,9 @@ __all__ = [
     "DAY_FORMAT",
     "add_measures",
     "clean_state",
+    "has_fraction_text",
     "is_decimal_text",
+    "is_negative_text",
     "magnitude",
     "month_start",
     "report_day",

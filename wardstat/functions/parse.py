@@ -58,6 +58,22 @@ def is_decimal_text(c: Column | str) -> Column:
     return to_decimal(c).isNotNull() | strip_space(c).rlike(_NUMBER_SHAPE)
 
 
+def is_negative_text(c: Column | str) -> Column:
+    """True when text is a decimal number below zero, however long."""
+    return is_decimal_text(c) & strip_space(c).rlike(r"^-[0-9.]*[1-9]")
+
+
+def has_fraction_text(c: Column | str) -> Column:
+    """True when text is a decimal number with a nonzero fractional part, however long."""
+    text = strip_space(c)
+    digits = F.regexp_replace(F.regexp_replace(text, "[eE].*", ""), "[+-]", "")
+    exponent = F.coalesce(F.regexp_extract(text, "[eE](.*)", 1).try_cast("int"), F.lit(0))
+    after_point = F.length(F.regexp_extract(digits, r"\.(.*)", 1)) - exponent
+    number = F.regexp_replace(digits, r"\.", "")
+    significant = F.rtrim(number, F.lit("0"))
+    return is_decimal_text(c) & (significant != "") & (after_point > F.length(number) - F.length(significant))
+
+
 def _whole(value: Column) -> Column:
     """Truncates a decimal toward zero to int; casting it directly can round the last digits up."""
     return F.when(value < 0, F.ceil(value)).otherwise(F.floor(value)).try_cast("int")

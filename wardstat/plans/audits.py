@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from wardstat.functions import (
     clean_state,
+    has_fraction_text,
+    is_decimal_text,
+    is_negative_text,
     month_start,
     report_day,
     strip_space,
     to_count,
-    is_decimal_text,
-    to_decimal,
 )
 from wardstat.plans import sql
 from wardstat.sources import (
@@ -115,7 +116,6 @@ def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir).select(*PROFILED_COLUMNS)
     per_text = raw.unpivot([], PROFILED_COLUMNS, "column_name", "value") \
         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    num = to_decimal("value")
     n = F.col("n")
 
     def total(cond):
@@ -126,8 +126,8 @@ def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         total(F.col("value").isNull())("nulls"),
         total(F.col("value").isNotNull() & (strip_space("value") == ""))("blanks"),
         total(is_decimal_text("value"))("numeric"),
-        total(num.isNotNull() & (num != F.floor(num)))("fractional"),
-        total(num < 0)("negative"),
+        total(has_fraction_text("value"))("fractional"),
+        total(is_negative_text("value"))("negative"),
         F.count("value").alias("distinct_values"),
     )
 
