@@ -72,13 +72,25 @@ def _slices(flat: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         at = int(end)
 
 
-def hash_words(text: pa.Array) -> Words:
-    """Hashes every word of every row. NULL and empty texts have no words."""
+def word_starts(flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks the first byte of every word in the flat bytes of a text column."""
+    first = _IS_WORD[flat]
+    first[1:] &= ~first[:-1]
+    cut = offsets[offsets < len(flat)]
+    first[cut] = _IS_WORD[flat[cut]]
+    return first
+
+
+def hash_words(text: pa.Array, is_word: np.ndarray = _IS_WORD) -> Words:
+    """Hashes every word of every row. NULL and empty texts have no words.
+
+    ``is_word`` tells for each of the 256 bytes whether it belongs to a word. White space never does.
+    """
     flat, offsets = text_bytes(text)
     hashes, starts, ends = [], [], []
     for a, b in _slices(flat, offsets):
         x = _LOWER[flat[a:b]]
-        word = _IS_WORD[x]
+        word = is_word[x]
         first = word.copy()
         first[1:] &= ~word[:-1]
         cut = offsets[np.searchsorted(offsets, a) : np.searchsorted(offsets, b)] - a
