@@ -129,6 +129,15 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def runs_at(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The hashes that :func:`shingles` gives for the runs of ``size`` words at ``starts``."""
+    out = np.full(len(starts), size, np.uint64)
+    for k in range(size):
+        out *= _BASE
+        out += hashes[starts + k]
+    return mix(out)
+
+
 def batches(rows: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts record batches so that a piece has about ``most`` bytes of text, or one row."""
     for batch in rows:
