@@ -6,12 +6,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wardstat.llm.packing import pack, pack_documents, packed_documents, plan_sequences, sequences
 from wardstat.llm.pieces import decode_documents, encode_documents
 from wardstat.llm.token_files import compress, expand, read_token_files, with_corpus_start, write_token_files
-from wardstat.llm.tokens import tokenizer_path
+from wardstat.llm.tokens import TextEncoder, load_tokenizer, tokenizer_path
 
 TEXTS = ["The quick  brown fox,\n  and  a dog.", "", None, "héé 漢字 😀 don't", "word " * 3000, "x" * 400, " <|endoftext|> ", "a\x00b c"]
 
@@ -50,6 +51,18 @@ def test_packed_pieces_hold_the_library_ids(spark, docs, scratch):
     assert pack_documents(docs.limit(0)).collect() == []
 
 
+def test_words_are_encoded_as_in_the_whole_text():
+    from tokenizers import Tokenizer
+
+    odd = ["a  b", " x", "x ", "  ", None, "it's a  test 's  x\n y", "b  c \u3000d", "▁ a▁ b ▁c", " a\u0085 b", "\n\n  z 12345 1 2", *TEXTS] * 2
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        tokenizer = Tokenizer.from_file(tokenizer_path(name))
+        tokenizer.encode_special_tokens = True
+        ids, ends = TextEncoder(load_tokenizer(tokenizer_path(name))).encode(pa.array(odd), 7)
+        expected = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 7] for t in odd]
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == expected
+
+
 def test_two_better_fitting_pieces_replace_the_smallest():
     # 6 + 3 leaves 1 free; 2 + 2 in place of 3 fill the sequence.
     assert [(r[0], r[3]) for r in plan_sequences({6: 1, 3: 1, 2: 2}, 10) if r[4] == 0] == [(6, 1), (2, 2)]
@@ -57,7 +70,7 @@ def test_two_better_fitting_pieces_replace_the_smallest():
 
 def test_pieces_longer_than_a_sequence_are_refused(spark):
     with pytest.raises(ValueError):
-        pack(spark.createDataFrame([(1, 0, 11)], "doc_id long, piece int, length long"), 10)
+        pack(spark.createDataFrame([(11, 0, 0)], "length long, task int, number long"), 10)
 
 
 def test_token_files_read_back_what_was_written(spark, docs, scratch):

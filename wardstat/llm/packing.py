@@ -2,7 +2,8 @@
 
 Documents of the same length are interchangeable, so the packing is planned on the number
 of documents of each length, a table no longer than a sequence whatever the corpus size.
-Spark then numbers the documents of each length and looks up their places in the plan.
+Each task numbers its own documents of a length while it tokenizes them; the numbers of
+earlier tasks are added and the places looked up in the plan, so no token ids are shuffled.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import window as W
 
 from wardstat.llm.storage import read, stored
-from wardstat.llm.tokens import encoder, load_tokenizer, tokenizer_path
+from wardstat.llm.tokens import count_up, encoder, load_tokenizer, tokenizer_path
 from wardstat.llm.words import batches
 
 PIECES = T.StructType([
@@ -26,6 +28,8 @@ PIECES = T.StructType([
     T.StructField("start", T.LongType()),
     T.StructField("length", T.LongType()),
     T.StructField("ids", T.BinaryType()),
+    T.StructField("task", T.IntegerType()),
+    T.StructField("number", T.LongType()),
 ])
 PLAN = "length int, first long, last long, per_sequence long, first_sequence long, first_offset long"
 
@@ -36,12 +40,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, and a NULL text is
     empty. Only documents longer than ``size`` are cut: their first piece takes what full
     pieces leave over. ``ids`` holds little-endian unsigned 32-bit integers. ``tokenizer``
-    is the path of a tokenizers file.
+    is the path of a tokenizers file. ``number`` counts the pieces of a length in a ``task``.
     """
     tokenizer_json = load_tokenizer(tokenizer)
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_json).encode
+        encode, task = encoder(tokenizer_json).encode, TaskContext.get().partitionId()
+        seen = np.zeros(size + 1, np.int64)
         for batch in batches(rows, "text"):
             ids, ends = encode(batch["text"], end_id)
             whole = np.diff(ends)
@@ -51,12 +56,17 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1
             piece = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
             start = np.where(piece > 0, first[row] + (piece - 1) * size, 0)
             length = np.where(piece > 0, size, first[row])
+            order = np.argsort(length, kind="stable")
+            number, many = np.empty(len(length), np.int64), np.bincount(length, minlength=size + 1)
+            number[order] = count_up(many) + np.repeat(seen, many)
+            seen += many
             bounds = np.concatenate([[0], np.cumsum(length)]).astype(np.int64) * 4
             data = pa.Array.from_buffers(pa.large_binary(), len(row), [
                 None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))])
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].cast(pa.int64()).take(pa.array(row)), pa.array(piece, pa.int32()),
                 pa.array(start, pa.int64()), pa.array(length, pa.int64()), data.cast(pa.binary()),
+                pa.array(np.full(len(row), task), pa.int32()), pa.array(number),
             ], names=PIECES.names)
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
@@ -110,31 +120,25 @@ def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[int, int, in
 def pack(pieces: DataFrame, size: int = 1024) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces of ``length`` 1 to ``size``.
 
-    ``pieces`` should be a stored table, as it is read three times; its other columns stay.
-    Offsets in a sequence run from 0 without gaps. Pieces outside that range of lengths are
-    an error, and an empty table gives an empty one.
+    ``pieces`` should be a stored table, as it is read twice. Its ``task`` and ``number`` tell
+    pieces of one length apart and are left out of the result; other columns stay. Offsets in
+    a sequence run from 0 without gaps. Pieces outside that range of lengths are an error, and an
+    empty table gives an empty one.
     """
     spark = pieces.sparkSession
-    counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    if any(length is None or not 1 <= length <= size for length in counts):
+    counts = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("_n")), "piece-counts")
+    of_length = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
+    if any(length is None or not 1 <= length <= size for length in of_length):
         raise ValueError(f"pieces must have 1 to {size} tokens")
-    # Pieces of one length are numbered in buckets, so that no task gets all of a common one.
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
-    key = ["length", "_bucket"]
-    before = (
-        dealt.groupBy(*key).agg(F.count("*").alias("_n"))
-        .withColumn("_before", F.sum("_n").over(W.Window.partitionBy("length").orderBy("_bucket")) - F.col("_n"))
-        .drop("_n")
-    )
-    in_bucket = F.row_number().over(W.Window.partitionBy(*key).orderBy("doc_id", "piece")) - 1
-    numbered = dealt.withColumn("_in", in_bucket).join(before, key).withColumn("_number", F.col("_in") + F.col("_before"))
-    plan = spark.createDataFrame(plan_sequences(counts, size), PLAN).withColumnRenamed("length", "_length")
+    earlier = F.sum("_n").over(W.Window.partitionBy("length").orderBy("task")) - F.col("_n")
+    numbered = pieces.join(counts.select("length", "task", earlier.alias("_before")), ["length", "task"])
+    numbered = numbered.withColumn("_number", F.col("number") + F.col("_before"))
+    plan = spark.createDataFrame(plan_sequences(of_length, size), PLAN).withColumnRenamed("length", "_length")
     place = F.col("_number") - F.col("first")
     return (
         numbered.join(F.broadcast(plan), (F.col("length") == F.col("_length")) & F.col("_number").between(F.col("first"), F.col("last")))
         .select(
-            *pieces.columns,
+            *(c for c in pieces.columns if c not in ("task", "number")),
             (F.col("first_sequence") + F.floor(place / F.col("per_sequence"))).alias("sequence_id"),
             (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
         )

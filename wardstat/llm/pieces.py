@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.llm.storage import read, stored
-from wardstat.llm.tokens import _count_up, tokenizer_path
+from wardstat.llm.tokens import count_up, tokenizer_path
 from wardstat.llm.words import batches
 
 SPACE = "▁"
@@ -123,7 +123,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
                 size, begin = np.zeros(len(batch["words"][i]), np.int64), np.zeros(len(batch["words"][i]), np.int64)
                 size[at], begin[at] = sizes, np.cumsum(sizes) - sizes
                 codes, ends = np.frombuffer(batch["codes"][i].as_py(), np.int32), np.frombuffer(batch["ends"][i].as_py(), np.int64)
-                flat = ids[np.repeat(begin[codes], size[codes]) + _count_up(size[codes])].astype("<i4")
+                flat = ids[np.repeat(begin[codes], size[codes]) + count_up(size[codes])].astype("<i4")
                 cuts = np.concatenate([[0], np.cumsum(size[codes])])[ends]
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_ids"][i].values, pa.array([flat[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())], names=["doc_id", "ids"])

@@ -1,25 +1,35 @@
-"""Token ids of whole texts with the tokenizers library, each distinct word encoded once.
+"""Token ids of whole texts, each distinct word encoded once.
 
-Byte-level and word-level BPE tokenizers never let a token run over the space before a
-word, so a text can be cut there, its distinct pieces encoded, and their ids put together
-again. The result equals encoding the text in one call.
+Byte-level, word-level and SentencePiece BPE tokenizers never let a token run over the single space
+before a word, so a text can be cut there, its distinct pieces encoded, and their ids put
+together again. The result equals encoding the text in one call.
 """
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# White space of the tokenizers' split patterns; a text is cut before " " and anything else.
-_SPACE = r"\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-_CUT = "\x00"
+from wardstat.llm.words import text_bytes
 
-# Words whose ids a worker remembers; when more are known, it starts anew.
+# Words that a worker remembers; when more are known, it starts anew.
 CACHED_WORDS = 600_000
 
+# A text is cut at a space between two of these bytes. A word can start with a printable ASCII
+# character or with a multi-byte one whose first byte starts no white space and no U+2581.
+_BEFORE = np.ones(256, dtype=bool)
+_BEFORE[[32, 0x81]] = False
+_AFTER = np.zeros(256, dtype=bool)
+_AFTER[[*range(33, 127), *range(0xC3, 0xF5)]] = True
+_AFTER[[0xE1, 0xE2, 0xE3]] = False
+
+# How byte-level BPE splits a text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _ENCODERS: dict[int, TextEncoder] = {}
 
 
@@ -34,73 +44,142 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class TextEncoder:
+def byte_level_tokens(tokenizer_json: str) -> list[bytes] | None:
+    """The bytes of each id of a byte-level BPE tokenizer; None for tokenizers of another kind.
+
+    Such a vocabulary writes printable Latin-1 characters as themselves and the other bytes as the
+    characters from U+0100 on. Its ids must follow the order of its merges.
+    """
+    file = json.loads(tokenizer_json)
+    model, split = file["model"], file.get("pre_tokenizer") or {}
+    if (file.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space")
+            or not split.get("use_regex", True) or model.get("ignore_merges")):
+        return None
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in set(printable)]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    vocab = model["vocab"]
+    merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    special = {t["id"] for t in file.get("added_tokens", ())}
+    if any(a >= b for a, b in zip(merged, merged[1:])) or (merged and merged[0] < 256):
+        return None
+    tokens = [b""] * (max(vocab.values()) + 1)
+    for token, i in vocab.items():
+        tokens[i] = b"" if i in special else bytes(byte_of[c] for c in token)
+    return tokens
+
+
+class ByteLevelEncoder:
+    """Byte-level BPE of many words in one call."""
+
+    def __init__(self, tokens: list[bytes]):
+        import tiktoken
+
+        ranks = {token: i for i, token in enumerate(tokens) if token}
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.lengths = np.array([len(token) for token in tokens])
+
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``words``, one word after the other, and how many each has.
+
+        Words that start with a space are encoded together: that is where a text can be cut.
+        """
+        flat, offsets = text_bytes(words)
+        filled = np.diff(offsets) > 0
+        alone = np.zeros(len(words), dtype=bool)
+        alone[filled] = (flat[offsets[:-1][filled]] != 32)
+        alone[1:] |= alone[:-1]  # what follows could belong to a word without a space
+        starts = np.flatnonzero(alone | (np.arange(len(words)) == 0))
+        ids, sizes = [], np.zeros(len(words), np.int64)
+        for a, b in zip(starts, [*starts[1:], len(words)], strict=True):
+            found = np.asarray(self.encoding.encode_to_numpy(flat[offsets[a] : offsets[b]].tobytes().decode()), np.uint32)
+            ends = np.searchsorted(np.cumsum(self.lengths[found]), offsets[a + 1 : b + 1] - offsets[a], "right")
+            sizes[a:b] = np.diff(ends, prepend=0)
+            ids.append(found)
+        return np.concatenate(ids) if ids else np.empty(0, np.uint32), sizes
+
+
+class WordTable:
+    """Cuts texts into words and remembers what subclasses learn about each distinct one."""
+
+    def __init__(self) -> None:
+        self.words = pa.array([], pa.large_string())
+
+    def forget(self) -> None:
+        """Forgets all words."""
+        self.words = pa.array([], pa.large_string())
+
+    def learn(self, words: pa.Array) -> None:
+        """Adds what is to be known about new words, in their order."""
+        raise NotImplementedError
+
+    def places(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each word of ``text`` in the table, and the first word of every row."""
+        flat, offsets = text_bytes(text)
+        cut = np.zeros(len(flat) + 1, dtype=bool)
+        cut[1:-2] = (flat[1:-1] == 32) & _BEFORE[flat[:-2]] & _AFTER[flat[2:]]
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
+        data = flat if len(flat) else np.zeros(1, np.uint8)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data)))
+        coded = words.dictionary_encode()
+        known = pc.index_in(coded.dictionary, self.words)
+        if known.null_count and len(self.words) + known.null_count > CACHED_WORDS:
+            self.forget()
+            known = pc.index_in(coded.dictionary, self.words)
+        place = known.fill_null(0).to_numpy().astype(np.int64)
+        if known.null_count:
+            new = pc.is_null(known)
+            place[new.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(known.null_count)
+            fresh = coded.dictionary.filter(new)
+            self.learn(fresh)
+            self.words = pa.concat_arrays([self.words, fresh])
+        return place[coded.indices.to_numpy()], np.searchsorted(cuts, offsets)
+
+
+class TextEncoder(WordTable):
     """Encodes text columns; special tokens written out in a text are ordinary text."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__()
+        tokens = byte_level_tokens(tokenizer_json)
+        self.byte_level = ByteLevelEncoder(tokens) if tokens else None
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words = pa.array([], pa.large_string())
-        self.ids = np.empty(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
-
-    def _ids_of(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: pa.Array) -> None:
-        for at in range(0, len(words), 20_000):
-            part = words.slice(at, 20_000)
-            ids = self._ids_of(part.to_pylist())
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-            self.ids = np.concatenate([self.ids, flat])
-            self.words = pa.concat_arrays([self.words, part])
-
-    def _places(self, words: pa.Array) -> np.ndarray:
-        """Where each of ``words`` stands among the known ones; new ones are learned."""
-        known = pc.index_in(words, self.words)
-        if known.null_count and len(self.words) + known.null_count > CACHED_WORDS:
-            self._forget()
-            known = pc.index_in(words, self.words)
-        if known.null_count:
-            new = pc.is_null(known)
-            place = known.fill_null(0).to_numpy().copy()
-            place[new.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(known.null_count)
-            self._learn(words.filter(new))
-            return place
-        return known.to_numpy()
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def forget(self) -> None:
+        super().forget()
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, words: pa.Array) -> None:
+        if self.byte_level:
+            ids, sizes = self.byte_level(words)
+        else:
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            ids = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, text: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows, each followed by ``end_id``, and the offset of each row."""
-        text = text.cast(pa.large_string()).fill_null("")
-        odd = pc.any(pc.match_substring(text, _CUT)).as_py()
-        if odd:
-            ids = self._ids_of(text.to_pylist())
-            ends = np.concatenate([[0], np.cumsum([len(x) + 1 for x in ids])]).astype(np.int64)
-            return np.array([i for x in ids for i in (*x, end_id)], np.uint32), ends
-        pieces = pc.split_pattern(pc.replace_substring_regex(text, f" ([^{_SPACE}])", rf"{_CUT} \1"), _CUT)
-        rows = pieces.offsets.to_numpy().astype(np.int64)
-        coded = pieces.flatten().dictionary_encode()
-        place = self._places(coded.dictionary)[coded.indices.to_numpy()]
+        place, rows = self.places(text)
         begin, size = self.ends[place], self.ends[place + 1] - self.ends[place]
         before = np.concatenate([[0], np.cumsum(size)])
         # A row's ids come after those of earlier rows and their end ids.
-        ends = before[rows - rows[0]] + np.arange(len(rows))
+        ends = before[rows] + np.arange(len(rows))
         out = np.full(int(ends[-1]), end_id, np.uint32)
         row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-        to = np.repeat(before[:-1] + row, size) + _count_up(size)
-        out[to] = self.ids[np.repeat(begin, size) + _count_up(size)]
+        to = np.repeat(before[:-1] + row, size) + count_up(size)
+        out[to] = self.ids[np.repeat(begin, size) + count_up(size)]
         return out, ends
 
 
-def _count_up(sizes: np.ndarray) -> np.ndarray:
+def count_up(sizes: np.ndarray) -> np.ndarray:
     """0, 1, ... for each size in turn."""
     ends = np.cumsum(sizes)
     return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - sizes, sizes)
