@@ -53,7 +53,6 @@ def test_equals_the_plain_version(spark, round_pairs):
     found = align_tokens(docs, tokenizer_path(A), tokenizer_path(B), round_pairs).orderBy("doc_id").collect()
     names = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
     assert [tuple(r[n] for n in names) for r in found] == plain_version(texts)
-    assert [r["text"] for r in found] == texts
 
 
 def test_empty_tables(spark):

@@ -7,7 +7,7 @@ where their bytes overlap. Counting how many documents hold each linked pair of
    dense vector. Its key is stored at that place, so that other pairs are told apart.
 2. Every task counts its documents in such a vector. The vectors are cut into chunks and summed in
    a tree of Spark tasks.
-3. Documents are aligned again, and look their pairs up.
+3. Documents are aligned again, from the ids that the first step stored, and look their pairs up.
 
 Pairs are dealt into rounds by their first id, so that no vector outgrows a task however many pairs there are.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,14 @@ from wardstat.llm.words import batches, mix, text_bytes
 ROUND_PAIRS = 1 << 22
 # Counters in a chunk of a vector, and vectors that one task adds up.
 CHUNK, FAN = 1 << 16, 64
+# Tokens aligned at a time.
+BATCH_IDS = 2_000_000
 
 _PARTIAL = T.StructType([T.StructField("chunk", T.IntegerType()), T.StructField("branch", T.IntegerType()),
                          T.StructField("counts", T.BinaryType())])
 _COLUMNS = [*(T.StructField(name, T.LongType()) for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")),
             T.StructField("groups", T.StringType())]
-_ALIGNERS: dict[str, PairAligner] = {}
+_ENCODERS: dict[str, PairEncoder] = {}
 
 
 class PairHash:
@@ -84,12 +87,11 @@ class PairHash:
         return place
 
 
-class PairAligner(WordTable):
-    """Aligns texts word by word: at a word's end both tokenizers end a token.
+class PairEncoder(WordTable):
+    """Encodes texts behind a space with two tokenizers, each distinct word once.
 
-    ``a`` is the text of a byte-level BPE file, ``b`` the bytes of a SentencePiece BPE model. For each
-    known word the table holds its numbers of tokens and groups, its links, its groups as text, and
-    whether both tokenizations hold exactly its bytes.
+    ``a`` is the text of a byte-level BPE file, ``b`` the bytes of a SentencePiece BPE model, which puts
+    the space there itself. Both end a token where a word ends.
     """
 
     def __init__(self, a: str, b: bytes):
@@ -104,82 +106,116 @@ class PairAligner(WordTable):
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any("▁" in p.lstrip("▁") for p in pieces) or max(len(tokens), len(pieces)) > 1 << 16:
             raise ValueError("the second tokenizer must not merge words, and ids must fit into 16 bits")
-        self.bytes_a = pa.array(tokens, pa.large_binary())
-        self.bytes_b = pa.array([bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
-                                 for i, p in enumerate(pieces)], pa.large_binary())
-        # Each id as text with what can follow it: another id of its group, the other side, the next group.
-        self.texts = pa.array([f"{i}{end}" for end in ",|;" for i in range(1 << 16)], pa.large_string())
-        self.forget()
-
-    def forget(self) -> None:
-        super().forget()
-        self.sizes = np.empty((0, 4), np.int64)  # tokens of a, tokens of b, groups, links
+        spelled = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.spelled = [pa.array(side, pa.large_binary()) for side in (tokens, spelled)]
+        self.lengths = [np.array([len(t) for t in side]) for side in (tokens, spelled)]
+        self.ids, self.ends = [np.empty(0, np.uint16)] * 2, [np.zeros(1, np.int64)] * 2
         self.exact = np.empty(0, dtype=bool)
-        self.links, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
-        self.groups = pa.array([], pa.large_string())
 
-    def _encode_b(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # The library puts the leading space back.
+    def keep(self, n: int) -> None:
+        super().keep(n)
+        self.exact, self.ends = self.exact[:n], [ends[: n + 1] for ends in self.ends]
+        self.ids = [ids[: ends[-1]] for ids, ends in zip(self.ids, self.ends, strict=True)]
+
+    def encode_b(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``encode_a``: the ids of all words, and how many each has."""
+        flat, offsets = text_bytes(words)
+        ids = np.array(self.model.encode(flat[1:].tobytes().decode()), np.uint32)
+        ends = np.concatenate([[0], np.cumsum(self.lengths[1][ids])])
+        last = np.minimum(np.searchsorted(ends, offsets), len(ends) - 1)
+        if (ends[last] == offsets).all():
+            return ids, np.diff(last)
+        # Some word isn't spelled as written, which moves the ends of later ones.
         found = self.model.encode([word[1:] for word in words.to_pylist()], num_threads=1)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())), sizes
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
     def learn(self, words: pa.Array) -> None:
         flat, offsets = text_bytes(words)
-        n = len(words)
-        exact, tokens = np.ones(n, dtype=bool), []
-        for (ids, sizes), token_bytes in ((self.encode_a(words), self.bytes_a), (self._encode_b(words), self.bytes_b)):
-            joined, ends = text_bytes_of(token_bytes.take(pa.array(ids)))
+        exact = np.ones(len(words), dtype=bool)
+        for side, (ids, sizes) in enumerate((self.encode_a(words), self.encode_b(words))):
+            joined, ends = _flat(self.spelled[side].take(pa.array(ids)))
             bounds = ends[np.concatenate([[0], np.cumsum(sizes)])]
             same = np.diff(bounds) == np.diff(offsets)
             if same.all():
-                wrong = np.flatnonzero(joined != flat)
-                same[np.searchsorted(offsets, wrong, "right") - 1] = False
+                same[np.searchsorted(offsets, np.flatnonzero(joined != flat), "right") - 1] = False
             else:
                 for i in np.flatnonzero(same):
                     same[i] = (joined[bounds[i] : bounds[i + 1]] == flat[offsets[i] : offsets[i + 1]]).all()
             exact &= same
-            tokens.append((ids, sizes, np.diff(ends)))
-        ids, ends, counts = [], [], []
-        for side, sizes, length in tokens:
-            kept = np.repeat(exact, sizes)
-            ids.append(side[kept])
-            ends.append(np.cumsum(length[kept]))
-            counts.append(np.where(exact, sizes, 0))
-        a, b = ids
-        total = int(ends[0][-1]) if len(a) else 0
-        end_of = np.zeros((2, total + 1), dtype=bool)
-        end_of[0, ends[0]], end_of[1, ends[1]] = True, True
-        # Between two ends of either side lies exactly one overlapping pair; a common end ends a group.
-        cuts = np.flatnonzero(end_of[0] | end_of[1])
-        cuts = cuts[cuts > 0]
-        links = a[np.searchsorted(ends[0], cuts)].astype(np.uint32) << np.uint32(16) | b[np.searchsorted(ends[1], cuts)].astype(np.uint32)
-        groups = np.flatnonzero(end_of[0] & end_of[1])
-        groups = groups[groups > 0]
-        word_ends = np.cumsum(np.where(exact, np.diff(offsets), 0))
-        per_word = [np.diff(np.searchsorted(places, word_ends, "right"), prepend=0) for places in (groups, cuts)]
-        self.sizes = np.concatenate([self.sizes, np.stack([*counts, *per_word], axis=1)])
+            self.ids[side] = np.concatenate([self.ids[side], ids.astype(np.uint16)])
+            self.ends[side] = np.concatenate([self.ends[side], self.ends[side][-1] + np.cumsum(sizes)])
         self.exact = np.concatenate([self.exact, exact])
-        self.links = np.concatenate([self.links, links])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(per_word[1])])
-        self.groups = pa.concat_arrays([self.groups, self._written(a, b, ends, groups, counts)])
-
-    def _written(self, a: np.ndarray, b: np.ndarray, ends: list[np.ndarray], groups: np.ndarray, counts: list[np.ndarray]) -> pa.Array:
-        """The groups of each word as text, such as ``5,7|9;3|2;``."""
-        in_a, in_b = (np.searchsorted(groups, e) for e in ends)  # the group of each token
-        last_a = np.searchsorted(ends[0], groups)  # the last token of each group
-        last_b = np.searchsorted(ends[1], groups)
-        order = np.empty(len(a) + len(b), np.int64)
-        text_a, text_b = a.astype(np.int64), b.astype(np.int64)
-        text_a[last_a] += 1 << 16
-        text_b[last_b] += 2 << 16
-        order[np.arange(len(a)) + np.concatenate([[0], last_b + 1])[in_a]] = text_a
-        order[np.arange(len(b)) + last_a[in_b] + 1 if len(a) else np.arange(0)] = text_b
-        joined, ends_of = text_bytes_of(self.texts.take(pa.array(order)))
-        return _texts(joined, ends_of[np.concatenate([[0], np.cumsum(counts[0] + counts[1])])])
-
-
-def text_bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+
+    def encode(self, text: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each tokenizer the ids of all rows and the first of each row; none for inexact rows."""
+        text = text.cast(pa.large_string()).fill_null("")
+        nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+        spaced = pc.if_else(pc.equal(text, nothing), nothing, pc.binary_join_element_wise(nothing, text, space))
+        place, rows = self.places(spaced)
+        row = np.repeat(np.arange(len(text)), np.diff(rows))
+        bad = np.zeros(len(text), dtype=bool)
+        bad[row[~self.exact[place]]] = True
+        place, row = place[~bad[row]], row[~bad[row]]
+        first, sides = np.searchsorted(row, np.arange(len(text) + 1)), []
+        for ids, ends in zip(self.ids, self.ends, strict=True):
+            size = ends[place + 1] - ends[place]
+            sides.append((ids[np.repeat(ends[place], size) + count_up(size)], np.concatenate([[0], np.cumsum(size)])[first]))
+        return sides
+
+
+class Alignment:
+    """Aligned tokens of many rows: ``a`` and ``b`` are the ids of all rows, each with its first id per row.
+
+    ``links`` holds the overlapping pairs in order, an id of ``a`` in its upper 16 bits.
+    """
+
+    def __init__(self, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], lengths: list[np.ndarray]):
+        self.a, self.b = a[0], b[0]
+        self.ends = [np.cumsum(lengths[0][a[0]]), np.cumsum(lengths[1][b[0]])]
+        is_end = np.zeros((2, int(self.ends[0][-1]) + 1 if len(self.a) else 1), dtype=bool)
+        for side, ends in enumerate(self.ends):
+            is_end[side, ends] = True
+        # The token that a byte's left neighbour belongs to has as many ends before it.
+        token_a, token_b = (np.cumsum(side) - side for side in is_end)
+        # Between two ends of either side lies exactly one overlapping pair; a common end ends a group.
+        cuts = np.flatnonzero(is_end[0] | is_end[1])
+        self.links = self.a[token_a[cuts]].astype(np.uint32) << np.uint32(16) | self.b[token_b[cuts]]
+        common = is_end[0] & is_end[1]
+        group_ends = np.flatnonzero(common)
+        self.group_of = np.cumsum(common) - common
+        self.last_a, self.last_b = token_a[group_ends], token_b[group_ends]
+        row_starts = np.concatenate([[0], self.ends[0]])[a[1]]
+        self.rows_a, self.rows_b = a[1], b[1]
+        self.link_rows, self.group_rows = (np.searchsorted(places, row_starts, "right") for places in (cuts, group_ends))
+
+    def sums(self, of_link: np.ndarray) -> np.ndarray:
+        """Adds up a number of each link over every row."""
+        return np.diff(np.concatenate([[0], np.cumsum(of_link, dtype=np.int64)])[self.link_rows])
+
+    def texts(self, written: pa.Array) -> pa.Array:
+        """The groups of each row as text. ``written`` spells ids, see :func:`_written_ids`."""
+        text_a, text_b = self.a.astype(np.int64), self.b.astype(np.int64)
+        text_a[self.last_a] += 1 << 16
+        text_b[self.last_b] += 2 << 16
+        order = np.empty(len(self.a) + len(self.b), np.int64)
+        before = np.concatenate([[0], self.last_b + 1])
+        if len(order):
+            order[np.arange(len(self.a)) + before[self.group_of[self.ends[0]]]] = text_a
+            order[np.arange(len(self.b)) + self.last_a[self.group_of[self.ends[1]]] + 1] = text_b
+        joined, ends = _flat(written.take(pa.array(order)))
+        data = np.ascontiguousarray(joined) if len(joined) else np.zeros(1, np.uint8)
+        bounds = ends[self.rows_a + self.rows_b].astype(np.int64)
+        texts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+        return pc.utf8_rtrim(texts, ";")
+
+
+def _written_ids() -> pa.Array:
+    """Each id as text with what can follow it: another id of its group, the other side, the next group."""
+    return pa.array([f"{i}{end}" for end in ",|;" for i in range(1 << 16)], pa.large_string())
+
+
+def _flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The flat bytes of a large binary or text column, and where each value starts."""
     offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
     data = values.buffers()[2]
@@ -187,63 +223,49 @@ def text_bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (flat[offsets[0] : offsets[-1]], offsets - offsets[0]) if len(offsets) else (flat, np.zeros(1, np.int64))
 
 
-def _texts(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    data = np.ascontiguousarray(flat) if len(flat) else np.zeros(1, np.uint8)
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
-
-
-def _aligner(a: str, b: bytes) -> PairAligner:
-    """This worker's aligner for two tokenizers; it keeps the words it has seen."""
-    key = hashlib.sha256(a.encode() + b).hexdigest()
-    if key not in _ALIGNERS:
-        _ALIGNERS.clear()
-        _ALIGNERS[key] = PairAligner(a, b)
-    return _ALIGNERS[key]
+def _encoded(docs: DataFrame, a: str, b: bytes) -> DataFrame:
+    """Replaces ``text`` by its ids under both tokenizers, of 16 bits each."""
+    kept = [f for f in docs.schema.fields if f.name != "text"]
 
+    def work(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = hashlib.sha256(a.encode() + b).hexdigest()
+        if key not in _ENCODERS:
+            _ENCODERS.clear()
+            _ENCODERS[key] = PairEncoder(a, b)
+        for batch in batches(rows, "text"):
+            sides = [pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(first * 2), pa.py_buffer(ids.astype("<u2"))])
+                     .cast(pa.binary()) for ids, first in _ENCODERS[key].encode(batch["text"])]
+            yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), *sides], names=[*(f.name for f in kept), "_a", "_b"])
 
-class _Aligned:
-    """The words of a batch of texts, without those of rows that aren't tokenized exactly."""
-
-    def __init__(self, aligner: PairAligner, text: pa.Array):
-        text = text.cast(pa.large_string()).fill_null("")
-        some = pc.greater(pc.binary_length(text), 0)
-        spaced = pc.if_else(some, pc.binary_join_element_wise(pa.scalar("", pa.large_string()), text, pa.scalar(" ", pa.large_string())), text)
-        self.place, rows = aligner.places(spaced)
-        self.row = np.repeat(np.arange(len(text)), np.diff(rows))
-        bad = np.zeros(len(text), dtype=bool)
-        bad[self.row[~aligner.exact[self.place]]] = True
-        kept = ~bad[self.row]
-        self.place, self.row = self.place[kept], self.row[kept]
-        self.first = np.searchsorted(self.row, np.arange(len(text) + 1))
-
-        # Most words repeat: what links them is looked up once.
-        self.words, self.which = np.unique(self.place, return_inverse=True)
-        begin, self.n_links = aligner.ends[self.words], aligner.ends[self.words + 1] - aligner.ends[self.words]
-        self.links = aligner.links[np.repeat(begin, self.n_links) + count_up(self.n_links)]
+    return docs.mapInArrow(work, T.StructType([*kept, T.StructField("_a", T.BinaryType()), T.StructField("_b", T.BinaryType())]))
 
-    def row_sums(self, of_word: np.ndarray) -> np.ndarray:
-        """Adds up a number of each of ``words`` over the words of every row."""
-        return _sums(of_word[self.which], self.first)
 
-    def link_sums(self, of_link: np.ndarray) -> np.ndarray:
-        """Adds up a number of each of ``links`` over the links of every row."""
-        return self.row_sums(_sums(of_link, np.concatenate([[0], np.cumsum(self.n_links)])))
+def _alignments(rows: Iterator[pa.RecordBatch], lengths: list[np.ndarray]) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
+    """Aligns stored ids, a few million at a time."""
+    for batch in rows:
+        a, b = ((flat.view("<u2"), first // 2) for flat, first in (_flat(batch[name].cast(pa.large_binary())) for name in ("_a", "_b")))
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(a[1], a[1][at] + BATCH_IDS, "right")) - 1)
+            yield batch.slice(at, end - at), Alignment(*((ids[first[at] : first[end]], first[at : end + 1] - first[at]) for ids, first in (a, b)), lengths)
+            at = end
 
 
-def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[bounds])
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
-def _distinct_pairs(texts: DataFrame, a: str, b: bytes) -> DataFrame:
-    """Every pair of ids linked in ``texts``."""
+def _distinct_pairs(encoded: DataFrame, lengths: list[np.ndarray]) -> DataFrame:
+    """Every pair of ids that some row links."""
 
     def work(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, found = _aligner(a, b), np.empty(0, np.uint32)
-        for batch in batches(rows, "text"):
-            found = np.union1d(found, _Aligned(aligner, batch["text"]).links)
+        found = np.empty(0, np.uint32)
+        for _, aligned in _alignments(rows, lengths):
+            found = _distinct(np.concatenate([found, _distinct(aligned.links)]))
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], names=["pair"])
 
-    return texts.mapInArrow(work, "pair long").distinct()
+    return encoded.select("_a", "_b").mapInArrow(work, "pair long").distinct()
 
 
 def _tree_sum(partials: DataFrame, size: int) -> np.ndarray:
@@ -271,64 +293,57 @@ def _tree_sum(partials: DataFrame, size: int) -> np.ndarray:
 _ARROW_PARTIAL = pa.schema([("chunk", pa.int32()), ("branch", pa.int32()), ("counts", pa.binary())])
 
 
-def _document_counts(texts: DataFrame, a: str, b: bytes, index: PairHash) -> np.ndarray:
-    """How many rows of ``texts`` hold each pair of ``index``, by the pair's place."""
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+def _document_counts(encoded: DataFrame, lengths: list[np.ndarray], index: PairHash) -> np.ndarray:
+    """How many rows hold each pair of ``index``, by the pair's place."""
+    shared = encoded.sparkSession.sparkContext.broadcast(index)
 
     def work(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, pairs = _aligner(a, b), shared.value
+        pairs = shared.value
         counts = np.zeros(len(pairs.keys), np.int64)
-        for batch in batches(rows, "text", 4 << 20):
-            found = _Aligned(aligner, batch["text"])
-            place, size = pairs.find(found.links), found.n_links[found.which]
-            place = place[np.repeat((np.cumsum(found.n_links) - found.n_links)[found.which], size) + count_up(size)]
-            row = np.repeat(found.row, size)
+        for _, aligned in _alignments(rows, lengths):
+            row = np.repeat(np.arange(len(aligned.link_rows) - 1, dtype=np.uint64), np.diff(aligned.link_rows))
             # A row counts once for each of its pairs.
-            held = np.sort(row[place >= 0] * len(counts) + place[place >= 0])
-            once = held[np.diff(held, prepend=-1) > 0]
-            if len(once):
-                counts += np.bincount(once % len(counts), minlength=len(counts))
+            held = _distinct(row << np.uint64(32) | aligned.links)
+            place = pairs.find((held & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+            counts += np.bincount(place[place >= 0], minlength=len(counts))
         for chunk, at in enumerate(range(0, len(counts), CHUNK)):
             part = counts[at : at + CHUNK]
             if part.any():
                 yield pa.RecordBatch.from_pydict(
                     {"chunk": [chunk], "branch": [TaskContext.get().partitionId()], "counts": [part.tobytes()]}, schema=_ARROW_PARTIAL)
 
-    counts = _tree_sum(stored(texts.mapInArrow(work, _PARTIAL), "counts"), len(index.keys))
+    counts = _tree_sum(stored(encoded.select("_a", "_b").mapInArrow(work, _PARTIAL), "counts"), len(index.keys))
     shared.unpersist()
     return counts
 
 
-def _looked_up(rows: DataFrame, a: str, b: bytes, index: PairHash, counts: np.ndarray) -> DataFrame:
-    """Aligns ``rows`` and adds the counts of the pairs in ``index`` to those of earlier rounds."""
+def _looked_up(encoded: DataFrame, lengths: list[np.ndarray], index: PairHash, counts: np.ndarray) -> DataFrame:
+    """Aligns the rows again and adds the counts of the pairs in ``index`` to those of earlier rounds."""
     highest = np.zeros(1 << 16, np.int64)
     np.maximum.at(highest, index.keys >> 16, counts)
-    shared = rows.sparkSession.sparkContext.broadcast((index, counts, highest))
+    shared = encoded.sparkSession.sparkContext.broadcast((index, counts, highest))
     names = [f.name for f in _COLUMNS]
-    kept = [f for f in rows.schema.fields if f.name not in names]
+    kept = [f for f in encoded.schema.fields if f.name not in names]
 
-    def work(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, (pairs, counts, highest) = _aligner(a, b), shared.value
-        for batch in batches(batches_in, "text", 4 << 20):
-            found = _Aligned(aligner, batch["text"])
-            place = pairs.find(found.links)
+    def work(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (pairs, counts, highest), written = shared.value, _written_ids()
+        for batch, aligned in _alignments(rows, lengths):
+            place = pairs.find(aligned.links)
             count = np.where(place >= 0, counts[place], 0) if len(counts) else np.zeros(len(place), np.int64)
-            best = (place >= 0) & (count == highest[found.links >> 16])
-            sums = [found.row_sums(size) for size in aligner.sizes[found.words].T] + [found.link_sums(best), found.link_sums(count)]
-            for i, name in ((4, "n_best"), (5, "count_sum")):
-                if name in batch.schema.names:
-                    sums[i] = sums[i] + batch[name].to_numpy()
-            flat, ends = text_bytes_of(aligner.groups.take(pa.array(found.place)))
-            groups = pc.utf8_rtrim(_texts(flat, ends[found.first]), ";")
+            best = (place >= 0) & (count == highest[aligned.links >> 16])
+            sums = [np.diff(first) for first in (aligned.rows_a, aligned.rows_b, aligned.group_rows, aligned.link_rows)]
+            for name, of_link in (("n_best", best), ("count_sum", count)):
+                earlier = batch[name].to_numpy() if name in batch.schema.names else 0
+                sums.append(aligned.sums(of_link) + earlier)
             yield pa.RecordBatch.from_arrays(
-                [*(batch[f.name] for f in kept), *(pa.array(x, pa.int64()) for x in sums), groups.cast(pa.string())],
+                [*(batch[f.name] for f in kept), *(pa.array(x, pa.int64()) for x in sums), aligned.texts(written).cast(pa.string())],
                 names=[*(f.name for f in kept), *names])
 
-    return rows.mapInArrow(work, T.StructType([*kept, *_COLUMNS]))
+    return encoded.mapInArrow(work, T.StructType([*kept, *_COLUMNS]))
 
 
 def align_tokens(docs: DataFrame, a: str, b: str, round_pairs: int = ROUND_PAIRS) -> DataFrame:
-    """Aligns the tokens of two tokenizers in every row of ``docs`` (``text``).
+    """Aligns the tokens of two tokenizers in every row of ``docs``, and returns it without ``text``.
 
     ``a`` is the path of a byte-level BPE tokenizers file and encodes the text behind a space; ``b`` is that
     of a SentencePiece BPE model, which puts the space there itself. Adds
@@ -340,24 +355,27 @@ def align_tokens(docs: DataFrame, a: str, b: str, round_pairs: int = ROUND_PAIRS
 
     NULL and empty texts, and texts whose tokens don't spell them exactly, have no tokens: their numbers
     are 0 and ``groups`` is empty. Rows with equal ids count each for itself. Existing columns of these names
-    are replaced. ``docs`` is read three times, and once more for every ``round_pairs`` further pairs.
+    are replaced. Texts are read once; their ids are read three times, and twice more for every
+    ``round_pairs`` further pairs.
     """
     a_file = load_tokenizer(a)
     with open(b, "rb") as file:
         b_file = file.read()
     added = [f.name for f in _COLUMNS]
-    rows = docs.select(*(c for c in docs.columns if c not in added))
-    pairs = stored(_distinct_pairs(rows.select("text"), a_file, b_file), "pairs")
+    kept = [c for c in docs.columns if c not in added and c != "text"]
+    rows = stored(_encoded(docs.select(*kept, "text"), a_file, b_file), "token-ids")
+    lengths = PairEncoder(a_file, b_file).lengths
+    pairs = stored(_distinct_pairs(rows, lengths), "pairs")
     rounds = max(1, -(-pairs.count() // round_pairs))
     for number in range(rounds):
         # All pairs of a first id fall into one round, which thus knows its highest count.
         keys = pairs.where(F.shiftright("pair", 16) % rounds == number)
         index = PairHash(np.sort(keys.toArrow()["pair"].to_numpy()).astype(np.uint32))
-        counts = _document_counts(rows.select("text"), a_file, b_file, index)
-        rows = _looked_up(rows, a_file, b_file, index, counts)
+        counts = _document_counts(rows, lengths, index)
+        rows = _looked_up(rows, lengths, index, counts)
         if number + 1 < rounds:
             rows = stored(rows, "aligned")
-    return rows.select(*(c for c in docs.columns if c not in added), *added)
+    return rows.select(*kept, *added)
 
 
 def document_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

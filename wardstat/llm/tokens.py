@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 
 from wardstat.llm.words import text_bytes
 
-# Words that a worker remembers; when more are known, it starts anew.
+# Words that a worker remembers. Frequent words come early; later ones are learned for a batch only.
 CACHED_WORDS = 600_000
 
 # A text is cut at a space between two of these bytes. A word can start with a printable ASCII
@@ -105,9 +106,9 @@ class WordTable:
     def __init__(self) -> None:
         self.words = pa.array([], pa.large_string())
 
-    def forget(self) -> None:
-        """Forgets all words."""
-        self.words = pa.array([], pa.large_string())
+    def keep(self, n: int) -> None:
+        """Forgets all but the first ``n`` words."""
+        self.words = self.words[:n]
 
     def learn(self, words: pa.Array) -> None:
         """Adds what is to be known about new words, in their order."""
@@ -122,11 +123,10 @@ class WordTable:
         cuts = np.flatnonzero(cut)
         data = flat if len(flat) else np.zeros(1, np.uint8)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data)))
+        if len(self.words) > CACHED_WORDS:
+            self.keep(CACHED_WORDS)
         coded = words.dictionary_encode()
         known = pc.index_in(coded.dictionary, self.words)
-        if known.null_count and len(self.words) + known.null_count > CACHED_WORDS:
-            self.forget()
-            known = pc.index_in(coded.dictionary, self.words)
         place = known.fill_null(0).to_numpy().astype(np.int64)
         if known.null_count:
             new = pc.is_null(known)
@@ -151,9 +151,10 @@ class TextEncoder(WordTable):
         self.tokenizer.encode_special_tokens = True
         self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def forget(self) -> None:
-        super().forget()
-        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+    def keep(self, n: int) -> None:
+        super().keep(n)
+        self.ends = self.ends[: n + 1]
+        self.ids = self.ids[: self.ends[-1]]
 
     def learn(self, words: pa.Array) -> None:
         if self.byte_level:
@@ -161,7 +162,7 @@ class TextEncoder(WordTable):
         else:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
+            ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, ids])
 
