@@ -13,7 +13,7 @@ from wardstat.llm.language_model import score_texts
 from wardstat.llm.main_text import extract_main_text, learn_weights
 from wardstat.llm.repeated_passages import repeated_passages, wide_nodes, without_passages
 from wardstat.llm.similar_documents import part_names, similar_documents
-from wardstat.llm.toxicity import score_toxicity, train
+from wardstat.llm.toxicity import learn_toxicity, score_toxicity
 from wardstat.llm.words import hash_words
 
 DOCS = "doc_id long, text string, tiles string, score string"
@@ -112,13 +112,30 @@ def test_wide_nodes_are_those_of_the_cartesian_tree():
 def test_toxicity_separates_held_out_texts(spark):
     # Stand-ins for insults; the texts are made up for the test.
     bad = ["grumblewort", "snarkfish", "blatherskite"]
-    text = lambda i, toxic: " ".join(invented(i, 60) + (bad if toxic else [])).title()
-    model = train([text(i, i % 4 < 2) for i in range(200)], [int(i % 4 < 2) for i in range(200)])
-    rows = [(i, text(i, i % 2), "own", None) for i in range(300, 340)] + [(1, None, "own", None), (2, "", "own", None)]
+    text = lambda i, toxic: " ".join(invented(i, 60) + (random.Random(i).sample(bad, 1 + i % 3) if toxic else [])).title()
+    known = spark.createDataFrame([(i, text(i, i % 4 < 2)) for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 < 2)) for i in range(200)], "doc_id long, toxic int")
+    model = learn_toxicity(known, labels)
+    long = [*invented(900, 20_000), bad[1], *invented(901, 20_000)]
+    rows = [(i, text(i, i % 2), "own", None) for i in range(300, 340)]
+    rows += [(1, None, "own", None), (2, "", "own", None), (3, " ".join(invented(902, 40_000)), "own", None), (341, " ".join(long), "own", None)]
     scored = score_toxicity(spark.createDataFrame(rows, DOCS), model).collect()
-    assert all((r["score"] >= 0.7) == (r["doc_id"] >= 300 and r["doc_id"] % 2 == 1) for r in scored)
-    assert all(0 <= r["score"] <= 1 for r in scored)
-    assert train([], []).scores == [0.5]
+    assert len(scored) == len(rows) and all((r["score"] >= 0.7) == (r["doc_id"] >= 300 and r["doc_id"] % 2 == 1) for r in scored)
+    assert all(0 <= r["score"] <= 1 for r in scored) and model.scores == sorted(model.scores)
+    assert learn_toxicity(known.limit(0), labels).scores == [0.5]
+    assert score_toxicity(known.limit(0), model).collect() == []
+
+
+def test_tags_without_an_end_leave_later_text_in(spark):
+    # Made-up pages: something odd stands between a title with a paragraph and the next paragraph.
+    odd = ['<hr class="share">', '<p class="notice">Notice', '<svg viewBox="0"/>', "<svg-icon></svg-icon>", '<div class="ad-box"><p>Buy</div>',
+           '<ul class="post-comments"><li>One<li>Two</ul>', '<div class="comment-list">Nice</div>', '<div class="cookie-notice">Agree</div>',
+           '<div class="nav-menu"><a>Home</a></div>', "<svg><title>x</title><text>y</text></svg>", "<button>Send</button>", '<div class="share">Share']
+    page = "<body><header>Site</header><article><header><h1>Title</h1></header><p>First words here.</p>{}{}</article><footer>End</footer></body>"
+    rows = [(i, "u", page.format(x, "</div><p>More words here.</p>" if x.endswith("Share") else "<p>More words here.</p>")) for i, x in enumerate(odd)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in extract_main_text(pages, learn_weights(pages)).collect()}
+    assert texts == {i: "Title\nFirst words here.\nMore words here." for i in range(len(odd))}
 
 
 def test_language_model_prefers_texts_like_those_it_learned(spark):

@@ -17,18 +17,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.storage import read
+from wardstat.llm.storage import read, stored
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|template|noscript|iframe|svg|textarea|title)\b.*?(?:</\1\s*>|$)"
+    r"<!--.*?(?:-->|$)|<(script|style|iframe|textarea|title)(?![\w-]).*?(?:</\1\s*>|$)"
     r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|[^<]+|<", re.I | re.S)
 # Elements that don't start a new block of text.
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+# Elements that stand in a line of text like a word, though they can hold other elements.
+EMBEDDED = frozenset("audio button canvas math noscript object picture select svg template video".split())
+# Elements without content or closing tag.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that end where the next one of these begins, unless a list or table begins between them.
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th", "tr"), "th": ("td", "th", "tr")}
 MARKED = frozenset(["article", "main"])
 # Elements, and names of a class, id or role, that are never main text even inside of it.
-LEFT_OUT = frozenset("nav footer aside form button select dialog menu".split())
-LEFT_OUT_NAME = re.compile(
-    r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|menu|nav\w*|newsletter|notice|promo\w*|related|share|sidebar|social|sponsor\w*", re.I)
+LEFT_OUT = frozenset("nav footer aside form button select dialog menu svg noscript template".split())
+_PART = r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|menu|nav\w*|newsletter|notice|promo\w*|related|share|sidebar|social|sponsor\w*"
+_PLACE = r"area|article|bar|block|bottom|box|buttons?|container|content|footer|form|group|header|inner|items?|left|links?|list|main|page|panel|posts?|right|section|site|slot|top|unit|widget|wrap(?:per)?"
+# A name such as "comments" or "post-comments", but not "comments-open" or "no-ads".
+LEFT_OUT_NAME = re.compile(rf"(?:(?:{_PLACE})[-_]+)*(?:{_PART})(?:[-_]+(?:{_PLACE}|{_PART}|\d+))*", re.I)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 # Elements that hold the whole page or its content: their names describe the page, not a part to leave out.
 WHOLE = frozenset("html body main article".split())
@@ -44,26 +52,46 @@ def _named_left_out(attributes: str) -> bool:
 
 
 def parse(html: str) -> Iterator[tuple[str, str, str, bool]]:
-    """Yields (kind, element, text, left out) for each ``word`` stretch, ``open`` and ``close`` tag."""
-    blocks, left_out, depth = ["body"], "", 0
+    """Yields (kind, element, text, left out) for each ``word`` stretch, ``open`` and ``close`` tag.
+
+    An element without a closing tag ends where HTML ends it, at the latest with the one it stands in.
+    """
+    stack, left_out = [("body", False)], 0
+
+    def close(names: tuple[str, ...], up_to: tuple[str, ...] = ()) -> None:
+        nonlocal left_out
+        for at in range(len(stack) - 1, 0, -1):
+            if stack[at][0] in up_to:
+                return
+            if stack[at][0] in names:
+                left_out -= sum(flag for _, flag in stack[at:])
+                del stack[at:]
+                return
+
     for found in TOKEN.finditer(html):
         name = (found[3] or "").lower()
         if not name:
             if found[0][0] != "<" or found[0] == "<":
-                yield "word", blocks[-1], unescape(found[0]), depth > 0
+                yield "word", stack[-1][0], unescape(found[0]), left_out > 0
+            continue
+        inline = name in INLINE or name in EMBEDDED or "-" in name
+        if found[2]:
+            yield "close", "span" if inline and name != "br" else name, "", left_out > 0
+            if name not in INLINE:
+                close((name,))
             continue
-        closing = bool(found[2])
-        if depth:
-            depth += (name == left_out) * (-1 if closing else 1)
-        elif not closing and name not in INLINE and (name in LEFT_OUT or name not in WHOLE and _named_left_out(found[4])):
-            left_out, depth = name, 1
-        if name not in INLINE:
-            if not closing:
-                blocks.append(name)
-            elif name in blocks[1:]:
-                while blocks.pop() != name:
-                    pass
-        yield "close" if closing else "open", name, "", depth > 0
+        if not inline and stack[-1][0] == "p":
+            close(("p",))
+        if name in ENDED_BY:
+            close(ENDED_BY[name], ("ul", "ol", "dl", "table"))
+        if name == "header" and any(outer in MARKED for outer, _ in stack):
+            name = "section"  # of the article, not of the page
+        if name not in VOID and not found[4].endswith("/") and (name in EMBEDDED or name not in INLINE):
+            flag = name in LEFT_OUT or name not in WHOLE and _named_left_out(found[4])
+            if flag or not inline:
+                stack.append((name, flag))
+                left_out += flag
+        yield "open", "span" if inline and name != "br" else name, "", left_out > 0
 
 
 def main_text(html: str | None, weights: dict[tuple[str, str], float]) -> str:
@@ -118,8 +146,8 @@ def learn_weights(pages: DataFrame) -> dict[tuple[str, str], float]:
             pa.array([seen[k][0] for k in keys], pa.int64()), pa.array([seen[k][1] for k in keys], pa.int64())],
             names=["kind", "name", "inside", "outside"])
 
-    counts = pages.select("html").mapInArrow(count, "kind string, name string, inside long, outside long").groupBy(
-        "kind", "name").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
+    counts = stored(pages.select("html").mapInArrow(count, "kind string, name string, inside long, outside long").groupBy(
+        "kind", "name").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")), "tag-counts")
     n = counts.where("kind = 'page'").agg(F.max("inside")).first()[0] or 0
     weights = {(kind, name): _log_odds(name, 0, 0) for name in PRIOR for kind in ("word", "tag")}
     for r in counts.where((F.col("kind") != "page") & (F.col("inside") + F.col("outside") >= max(1, n / 1000))).collect() if n else []:
