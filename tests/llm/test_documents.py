@@ -113,8 +113,8 @@ def test_toxicity_separates_held_out_texts(spark):
     # Stand-ins for insults; the texts are made up for the test.
     bad = ["grumblewort", "snarkfish", "blatherskite"]
     text = lambda i, toxic: " ".join(invented(i, 60) + (random.Random(i).sample(bad, 1 + i % 3) if toxic else [])).title()
-    known = spark.createDataFrame([(i, text(i, i % 4 < 2)) for i in range(200)], "doc_id long, text string")
-    labels = spark.createDataFrame([(i, int(i % 4 < 2)) for i in range(200)], "doc_id long, toxic int")
+    known = spark.createDataFrame([(i, text(i, i % 4 < 2)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 < 2)) for i in range(400)], "doc_id long, toxic int")
     model = learn_toxicity(known, labels)
     long = [*invented(900, 20_000), bad[1], *invented(901, 20_000)]
     rows = [(i, text(i, i % 2), "own", None) for i in range(300, 340)]
