@@ -149,6 +149,29 @@ def test_language_model_prefers_texts_like_those_it_learned(spark):
     assert (scored[102]["n_tokens"], scored[103]["n_known"], scored[100]["train_tokens"]) == (1, 1, 20 * 13)
 
 
+def test_word_counts_equal_brute_force(spark):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    # Made-up texts: few words in many texts, with odd rows, repeated and missing ids and a very long text.
+    some = invented(8, 40)
+    texts = [" ".join(random.Random(i).choices(some, k=i % 23)).upper() for i in range(60)] + [None, "", " \t\n", "é É\x0bx", "ab " * 200_000]
+    rows = [(i // 2, text) for i, text in enumerate(texts)] + [(None, "ab cd")]
+    tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for _, t in rows]
+    counts = Counter(w for (i, _), found in zip(rows, tokens, strict=True) if i is not None and i % 3 for w in found)
+    n, v = sum(counts.values()), len(counts)
+    expected = [(-1 if i is None else i, len(found), sum(counts[w] > 0 for w in found), n, sum(np.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in found))
+                for (i, _), found in zip(rows, tokens, strict=True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    scored = score_texts(docs, F.col("doc_id") % 3 != 0).fillna(-1, ["doc_id"]).collect()
+    found = sorted((r["doc_id"], r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"]) for r in scored)
+    assert [r[:4] for r in found] == [r[:4] for r in sorted(expected)]
+    assert [r[4] for r in found] == pytest.approx([r[4] for r in sorted(expected)], rel=1e-9)
+    assert all(np.isfinite(r["score"]) and r["score"] < 0 for r in scored)
+    assert score_texts(docs.limit(0), F.lit(True)).collect() == []
+
+
 def test_mixture_weights_count_every_block(spark):
     from pyspark.sql import functions as F
 

@@ -6,8 +6,9 @@ the first word was seen; its weights come from expectation-maximisation on count
 each token itself is deleted.
 
 Documents travel in blocks, as numbers. A block sends the hashes of its distinct words and
-pairs to the tasks that count them over the corpus, and gets their counts back. So only
-distinct words and pairs move, whatever word is common.
+pairs to the tasks that count them over the corpus, and is stored once with the counts that
+come back. So only distinct words and pairs move, whatever word is common, and learning the
+weights and scoring read the stored counts.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +30,31 @@ BLOCK_BYTES = 12 << 20
 # Hash of the end of a text, which also stands before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 FREQUENCIES = 40
-BLOCKS = "block long, doc_ids array<long>, learn binary, ends binary, vocabulary binary, codes binary"
+# Blocks for which there is one counting task, so that its share of the corpus fits in memory.
+BLOCKS_PER_TASK = 3
+SEEN = "doc_ids array<long>, learn binary, ends binary, word binary, pair binary, known long, learned long"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed: all lowest bytes first, then all second ones and so on."""
+    return zstandard.compress(np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Rising unsigned 64-bit numbers, as steps."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)).view(np.int64))
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data).view(np.uint64), dtype=np.uint64)
+
+
 def _coded(docs: DataFrame) -> DataFrame:
     """Blocks of documents (``doc_id``, ``text``, ``learn``): distinct word hashes and their numbers."""
 
@@ -45,73 +67,78 @@ def _coded(docs: DataFrame) -> DataFrame:
             inside[ends - 1] = False
             hashes[inside] = words.hashes
             vocabulary, codes = np.unique(hashes, return_inverse=True)
+            learn = batch["learn"].to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays([
-                pa.array([0], pa.int64()), pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
-                *(pa.array([x.tobytes()], pa.binary()) for x in (
-                    batch["learn"].to_numpy(zero_copy_only=False).astype(np.uint8), ends, vocabulary, codes.astype(np.int32)))],
-                names=[c.split()[0] for c in BLOCKS.split(", ")])
+                pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                *(pa.array([x], pa.binary()) for x in (_pack(learn), _pack(ends), _pack_keys(vocabulary), _pack(codes)))],
+                names=["doc_ids", "learn", "ends", "vocabulary", "codes"])
 
-    return docs.mapInArrow(code, BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    return docs.mapInArrow(code, "doc_ids array<long>, learn binary, ends binary, vocabulary binary, codes binary").withColumn(
+        "block", F.monotonically_increasing_id())
 
 
 class Block:
-    """A block's tokens, and its distinct words and pairs in the order of their counting tasks."""
-
-    def __init__(self, row: dict, tasks: int):
-        self.doc_ids, self.ends = row["doc_ids"], np.frombuffer(row["ends"], np.int64)
-        words, codes = np.frombuffer(row["vocabulary"], np.uint64), np.frombuffer(row["codes"], np.int32)
-        before = np.concatenate([[int(np.searchsorted(words, END))], codes[:-1]])
-        pairs, pair_codes = np.unique(before.astype(np.int64) * len(words) + codes, return_inverse=True)
-        pairs = mix(words[pairs // len(words)] * np.uint64(3) + words[pairs % len(words)])
-        self.before, self.codes, self.keys = before, (codes, pair_codes), []
-        self.learned = np.repeat(np.frombuffer(row["learn"], np.uint8), np.diff(self.ends, prepend=0)).astype(bool)
-        for kind, keys in enumerate((words, pairs)):
-            task = (mix(keys) % np.uint64(tasks)).astype(np.int64)
-            order = np.argsort(task, kind="stable")
-            counts = np.bincount(self.codes[kind][self.learned], minlength=len(keys)).astype(np.uint32)
-            self.keys.append((keys, counts, order, np.searchsorted(task[order], np.arange(tasks + 1))))
+    """A block's tokens, and its distinct words and pairs with the numbers of them that the tokens have."""
+
+    def __init__(self, row: dict):
+        self.ends, codes = _unpack(row["ends"]), _unpack(row["codes"])
+        self.learned = np.repeat(_unpack(row["learn"]), np.diff(self.ends, prepend=0)).astype(bool)
+        words = _unpack_keys(row["vocabulary"])
+        hashes = words[codes]
+        before = np.concatenate([[END], hashes[:-1]])
+        pairs, pair_codes = np.unique(mix(before * np.uint64(3) + hashes), return_inverse=True)
+        self.keys, self.codes = (words, pairs), (codes, pair_codes)
 
 
 def _counts(blocks: DataFrame, tasks: int) -> DataFrame:
-    """Corpus counts of each block's words (``kind`` 0) and pairs (1), by counting task."""
+    """Corpus counts of each block's words and pairs; ``task`` is even for words and odd for pairs.
+
+    A counting task gets a range of the hashes. ``known`` adds up to the number of distinct words.
+    """
+    bounds = np.array([(i << 64) // tasks for i in range(1, tasks)], np.uint64)
 
     def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in rows for r in batch.to_pylist()):
-            for kind, (keys, counts, order, cuts) in enumerate(Block(row, tasks).keys):
-                # Five bytes of a hash tell the keys of one task apart.
-                short = (keys[order] >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
-                cells = [(short[a:b].tobytes(), counts[order[a:b]].tobytes()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(tasks) * 2 + kind), pa.array(np.full(tasks, row["block"], np.int64)),
-                    pa.array([k for k, _ in cells], pa.binary()), pa.array([n for _, n in cells], pa.binary())], names=["task", "block", "keys", "counts"])
+            found = Block(row)
+            for kind, (keys, codes) in enumerate(zip(found.keys, found.codes, strict=True)):
+                counts = np.bincount(codes[found.learned], minlength=len(keys))
+                cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+                sent = [(2 * i + kind, row["block"], _pack_keys(keys[a:b]), _pack(counts[a:b]))
+                        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*sent, strict=True)], names=["task", "block", "keys", "counts"])
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(rows, "task", 1 << 30):
-            data, task = run["keys"].to_pylist(), run["task"][0].as_py()
-            wide = np.zeros((sum(map(len, data)) // 5, 8), np.uint8)
-            wide[:, :5] = np.frombuffer(b"".join(data), np.uint8).reshape(-1, 5)
-            keys, which = np.unique(wide.view("<u8").ravel(), return_inverse=True)
-            total = np.bincount(which, np.frombuffer(b"".join(run["counts"].to_pylist()), np.uint32), len(keys)).astype(np.uint32)
-            cuts, n = np.cumsum([0, *(len(d) // 5 for d in data)]), len(data)
-            known = [int((total > 0).sum())] + [0] * (n - 1)
+            sent, n = [_unpack_keys(x) for x in run["keys"].to_pylist()], run.num_rows
+            keys, which = np.unique(np.concatenate(sent), return_inverse=True)
+            # Sums of whole numbers below 2**53 are exact in doubles.
+            total = np.bincount(which, np.concatenate([_unpack(x) for x in run["counts"].to_pylist()]), len(keys)).astype(np.int64)
+            cuts = np.cumsum([0, *map(len, sent)])
+            known = 0 if run["task"][0].as_py() % 2 else int((total > 0).sum())
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(n, task % 2)), pa.array(np.full(n, task // 2)), run["block"].combine_chunks(),
-                pa.array([total[which[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()), pa.array(known, pa.int64())],
-                names=["kind", "task", "block", "counts", "known"])
+                run["task"].combine_chunks(), run["block"].combine_chunks(),
+                pa.array([_pack(total[which[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
+                pa.array([known] + [0] * (n - 1), pa.int64())], names=["task", "block", "counts", "known"])
 
     sent = blocks.mapInArrow(send, "task long, block long, keys binary, counts binary")
-    return sent.repartition(tasks, "task").sortWithinPartitions("task").mapInArrow(count, "kind long, task long, block long, counts binary, known long")
+    return sent.repartition(tasks, "task").sortWithinPartitions("task").mapInArrow(count, "task long, block long, counts binary, known long")
 
 
-def _seen(block: pa.Table, counts: pa.Table, tasks: int) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
-    """A block with its tokens' corpus counts: of the word, the word before, and the pair."""
-    found, answers = Block(block.to_pylist()[0], tasks), []
-    rows = counts.sort_by([("kind", "ascending"), ("task", "ascending")])
-    for kind, (keys, _, order, _) in enumerate(found.keys):
-        of_keys = np.zeros(len(keys), np.int64)
-        of_keys[order] = np.frombuffer(b"".join(rows.filter(pc.equal(rows["kind"], kind))["counts"].to_pylist()), np.uint32)
-        answers.append(of_keys)
-    return found, answers[0][found.codes[0]], answers[0][found.before], answers[1][found.codes[1]]
+def _seen(block: pa.Table, answers: pa.Table) -> pa.Table:
+    """A block with the corpus counts of each token's word and pair."""
+    row, answers = block.to_pylist()[0], answers.sort_by("task").to_pylist()
+    found = Block(row)
+    word, pair = (np.concatenate([_unpack(r["counts"]) for r in answers if r["task"] % 2 == kind])[found.codes[kind]] for kind in (0, 1))
+    return pa.table({
+        "doc_ids": pa.array([row["doc_ids"]], pa.list_(pa.int64())), "learn": [row["learn"]], "ends": [row["ends"]], "word": [_pack(word)], "pair": [_pack(pair)],
+        "known": pa.array([sum(r["known"] for r in answers)], pa.int64()), "learned": pa.array([int(found.learned.sum())], pa.int64())})
+
+
+def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where the texts of a block end, and counts of each token's word, the word before and the pair."""
+    word = _unpack(row["word"])
+    # Before the first word of a text stands the end of another, also for the first text.
+    return _unpack(row["ends"]), word, np.concatenate([word[-1:], word[:-1]]), _unpack(row["pair"])
 
 
 def _frequency(count: np.ndarray) -> np.ndarray:
@@ -143,46 +170,44 @@ def score_texts(docs: DataFrame, learn: object) -> DataFrame:
     A-Z lower-cased, and one end. Unknown words count as one word. Returns ``doc_id``,
     ``n_tokens``, ``n_known`` (tokens seen in learning), ``train_tokens``, ``base_score`` (words
     alone, with half a count added to each) and ``score``. A NULL or empty text is only an end.
+    Every row is scored by its own text, also where ``doc_id`` is missing or repeated.
     """
     blocks = stored(_coded(docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))), "lm-blocks")
-    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    counts = stored(_counts(blocks, tasks), "lm-counts")
-    types = counts.where("kind = 0").agg(F.sum("known")).first()[0] or 0
-
-    def learned_tokens(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in rows for r in batch.to_pylist()):
-            sizes = np.diff(np.frombuffer(row["ends"], np.int64), prepend=0)
-            yield pa.RecordBatch.from_arrays([pa.array([int(sizes[np.frombuffer(row["learn"], np.uint8) > 0].sum())])], names=["n"])
-
-    tokens = blocks.select("ends", "learn").mapInArrow(learned_tokens, "n long").agg(F.sum("n")).first()[0] or 0
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = _counts(blocks, max(partitions, blocks.count() // BLOCKS_PER_TASK, 1))
+    seen = stored(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_seen, SEEN), "lm-counts")
+    types, tokens = (n or 0 for n in seen.agg(F.sum("known"), F.sum("learned")).first())
 
-    def events(block: pa.Table, answers: pa.Table) -> pa.Table:
-        found, word, before, pair = _seen(block, answers, tasks)
-        word, before, pair = (x[found.learned] - 1 for x in (word, before, pair))  # without the token itself
+    def events(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log = lambda a, b: np.where(a > 0, np.round(20 * np.log10(np.maximum(a, 1) / np.maximum(b, 1))), 1).astype(np.int64)
-        rows = np.stack([_frequency(before), log(pair, before), log(word, np.full_like(word, tokens - 1))])
-        kinds, times = np.unique(rows, axis=1, return_counts=True)
-        return pa.table({"bucket": kinds[0], "pair": kinds[1], "word": kinds[2], "n": times})
-
-    def together(function: object, schema: str) -> DataFrame:
-        return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(function, schema)
+        for row in (r for batch in rows for r in batch.to_pylist()):
+            ends, *found = _tokens(row)
+            learned = np.repeat(_unpack(row["learn"]), np.diff(ends, prepend=0)).astype(bool)
+            word, before, pair = (x[learned] - 1 for x in found)  # without the token itself
+            # One number for the three parts: buckets are below 40, logarithms between -400 and 1.
+            kinds, times = np.unique((_frequency(before) * 1000 - log(pair, before)) * 1000 - log(word, np.int64(tokens - 1)), return_counts=True)
+            rest, word = np.divmod(kinds + 1001, 1000)
+            bucket, pair = np.divmod(rest, 1000)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (bucket, 1 - pair, 1 - word, times)], names=["bucket", "pair", "word", "n"])
 
     # Counts are rounded to few kinds of events, so the table stays small whatever the corpus size.
-    seen = together(events, "bucket long, pair long, word long, n long").groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).collect()
+    kinds = seen.select("learn", "ends", "word", "pair").mapInArrow(events, "bucket long, pair long, word long, n long").groupBy(
+        "bucket", "pair", "word").agg(F.sum("n").alias("n")).collect()
     estimate = lambda log: 0.0 if log == 1 else 10 ** (log / 20)
-    weights = fit_weights([(r["bucket"], estimate(r["pair"]), estimate(r["word"]), int(r["word"] == 1), r["n"]) for r in seen])
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        found, word, before, pair = _seen(block, answers, tasks)
-        mixed = weights[_frequency(before)]
-        chance = mixed[:, 0] * pair / np.maximum(before, 1) + mixed[:, 1] * word / max(tokens, 1) + mixed[:, 2] * (word == 0)
-        base = np.log10((word + 0.5) / (tokens + 0.5 * (types + 1)))
-        sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[np.concatenate([[0], found.ends])])
-        return pa.table({"doc_id": pa.array(found.doc_ids, pa.int64()), "n_tokens": np.diff(found.ends, prepend=0), "n_known": sums((word > 0).astype(np.int64)),
-                         "base_score": np.add.reduceat(base, found.ends - np.diff(found.ends, prepend=0)),
-                         "score": np.add.reduceat(np.log10(chance), found.ends - np.diff(found.ends, prepend=0))})
-
-    return together(score, SCORES).withColumn("train_tokens", F.lit(tokens).cast("long")).select(
+    weights = fit_weights([(r["bucket"], estimate(r["pair"]), estimate(r["word"]), int(r["word"] == 1), r["n"]) for r in kinds])
+
+    def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in rows for r in batch.to_pylist()):
+            ends, word, before, pair = _tokens(row)
+            starts, mixed = np.concatenate([[0], ends[:-1]]), weights[_frequency(before)]
+            chance = mixed[:, 0] * pair / np.maximum(before, 1) + mixed[:, 1] * word / max(tokens, 1) + mixed[:, 2] * (word == 0)
+            base = np.log10((word + 0.5) / (tokens + 0.5 * (types + 1)))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row["doc_ids"], pa.int64()), pa.array(ends - starts), pa.array(np.add.reduceat((word > 0).astype(np.int64), starts)),
+                pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(np.log10(chance), starts))],
+                names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return seen.select("doc_ids", "ends", "word", "pair").mapInArrow(score, SCORES).withColumn("train_tokens", F.lit(tokens).cast("long")).select(
         "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
