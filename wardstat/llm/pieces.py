@@ -88,10 +88,11 @@ def encode_words(words: DataFrame, pieces: list[tuple[str, int]]) -> DataFrame:
         return F.when(joins, F.filter(bounds, lambda x: (x <= edge["first"]) | (x >= edge["last"]))).otherwise(bounds)
 
     places = F.sequence(F.lit(0), n)
+    # The last step sees the folded bits as one value; as a column they'd be folded anew for every place.
+    set_places = lambda bits: F.filter(places, lambda x: bits.bitwiseAND(bit(x)) != 0)
     short = F.aggregate("edges", bit(n + 1) - one, merge_bits)
-    short_bits = lambda x: F.col("bits").bitwiseAND(bit(x)) != 0
-    bounds = F.when(n <= _SHORT, F.filter(places, short_bits)).otherwise(F.aggregate("edges", places, merge_list))
-    folded = lattice.withColumn("bits", F.when(n <= _SHORT, short)).withColumn("bounds", bounds)
+    bounds = F.when(n <= _SHORT, F.flatten(F.transform(F.array(short), set_places))).otherwise(F.aggregate("edges", places, merge_list))
+    folded = lattice.withColumn("bounds", bounds)
 
     def ids_of(first: Column, last: Column) -> Column:
         known = F.filter("edges", lambda e: (e["first"] == first) & (e["last"] == last))
