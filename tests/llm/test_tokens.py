@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from wardstat.llm.packing import pack, pack_documents, packed_documents, plan_sequences, sequences
-from wardstat.llm.pieces import decode_documents, encode_documents
+from wardstat.llm.pieces import decode_documents, encode_documents, piece_round_trip
 from wardstat.llm.token_files import compress, expand, read_token_files, with_corpus_start, write_token_files
 from wardstat.llm.tokens import TextEncoder, load_tokenizer, tokenizer_path
 
@@ -100,3 +100,16 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, docs):
     for r in encoded.collect():
         assert np.frombuffer(r["ids"], "<i4").tolist() == model.encode(TEXTS[r["doc_id"]] or "")
     assert {r["doc_id"]: r["text"] for r in decode_documents(encoded, path).collect()} == {i: t or "" for i, t in enumerate(TEXTS) if i != 7}
+
+
+def test_piece_round_trip_keeps_every_row(spark, tmp_path):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))
+    rows = [(1, "a\uffffb \uffff c"), (1, "another text"), (None, "no id"), (None, None), (2, ""), (3, " two  spaces "), (4, "same"), (4, "same"), (5, "y" * 70 + " end")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = [(r["doc_id"], r["n_pieces"], r["ids_crc32"], r["same_text"]) for r in piece_round_trip(spark, str(tmp_path)).collect()]
+    ids = [(i, np.array(model.encode(t or ""), "<i4")) for i, t in rows]
+    assert sorted(found, key=str) == sorted(((i, len(x), zlib.crc32(x.tobytes()), True) for i, x in ids), key=str)
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert piece_round_trip(spark, f"{tmp_path}/none").collect() == []

@@ -22,8 +22,8 @@ from wardstat.llm.tokens import count_up, tokenizer_path
 from wardstat.llm.words import batches
 
 SPACE = "▁"
-# Splits words; the code point is no character, so texts don't hold it.
-_CUT = "￿"
+# Splits words; all spaces of a text have become "▁" by then.
+_CUT = " "
 # Words up to this length keep their piece bounds as bits of one number.
 _SHORT = 62
 
@@ -43,6 +43,7 @@ def load_pieces(path: str) -> list[tuple[str, int]]:
 
 def _blocks(docs: DataFrame) -> DataFrame:
     """Blocks of documents: their distinct words, and each document as numbers of words."""
+    docs = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
 
     def code(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(rows, "text"):
@@ -52,11 +53,11 @@ def _blocks(docs: DataFrame) -> DataFrame:
             coded = lists.flatten().dictionary_encode()
             ends = (lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py())
             yield pa.RecordBatch.from_arrays([
-                pa.array([coded.dictionary.to_pylist()], pa.list_(pa.string())), pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                pa.array([coded.dictionary.to_pylist()], pa.list_(pa.string())), *(pa.array([batch[c].to_pylist()], pa.list_(pa.int64())) for c in ("doc_id", "text_hash")),
                 pa.array([ends.tobytes()], pa.binary()), pa.array([coded.indices.to_numpy().astype(np.int32).tobytes()], pa.binary())],
-                names=["words", "doc_ids", "ends", "codes"])
+                names=["words", "doc_ids", "text_hashes", "ends", "codes"])
 
-    return docs.select("doc_id", "text").mapInArrow(code, "words array<string>, doc_ids array<long>, ends binary, codes binary")
+    return docs.mapInArrow(code, "words array<string>, doc_ids array<long>, text_hashes array<long>, ends binary, codes binary")
 
 
 def encode_words(words: DataFrame, pieces: list[tuple[str, int]]) -> DataFrame:
@@ -106,10 +107,12 @@ def encode_words(words: DataFrame, pieces: list[tuple[str, int]]) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
-    """Piece ids of every text, as ``doc_id`` and ``ids`` (little-endian 32-bit integers).
+    """Piece ids of every text: ``doc_id``, ``text_hash`` and ``ids`` (little-endian 32-bit integers).
 
     Equals what the model at path ``model`` gives for the whole text. NULL and empty texts
-    have no ids. Only ``doc_id`` and ``text`` are read.
+    have no ids. Every row gives one row, also where ``doc_id`` is missing or repeated;
+    ``text_hash`` (xxhash64, NULL as empty) tells which text it was. Only ``doc_id`` and
+    ``text`` are read.
     """
     blocks = stored(_blocks(docs).withColumn("block", F.monotonically_increasing_id()), "piece-blocks")
     words = blocks.select(F.explode("words").alias("word")).where("word != ''").distinct()
@@ -121,15 +124,17 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
         for batch in rows:
             for i in range(batch.num_rows):
                 at, sizes, ids = (batch[c][i].values.to_numpy() if batch[c][i].is_valid else np.empty(0, np.int32) for c in ("at", "sizes", "ids"))
-                size, begin = np.zeros(len(batch["words"][i]), np.int64), np.zeros(len(batch["words"][i]), np.int64)
+                size, begin = np.zeros((2, batch["n_words"][i].as_py()), np.int64)
                 size[at], begin[at] = sizes, np.cumsum(sizes) - sizes
                 codes, ends = np.frombuffer(batch["codes"][i].as_py(), np.int32), np.frombuffer(batch["ends"][i].as_py(), np.int64)
                 flat = ids[np.repeat(begin[codes], size[codes]) + count_up(size[codes])].astype("<i4")
                 cuts = np.concatenate([[0], np.cumsum(size[codes])])[ends]
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_ids"][i].values, pa.array([flat[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())], names=["doc_id", "ids"])
+                    batch["doc_ids"][i].values, batch["text_hashes"][i].values, pa.array([flat[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())],
+                    names=["doc_id", "text_hash", "ids"])
 
-    return blocks.join(found, "block", "left").select("words", "doc_ids", "ends", "codes", "at", "sizes", "ids").mapInArrow(assemble, "doc_id long, ids binary")
+    numbers = blocks.select("block", F.size("words").alias("n_words"), "doc_ids", "text_hashes", "ends", "codes")
+    return numbers.join(found, "block", "left").drop("block").mapInArrow(assemble, "doc_id long, text_hash long, ids binary")
 
 
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
@@ -149,8 +154,6 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encodes all documents, decodes them again and compares each text with the original."""
     docs, model = read(spark, tables_dir, "documents"), tokenizer_path("piece_bpe_32k.model", tokenizer_dir)
-    ids = stored(encode_documents(docs, model), "piece-ids")
-    told = ids.select("doc_id", F.floor(F.length("ids") / 4).alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "ids")
-    again = decode_documents(told, model).select("doc_id", "n_pieces", "ids_crc32", F.xxhash64("text").alias("decoded"))
-    text = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("original"))
-    return again.join(text, "doc_id").select("doc_id", "n_pieces", "ids_crc32", (F.col("decoded") == F.col("original")).alias("same_text"))
+    told = encode_documents(docs, model).select("doc_id", F.floor(F.length("ids") / 4).alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "text_hash", "ids")
+    same = F.xxhash64("text") == F.col("text_hash")
+    return decode_documents(told, model).select("doc_id", "n_pieces", "ids_crc32", same.alias("same_text"))
