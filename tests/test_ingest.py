@@ -3,7 +3,10 @@
 import datetime as dt
 import os
 
-from wardstat.sources import TYPED_REPORT_COLUMNS, ingest_report_files, sql_view
+import pytest
+from pyspark.sql.types import StructType
+
+from wardstat.sources import TYPED_REPORT_COLUMNS, apply_schema, ingest_report_files, sql_view
 
 # Columns out of order, one extra column, most measures missing; an unquoted empty
 # field is NULL, a quoted one is the empty string, and a note spans two lines.
@@ -46,3 +49,20 @@ def test_sql_view_keeps_an_existing_name(spark):
     second = spark.createDataFrame([(2,), (3,)], "x int")
     sql_view(first, "kept_view_under_test")
     assert sql_view(second, "kept_view_under_test").count() == 1
+
+
+def test_further_declared_columns_are_typed(spark, scratch):
+    # Made-up feed with a ratio, a coverage count, a day and an answer that the library doesn't know.
+    src = os.path.join(scratch, "csv")
+    os.makedirs(src)
+    with open(os.path.join(src, "reports.csv"), "w") as f:
+        f.write("report_id,beds_share,beds_coverage,checked_on,audited,ward\n1, 0.75 ,12.9,2021/03/01,yes,A\n2,NaN,many,2021-03-01,,\n3,1e-3,-4,,No,B\n")
+    more = StructType.fromDDL("beds_share double, beds_coverage int, checked_on date, audited boolean, ward string, absent double")
+    typed = ingest_report_files(spark, src, os.path.join(scratch, "typed"), view="declared_under_test", more=more)
+    assert typed.columns == [*TYPED_REPORT_COLUMNS, *more.names]
+    assert [typed.schema[name].dataType for name in more.names] == [field.dataType for field in more]
+    assert {tuple(r) for r in typed.select("report_id", *more.names).collect()} == {
+        (1, 0.75, 12, dt.date(2021, 3, 1), True, "A", None), (2, None, None, None, None, None, None), (3, 0.001, -4, None, False, "B", None)}
+    assert apply_schema(typed, more=more).exceptAll(typed).isEmpty()
+    with pytest.raises(ValueError, match="deaths_covid"):
+        apply_schema(typed, more=StructType.fromDDL("deaths_covid double"))

@@ -19,7 +19,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
+    DateType,
+    DoubleType,
+    FloatType,
     IntegerType,
     LongType,
     StringType,
@@ -30,8 +34,10 @@ from pyspark.sql.types import (
 
 from wardstat.functions import (
     add_measures,
+    is_decimal_text,
     report_day,
     staffing_flag,
+    strip_space,
     subtract_measures,
     to_count,
 )
@@ -160,7 +166,27 @@ def _typed_expr(name: str, present: dict[str, DataType]):
     return c.cast("string").alias(name)
 
 
-def apply_schema(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def _declared_expr(field: StructField, present: dict[str, DataType]):
+    """Types a further column as ``field`` declares it, with the rules of the known columns."""
+    if field.name not in present:
+        return F.lit(None).cast(field.dataType).alias(field.name)
+    c = F.col(field.name)
+    if not isinstance(present[field.name], StringType):
+        typed = c.try_cast(field.dataType)
+    elif isinstance(field.dataType, IntegerType):
+        typed = to_count(c)
+    elif isinstance(field.dataType, (DoubleType, FloatType)):
+        typed = F.when(is_decimal_text(c), strip_space(c).try_cast(field.dataType))
+    elif isinstance(field.dataType, DateType):
+        typed = report_day(c)
+    elif isinstance(field.dataType, BooleanType):
+        typed = staffing_flag(c)
+    else:
+        typed = c.try_cast(field.dataType)
+    return typed.alias(field.name)
+
+
+def apply_schema(raw: DataFrame, columns: list[str] | None = None, more: StructType | None = None) -> DataFrame:
     """Types raw report text by column name in one projection.
 
     Days become dates, measures int counts and staffing answers booleans; ids and the
@@ -169,10 +195,19 @@ def apply_schema(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     ``columns`` limits the output (and so the scan) to the named typed columns; it may
     also name the combined measures of ``DERIVED_MEASURES``. Days and answers that are
     already typed keep their values.
+
+    ``more`` declares further columns of the feed, which follow in its order: ints are
+    counts, doubles and floats ratios, dates days and booleans answers, all read like the
+    known ones; any other type is cast. What can't be read is NULL. A name that is
+    already in the output is an error.
     """
     present = {field.name: field.dataType for field in raw.schema}
     wanted = TYPED_REPORT_COLUMNS if columns is None else columns
-    return raw.select(*[_typed_expr(c, present) for c in wanted])
+    declared = [] if more is None else more.fields
+    names = [*wanted, *(field.name for field in declared)]
+    if declared and len(set(names)) < len(names):
+        raise ValueError(f"columns declared twice: {sorted({n for n in names if names.count(n) > 1})}")
+    return raw.select(*[_typed_expr(c, present) for c in wanted], *[_declared_expr(f, present) for f in declared])
 
 
 # How report CSV files are read: a header row, quoted values that may span lines, and
@@ -206,17 +241,19 @@ def read_report_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def ingest_report_files(spark: SparkSession, path: str, out_dir: str, view: str = "reports") -> DataFrame:
+def ingest_report_files(spark: SparkSession, path: str, out_dir: str, view: str = "reports",
+                        more: StructType | None = None) -> DataFrame:
     """Reads raw report CSV files, types them and writes the typed report table.
 
     Every input row becomes one typed row (repeated loads are kept). The written table
     is exposed to SQL as ``view`` unless that name already resolves, and the frame
-    returned reads the written files.
+    returned reads the written files. ``more`` declares further columns, as in
+    :func:`apply_schema`.
     """
     run = new_run_id()
     # Rows sorted by day inside each file, so readers filtering on the day can skip
     # row groups by their min/max statistics.
-    typed_rows = apply_schema(read_report_csv(spark, path)).sortWithinPartitions("date")
+    typed_rows = apply_schema(read_report_csv(spark, path), more=more).sortWithinPartitions("date")
     typed = publish_and_read(typed_rows, out_dir, run)
     sql_view(typed, view)
     return typed
