@@ -20,21 +20,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import window as W
 
-from wardstat.llm.storage import read, stored
+from wardstat.llm.storage import read, split_by_keys, stored
 from wardstat.llm.vectors import runs
 from wardstat.llm.words import Words, batches, hash_words, mix, shingles
 
 SHINGLE_WORDS = 5
 HASHES = 4
 # Documents on each side of a comparison at one shingle; larger groups are split.
-BLOCK_DOCUMENTS = 512
-WINDOWS = "doc_id long, text_key long, token long, before long, after long, hash int, at int, first int, last int"
+BLOCK_DOCUMENTS = 4096
+WINDOWS = "doc_id long, token long, text_key long, before int, after int, hash int, at int, first int, last int"
 SPANS = "doc_id long, text_key long, first_word int, last_word int, source_doc_id long"
 STRETCHES = pa.schema([("pair", pa.int64()), ("late", pa.bool_()), ("doc_id", pa.int64()), ("text_key", pa.int64()),
                        ("first", pa.int32()), ("shingles", pa.binary())])
 _SEEDS = mix(np.arange(1, 65, dtype=np.uint64))
 
 
+def _half(hashes: np.ndarray) -> np.ndarray:
+    """The upper half of 64-bit hashes, in the same order."""
+    return (hashes.view(np.int64) >> 32).astype(np.int32)
+
+
 def wide_nodes(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Nodes of the Cartesian tree of ``values`` that span at least ``width`` places.
 
@@ -104,11 +109,11 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
                 low, high = (first - start)[one], (last - start)[one]
                 np.minimum.at(low, which, first - start)
                 np.maximum.at(high, which, last - start)
-                found.append((ids[text[one]], keys[text[one]], *(x[one].view(np.int64) for x in (token, before, after)), np.full(len(one), k), (at - start)[one], low, high))
+                found.append((ids[text[one]], token[one].view(np.int64), keys[text[one]], _half(before[one]), _half(after[one]), np.full(len(one), k), (at - start)[one], low, high))
             if found:
                 columns = (np.concatenate(c) for c in zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(c, pa.int64() if i < 5 else pa.int32()) for i, c in enumerate(columns)],
+                    pa.array(c, pa.int64() if i < 3 else pa.int32()) for i, c in enumerate(columns)],
                     names=[f.split()[0] for f in WINDOWS.split(", ")])
 
     return docs.select("doc_id", "text").mapInArrow(windows, WINDOWS)
@@ -175,7 +180,8 @@ class Earlier:
     def __init__(self, stretches: list[np.ndarray]):
         values = np.concatenate(stretches)
         order = np.argsort(values, kind="stable")
-        self.values, self.owners = values[order], np.repeat(np.arange(len(stretches)), [len(s) for s in stretches])[order]
+        self.sizes = np.array([len(s) for s in stretches])
+        self.values, self.owners = values[order], np.repeat(np.arange(len(stretches)), self.sizes)[order]
 
     def matches(self, late: np.ndarray, among: int, width: int, agree: float) -> list[int]:
         """The first of the stretches below ``among`` that has each repeated passage of ``late``."""
@@ -184,11 +190,16 @@ class Earlier:
         low, high = (np.searchsorted(self.values, late, side) for side in ("left", "right"))
         n = high - low
         place, owner = np.repeat(np.arange(len(late)), n), self.owners[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        common = np.zeros((among, len(late) + 1), np.int32)
-        common[owner[owner < among], place[owner < among] + 1] = 1
+        # Few stretches have enough in common at all; only for them does it matter where.
+        likely = np.bincount(owner, minlength=len(self.sizes))[:among] >= agree * width
+        row, kept = np.cumsum(likely) - 1, np.append(likely, np.zeros(len(self.sizes) - among, bool))[owner]
+        common = np.zeros((likely.sum(), len(late) + 1), np.int32)
+        common[row[owner[kept]], place[kept] + 1] = 1
+        if not len(common):
+            return []
         total = common.cumsum(axis=1)
         enough = total[:, width:] - total[:, :-width] >= agree * width
-        return np.unique(enough.argmax(axis=0)[enough.any(axis=0)]).tolist()
+        return np.flatnonzero(likely)[np.unique(enough.argmax(axis=0)[enough.any(axis=0)])].tolist()
 
 
 def around(places: np.ndarray, width: int) -> list[tuple[int, int]]:
@@ -275,8 +286,10 @@ def repeated_passages(docs: DataFrame, words: int = 50, agree: float = 0.8, enou
                 names=[f.split()[0] for f in SPANS.split(", ")])
 
     def compared(sides: DataFrame) -> DataFrame:
+        sides = stored(sides, "passage-sides")
         wanted = sides.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "first", "last", "token", "late", "pair")).alias("sides"))
-        both = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
+        texts, _ = split_by_keys(docs.select("doc_id", "text"), sides, "doc_id")
+        both = texts.join(wanted, "doc_id").mapInArrow(
             stretches, "pair long, late boolean, doc_id long, text_key long, first int, shingles binary")
         return both.repartition("pair").sortWithinPartitions("pair", "late", "doc_id").mapInArrow(compare, SPANS)
 
@@ -298,7 +311,7 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     there is one, is counted anew for texts that changed.
     """
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "first_word", "last_word")).alias("_spans"))
-    joined = docs.join(spans, "doc_id", "left")
+    touched, whole = split_by_keys(docs, passages, "doc_id")
     names = docs.columns
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,7 +334,8 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 columns["n_chars"] = pa.array(counts, batch["n_chars"].type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=names)
 
-    return joined.select(*names, "_spans").mapInArrow(cut, T.StructType(docs.schema.fields))
+    touched = touched.join(spans, "doc_id", "left").select(*names, "_spans")
+    return touched.mapInArrow(cut, T.StructType(docs.schema.fields)).union(whole)
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

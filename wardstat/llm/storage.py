@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Bits for each key of a bitmap of keys; one row in so many is taken for a match by mistake.
+KEY_BITS = 16
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +40,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` may be among those of ``keys``, and rows where it surely isn't.
+
+    Two bytes for each key travel to the rows. A join with ``keys`` then shuffles little more
+    than the rows that match, which counts where rows carry whole texts.
+    """
+    keys = stored(keys.select(key).distinct(), "keys")
+    place = F.pmod(F.xxhash64(key), F.lit(KEY_BITS * max(keys.count(), 1))) + 1
+    bits = stored(keys.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")), "key-bits")
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), (at % 8).cast("int"))) != 0, F.lit(False))
+    told = rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(bits, "_bucket", "left")
+    return told.where(found).select(rows.columns), told.where(~found).select(rows.columns)
