@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
 from wardstat.llm.components import connected_components
-from wardstat.llm.storage import read, stored
+from wardstat.llm.storage import read, split_by_keys, stored
 from wardstat.llm.words import batches, hash_words, mix, shingles
 
 # Shingles in a block of a tile, and bits of the bitmap that stands for a set.
@@ -164,7 +164,8 @@ def _links(docs: DataFrame, members: DataFrame, size: int, agree: int, of: int)
                 held[key] = np.frombuffer(data, np.uint64)
         yield links()
 
-    sets = docs.select("doc_id", "text").join(members, "doc_id").select("text", "set", "tiles").mapInArrow(
+    texts, _ = split_by_keys(docs.select("doc_id", "text"), members, "doc_id")
+    sets = texts.join(members, "doc_id").select("text", "set", "tiles").mapInArrow(
         gather, "set long, tiles array<long>, shingles binary")
     tiles = sets.select(F.explode("tiles").alias("tile"), "set", "shingles")
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
