@@ -102,6 +102,22 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, docs):
     assert {r["doc_id"]: r["text"] for r in decode_documents(encoded, path).collect()} == {i: t or "" for i, t in enumerate(TEXTS) if i != 7}
 
 
+def test_pieces_equal_the_library_on_joined_pieces(spark):
+    import sentencepiece
+
+    path = tokenizer_path("piece_bpe_32k.model")
+    model, rng = sentencepiece.SentencePieceProcessor(model_file=path), np.random.default_rng(3)
+    known = [model.id_to_piece(i).replace("▁", " ") for i in range(259, model.get_piece_size())]
+    texts = ["".join(rng.choice(known, n)) for n in rng.integers(1, 30, 400)] + [" " * n + "a" + " " * (n // 2) for n in range(60)]
+    rows = encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    assert all(np.frombuffer(r["ids"], "<i4").tolist() == model.encode(texts[r["doc_id"]]) for r in rows) and len(rows) == len(texts)
+
+
+def test_pieces_are_encoded_without_a_shuffle(spark, docs):
+    plan = encode_documents(docs, tokenizer_path("piece_bpe_32k.model"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_piece_round_trip_keeps_every_row(spark, tmp_path):
     import sentencepiece
 

@@ -1,10 +1,10 @@
-"""SentencePiece encoding and decoding over a lattice of pieces, built by joins.
+"""SentencePiece encoding and decoding over a lattice of pieces.
 
-Every distinct word is encoded once: its substrings are joined to the piece table, which
-gives the edges of its lattice, and one fold over a word's edges finds its pieces. The
-models here are BPE models, whose pieces come from merges and not from the path with the
-best total score. So the fold takes the edges by rank and merges where an edge spans exactly
-two pieces. Tasks then replace the words of whole blocks of documents by their pieces.
+Tasks encode each distinct word once. A join of the word's characters with the pieces, one
+character further at a time, gives the edges of its lattice, and one fold over these edges
+finds its pieces. The models here are BPE models, whose pieces come from merges and not from
+the path with the best total score. So the fold takes the edges by rank and merges where an
+edge spans exactly two pieces. It does so for many words at once.
 """
 
 from __future__ import annotations
@@ -14,18 +14,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.storage import read, stored
-from wardstat.llm.tokens import count_up, tokenizer_path
-from wardstat.llm.words import batches
+from wardstat.llm.storage import read
+from wardstat.llm.tokens import WordEncoder, count_up, tokenizer_path
+from wardstat.llm.words import batches, text_bytes
 
 SPACE = "▁"
-# Splits words; all spaces of a text have become "▁" by then.
-_CUT = " "
-# Words up to this length keep their piece bounds as bits of one number.
-_SHORT = 62
+# Bytes of words whose lattice is held at a time.
+_LATTICE_BYTES = 1 << 20
+
+_ENCODERS: dict[int, PieceEncoder] = {}
 
 
 def load_pieces(path: str) -> list[tuple[str, int]]:
@@ -41,69 +41,96 @@ def load_pieces(path: str) -> list[tuple[str, int]]:
             for i in range(model.get_piece_size())]
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of documents: their distinct words, and each document as numbers of words."""
-    docs = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-
-    def code(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches(rows, "text"):
-            text = batch["text"].cast(pa.large_string()).fill_null("")
-            spaced = pc.replace_substring(pc.replace_substring_regex(text, r"\A(?s:(.))", r" \1"), " ", SPACE)
-            lists = pc.split_pattern(pc.replace_substring_regex(spaced, f"([^{SPACE}]){SPACE}", rf"\1{_CUT}{SPACE}"), _CUT)
-            coded = lists.flatten().dictionary_encode()
-            ends = (lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py())
-            yield pa.RecordBatch.from_arrays([
-                pa.array([coded.dictionary.to_pylist()], pa.list_(pa.string())), *(pa.array([batch[c].to_pylist()], pa.list_(pa.int64())) for c in ("doc_id", "text_hash")),
-                pa.array([ends.tobytes()], pa.binary()), pa.array([coded.indices.to_numpy().astype(np.int32).tobytes()], pa.binary())],
-                names=["words", "doc_ids", "text_hashes", "ends", "codes"])
-
-    return docs.mapInArrow(code, "words array<string>, doc_ids array<long>, text_hashes array<long>, ends binary, codes binary")
-
-
-def encode_words(words: DataFrame, pieces: list[tuple[str, int]]) -> DataFrame:
-    """Encodes each row of ``words`` (``word``, distinct, spaces as "▁"): adds ``ids``."""
-    spark = words.sparkSession
-    table = spark.createDataFrame([(p, i, r) for i, (p, r) in enumerate(pieces) if r >= 0], "piece string, id int, rank int")
-    longest = max((len(p) for p, r in pieces if r >= 0), default=1)
-    byte_ids = next((i for i, (_, r) in enumerate(pieces) if r == -2), None)
-    unknown = [p for p, _ in pieces].index("<unk>")
-    n = F.length("word")
-    begin = words.select("word", F.explode(F.sequence(F.lit(0), n - 1)).alias("first"))
-    spans = begin.select("word", "first", F.explode(F.sequence(F.col("first") + 1, F.least(n, F.col("first") + longest))).alias("last"))
-    edges = spans.withColumn("piece", F.substring("word", F.col("first") + 1, F.col("last") - F.col("first"))).join(F.broadcast(table), "piece")
-    lattice = edges.groupBy("word").agg(F.array_sort(F.collect_list(F.struct("rank", "first", "last", "id"))).alias("edges"))
-    lattice = words.join(lattice, "word", "left").withColumn("edges", F.coalesce("edges", F.filter(F.array(F.struct(
-        F.lit(0).alias("rank"), F.lit(0).alias("first"), F.lit(0).alias("last"), F.lit(0).alias("id"))), lambda e: F.lit(False))))
-
-    one = F.lit(1).cast("long")
-    bit = lambda at: F.call_function("shiftleft", one, at)
-
-    def merge_bits(bounds: Column, edge: Column) -> Column:
-        inner = bounds.bitwiseAND(bit(edge["last"]) - bit(edge["first"] + 1))
-        joins = (bounds.bitwiseAND(bit(edge["first"])) != 0) & (bounds.bitwiseAND(bit(edge["last"])) != 0) & (F.bit_count(inner) == 1)
-        return F.when(joins, bounds.bitwiseXOR(inner)).otherwise(bounds)
-
-    def merge_list(bounds: Column, edge: Column) -> Column:
-        at = F.array_position(bounds, edge["first"])
-        joins = (at > 0) & (F.get(bounds, (at + 1).cast("int")) == edge["last"])
-        return F.when(joins, F.filter(bounds, lambda x: (x <= edge["first"]) | (x >= edge["last"]))).otherwise(bounds)
-
-    places = F.sequence(F.lit(0), n)
-    # The last step sees the folded bits as one value; as a column they'd be folded anew for every place.
-    set_places = lambda bits: F.filter(places, lambda x: bits.bitwiseAND(bit(x)) != 0)
-    short = F.aggregate("edges", bit(n + 1) - one, merge_bits)
-    bounds = F.when(n <= _SHORT, F.flatten(F.transform(F.array(short), set_places))).otherwise(F.aggregate("edges", places, merge_list))
-    folded = lattice.withColumn("bounds", bounds)
-
-    def ids_of(first: Column, last: Column) -> Column:
-        known = F.filter("edges", lambda e: (e["first"] == first) & (e["last"] == last))
-        data = F.hex(F.encode(F.substring(F.col("word"), first + 1, last - first), "utf-8"))
-        as_bytes = F.array(F.lit(unknown)) if byte_ids is None else F.transform(
-            F.sequence(F.lit(1), F.length(data), F.lit(2)), lambda i: F.conv(F.substring(data, i, F.lit(2)), 16, 10).cast("int") + byte_ids)
-        return F.when(F.size(known) > 0, F.transform(known, lambda e: e["id"])).otherwise(as_bytes)
-
-    firsts, lasts = F.slice("bounds", 1, F.size("bounds") - 1), F.slice("bounds", 2, F.size("bounds") - 1)
-    return folded.select("word", F.flatten(F.zip_with(firsts, lasts, ids_of)).alias("ids"))
+class PieceEncoder(WordEncoder):
+    """Encodes texts, given behind a space, with the pieces of a SentencePiece BPE model."""
+
+    def __init__(self, pieces: list[tuple[str, int]]):
+        super().__init__()
+        # Beginnings of pieces are numbered; a step leads from one to the next by a character.
+        steps: dict[int, int] = {}
+        piece_at = {}
+        for i, (piece, rank) in enumerate(pieces):
+            if rank >= 0:
+                node = 0
+                for c in piece:
+                    node = steps.setdefault(node << 21 | ord(c), len(steps) + 1)
+                piece_at[node] = i
+        self.steps = pa.array(steps.keys(), pa.int64())
+        self.piece = np.full(len(steps) + 1, -1, np.int64)
+        self.piece[list(piece_at)] = list(piece_at.values())
+        # Ranks without gaps, so that they stay small.
+        self.rank = np.unique([rank for _, rank in pieces], return_inverse=True)[1]
+        self.byte_id = next((i for i, (_, rank) in enumerate(pieces) if rank == -2), None)
+        self.unknown = [piece for piece, _ in pieces].index("<unk>")
+
+    def lattice(self, chars: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Edges of each length in turn: first character, the one after the last, and piece.
+
+        ``ends`` tells for each character where its word ends.
+        """
+        first, node, last = np.arange(len(chars)), np.zeros(len(chars), np.int64), np.arange(len(chars))
+        while len(first):
+            step = pc.index_in(pa.array(node << 21 | chars[last]), self.steps)
+            on = step.is_valid().to_numpy(zero_copy_only=False)
+            first, last, node = first[on], last[on] + 1, step.drop_null().to_numpy().astype(np.int64) + 1
+            piece = self.piece[node]
+            yield first[piece >= 0], last[piece >= 0], piece[piece >= 0]
+            inside = last < ends[first]
+            first, last, node = first[inside], last[inside], node[inside]
+
+    def fold(self, chars: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where pieces start, and the piece at each start; -1 for a character without one."""
+        n, edges = len(chars), list(self.lattice(chars, ends))
+        found = np.full(n, -1, np.int64)
+        if edges:
+            found[edges[0][0]] = edges[0][2]
+        starts, after = np.ones(n + 1, dtype=bool), np.minimum(np.arange(1, n + 2), n)
+        if len(edges) < 2:
+            return np.flatnonzero(starts[:n]), found
+        first, last, piece = (np.concatenate(part) for part in zip(*edges[1:], strict=True))
+        # Characters that no edge connects belong to different parts, which are folded side by side.
+        over = np.cumsum(np.bincount(first + 1, minlength=n + 1) - np.bincount(last, minlength=n + 1))
+        part = np.cumsum(over == 0)[first]
+        # Runs of spaces have equal ranks; they grow from the left, and the shortest edge goes first.
+        order = np.lexsort((last, part * len(self.rank) + self.rank[piece]))
+        first, last, piece, part = first[order], last[order], piece[order], part[order]
+        begin = np.flatnonzero(np.diff(part, prepend=-1))
+        size = np.diff(begin, append=len(part))
+        largest = np.argsort(-size, kind="stable")
+        begin, left = begin[largest], np.searchsorted(-size[largest], -np.arange(size.max(initial=0)), "left")
+        for k, parts in enumerate(left):
+            edge = begin[:parts] + k
+            a, b = first[edge], last[edge]
+            middle = after[a]
+            merged = starts[a] & (middle < b) & (after[middle] == b)
+            a = a[merged]
+            starts[middle[merged]] = False
+            after[a], found[a] = b[merged], piece[edge[merged]]
+        at = np.flatnonzero(starts[:n])
+        return at, found[at]
+
+    def ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for batch in batches([pa.RecordBatch.from_arrays([words], ["word"])], "word", _LATTICE_BYTES):
+            flat, offsets = text_bytes(pc.replace_substring(batch["word"], " ", SPACE))
+            chars = np.frombuffer(flat.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.int64)
+            byte = np.append(np.flatnonzero(flat & 0xC0 != 0x80), len(flat))
+            word = np.searchsorted(byte, offsets)
+            at, piece = self.fold(chars, np.repeat(word[1:], np.diff(word)))
+            # A character without a piece is spelled by its bytes.
+            size = np.ones(len(at), np.int64)
+            spelled = piece < 0
+            if self.byte_id is None:
+                piece[spelled] = self.unknown
+            else:
+                size[spelled] = (byte[at + 1] - byte[at])[spelled]
+            out = np.repeat(piece, size)
+            if self.byte_id is not None:
+                out[out < 0] = self.byte_id + flat[np.repeat(byte[at[spelled]], size[spelled]) + count_up(size[spelled])]
+            before = np.concatenate([[0], np.cumsum(size)])
+            ids.append(out.astype(np.uint32))
+            sizes.append(np.diff(before[np.searchsorted(at, word)]))
+        return np.concatenate(ids), np.concatenate(sizes)
 
 
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
@@ -114,27 +141,26 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     ``text_hash`` (xxhash64, NULL as empty) tells which text it was. Only ``doc_id`` and
     ``text`` are read.
     """
-    blocks = stored(_blocks(docs).withColumn("block", F.monotonically_increasing_id()), "piece-blocks")
-    words = blocks.select(F.explode("words").alias("word")).where("word != ''").distinct()
-    encoded = stored(encode_words(words, load_pieces(model)), "piece-words")
-    found = blocks.select("block", F.posexplode("words").alias("at", "word")).join(encoded, "word").groupBy("block").agg(
-        F.collect_list("at").alias("at"), F.collect_list(F.size("ids")).alias("sizes"), F.flatten(F.collect_list("ids")).alias("ids"))
+    pieces = load_pieces(model)
+
+    def encode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = hash(tuple(pieces))
+        if key not in _ENCODERS:
+            _ENCODERS.clear()
+            _ENCODERS[key] = PieceEncoder(pieces)
+        for batch in batches(rows, "text", most=4 << 20):
+            text = batch["text"].cast(pa.large_string()).fill_null("")
+            ids, ends = _ENCODERS[key].encode(pc.replace_substring_regex(text, r"\A(?s:(.))", r" \1"))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], _as_binary(ids.astype("<u4"), 4 * ends)], names=["doc_id", "text_hash", "ids"])
+
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    return docs.mapInArrow(encode, "doc_id long, text_hash long, ids binary")
 
-    def assemble(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for i in range(batch.num_rows):
-                at, sizes, ids = (batch[c][i].values.to_numpy() if batch[c][i].is_valid else np.empty(0, np.int32) for c in ("at", "sizes", "ids"))
-                size, begin = np.zeros((2, batch["n_words"][i].as_py()), np.int64)
-                size[at], begin[at] = sizes, np.cumsum(sizes) - sizes
-                codes, ends = np.frombuffer(batch["codes"][i].as_py(), np.int32), np.frombuffer(batch["ends"][i].as_py(), np.int64)
-                flat = ids[np.repeat(begin[codes], size[codes]) + count_up(size[codes])].astype("<i4")
-                cuts = np.concatenate([[0], np.cumsum(size[codes])])[ends]
-                yield pa.RecordBatch.from_arrays([
-                    batch["doc_ids"][i].values, batch["text_hashes"][i].values, pa.array([flat[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())],
-                    names=["doc_id", "text_hash", "ids"])
 
-    numbers = blocks.select("block", F.size("words").alias("n_words"), "doc_ids", "text_hashes", "ends", "codes")
-    return numbers.join(found, "block", "left").drop("block").mapInArrow(assemble, "doc_id long, text_hash long, ids binary")
+def _as_binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ``data``, cut at ``ends``."""
+    whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
+    return whole.cast(pa.binary())
 
 
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
@@ -144,9 +170,18 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
     names = [c for c in encoded.columns if c != "ids"]
 
     def decode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = pa.array(data, pa.large_binary())
         for batch in rows:
-            texts = [b"".join(data[i] for i in np.frombuffer(ids or b"", "<i4")).decode("utf-8", "replace") for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array([t.removeprefix(" ") for t in texts], pa.string())], names=[*names, "text"])
+            ids = batch["ids"].cast(pa.large_binary()).fill_null(b"")
+            sizes = pc.binary_length(ids).to_numpy() // 4
+            said = spelled.take(pa.array(np.frombuffer(b"".join(ids.to_pylist()), "<u4")))
+            starts = np.frombuffer(said.buffers()[1], np.int64)
+            texts = _as_binary(said.buffers()[2], starts[np.concatenate([[0], np.cumsum(sizes)])])
+            try:
+                text = texts.cast(pa.string())
+            except pa.ArrowInvalid:  # some ids don't spell whole characters
+                text = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pc.replace_substring_regex(text, r"\A ", "")], names=[*names, "text"])
 
     return encoded.mapInArrow(decode, encoded.drop("ids").withColumn("text", F.lit("")).schema)
 

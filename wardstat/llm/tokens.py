@@ -137,18 +137,11 @@ class WordTable:
         return place[coded.indices.to_numpy()], np.searchsorted(cuts, offsets)
 
 
-class TextEncoder(WordTable):
-    """Encodes text columns; special tokens written out in a text are ordinary text."""
-
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+class WordEncoder(WordTable):
+    """Remembers the ids of each distinct word and puts texts together from them."""
 
+    def __init__(self) -> None:
         super().__init__()
-        tokens = byte_level_tokens(tokenizer_json)
-        self.byte_level = ByteLevelEncoder(tokens) if tokens else None
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def keep(self, n: int) -> None:
@@ -156,30 +149,52 @@ class TextEncoder(WordTable):
         self.ends = self.ends[: n + 1]
         self.ids = self.ids[: self.ends[-1]]
 
+    def ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``words``, one word after the other, and how many each has."""
+        raise NotImplementedError
+
     def learn(self, words: pa.Array) -> None:
-        if self.byte_level:
-            ids, sizes = self.byte_level(words)
-        else:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+        ids, sizes = self.ids_of(words)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, ids])
 
-    def encode(self, text: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all rows, each followed by ``end_id``, and the offset of each row."""
+    def encode(self, text: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all rows, each followed by ``end_id`` if there is one, and the offset of each row."""
         place, rows = self.places(text)
         begin, size = self.ends[place], self.ends[place + 1] - self.ends[place]
         before = np.concatenate([[0], np.cumsum(size)])
+        found = self.ids[np.repeat(begin, size) + count_up(size)]
+        if end_id is None:
+            return found, before[rows]
         # A row's ids come after those of earlier rows and their end ids.
         ends = before[rows] + np.arange(len(rows))
         out = np.full(int(ends[-1]), end_id, np.uint32)
         row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-        to = np.repeat(before[:-1] + row, size) + count_up(size)
-        out[to] = self.ids[np.repeat(begin, size) + count_up(size)]
+        out[np.repeat(before[:-1] + row, size) + count_up(size)] = found
         return out, ends
 
 
+class TextEncoder(WordEncoder):
+    """Encodes text columns; special tokens written out in a text are ordinary text."""
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        tokens = byte_level_tokens(tokenizer_json)
+        self.byte_level = ByteLevelEncoder(tokens) if tokens else None
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+
+    def ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self.byte_level:
+            return self.byte_level(words)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+
 def count_up(sizes: np.ndarray) -> np.ndarray:
     """0, 1, ... for each size in turn."""
     ends = np.cumsum(sizes)
