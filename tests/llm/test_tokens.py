@@ -63,6 +63,20 @@ def test_words_are_encoded_as_in_the_whole_text():
         assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == expected
 
 
+def test_parts_of_words_are_encoded_once_and_as_in_the_whole_text():
+    from tokenizers import Tokenizer
+
+    path, rng = tokenizer_path("word_bpe_49k.json"), np.random.default_rng(5)
+    signs = [*"e5H(=.'\n _kÉ×÷²ßİ漢", "'s", "'S", "'ll", "\u0301", "\u0338", "\u0331", "\x01", "\x85", "\u3000"]
+    odd = ["".join(rng.choice(signs, n)) for n in rng.integers(1, 14, 5000)]
+    encoder, tokenizer = TextEncoder(load_tokenizer(path)), Tokenizer.from_file(path)
+    ids, ends = encoder.encode(pa.array(odd))
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
+    encoder = TextEncoder(load_tokenizer(path))
+    encoder.encode(pa.array(["one two, (one) two. one, two"]))
+    assert sorted(p for p in encoder.parts.words.to_pylist() if p.isalpha()) == ["one", "two"]
+
+
 def test_two_better_fitting_pieces_replace_the_smallest():
     # 6 + 3 leaves 1 free; 2 + 2 in place of 3 fill the sequence.
     assert [(r[0], r[3]) for r in plan_sequences({6: 1, 3: 1, 2: 2}, 10) if r[4] == 0] == [(6, 1), (2, 2)]

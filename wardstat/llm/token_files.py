@@ -49,14 +49,18 @@ _BUCKETS = 1 << 20
 def _pairs(symbols: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions that start a frequent pair, the pair of each, and the frequent pairs."""
     key = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-    bucket = (key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+    bucket = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).view(np.int64)
     inside = ~last[:-1]
-    often = np.bincount(bucket[inside].astype(np.int64), minlength=_BUCKETS) >= LEAST_COUNT
-    at = np.flatnonzero(inside & often[bucket.astype(np.int64)])
-    pairs, which, count = np.unique(key[at], return_inverse=True, return_counts=True)
-    kept = count >= LEAST_COUNT
-    place, number = at[kept[which]], (np.cumsum(kept) - 1)[which[kept[which]]]
-    return place, number, pairs[kept]
+    often = np.bincount(bucket[inside], minlength=_BUCKETS) >= LEAST_COUNT
+    at = np.flatnonzero(inside & often[bucket])
+    coded = pa.array(key[at]).dictionary_encode()
+    pairs, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    kept = np.flatnonzero(np.bincount(which, minlength=len(pairs)) >= LEAST_COUNT)
+    kept = kept[np.argsort(pairs[kept])]
+    number = np.full(len(pairs), -1)
+    number[kept] = np.arange(len(kept))
+    number = number[which]
+    return at[number >= 0], number[number >= 0], pairs[kept]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray | int]:
@@ -89,7 +93,8 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray | int]:
         here = rank[at + 1]
         wins = (here > rank[at]) & (here >= rank[at + 2])
         at, pair = at[wins], pair[wins]
-        used, pair = np.unique(pair, return_inverse=True)
+        wanted = np.bincount(pair, minlength=len(pairs)) > 0
+        used, pair = np.flatnonzero(wanted), (np.cumsum(wanted) - 1)[pair]
         if not len(used):
             break
         left, right = (pairs[used] >> np.uint64(32)).astype(np.uint32), pairs[used].astype(np.uint32)

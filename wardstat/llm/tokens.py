@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ import pyarrow.compute as pc
 
 from wardstat.llm.words import text_bytes
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # Words that a worker remembers. Frequent words come early; later ones are learned for a batch only.
 CACHED_WORDS = 600_000
 
@@ -27,10 +31,15 @@ _BEFORE[[32, 0x81]] = False
 _AFTER = np.zeros(256, dtype=bool)
 _AFTER[[*range(33, 127), *range(0xC3, 0xF5)]] = True
 _AFTER[[0xE1, 0xE2, 0xE3]] = False
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 
 # How byte-level BPE splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# How word-level BPE does; its tokens never hold letters or digits together with other characters, but for "'s" and the like.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+
 _ENCODERS: dict[int, TextEncoder] = {}
 
 
@@ -70,6 +79,17 @@ def byte_level_tokens(tokenizer_json: str) -> list[bytes] | None:
     return tokens
 
 
+def splits_at_marks(tokenizer_json: str) -> bool:
+    """Whether a tokenizer splits texts by ``WORD_PATTERN`` and changes single characters at most before."""
+    file = json.loads(tokenizer_json)
+    first = ((file.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
+    normalizer = file.get("normalizer") or {}
+    steps = normalizer.get("normalizers", [normalizer] if normalizer else [])
+    spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    return ((first.get("pattern") or {}).get("Regex") == WORD_PATTERN and first.get("behavior") == "Removed" and first.get("invert") is True
+            and all(step == spaces or step["type"] in ("NFC", "Lowercase") for step in steps))
+
+
 class ByteLevelEncoder:
     """Byte-level BPE of many words in one call."""
 
@@ -114,11 +134,16 @@ class WordTable:
         """Adds what is to be known about new words, in their order."""
         raise NotImplementedError
 
+    def cuts(self, flat: np.ndarray) -> np.ndarray:
+        """Marks the bytes before which a text is cut, and its end."""
+        cut = np.zeros(len(flat) + 1, dtype=bool)
+        cut[1:-2] = (flat[1:-1] == 32) & _BEFORE[flat[:-2]] & _AFTER[flat[2:]]
+        return cut
+
     def places(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The place of each word of ``text`` in the table, and the first word of every row."""
         flat, offsets = text_bytes(text)
-        cut = np.zeros(len(flat) + 1, dtype=bool)
-        cut[1:-2] = (flat[1:-1] == 32) & _BEFORE[flat[:-2]] & _AFTER[flat[2:]]
+        cut = self.cuts(flat)
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         data = flat if len(flat) else np.zeros(1, np.uint8)
@@ -174,6 +199,42 @@ class WordEncoder(WordTable):
         return out, ends
 
 
+class PartEncoder(WordEncoder):
+    """Encodes words for a tokenizer that splits by ``WORD_PATTERN``: "word" and "word," share a part.
+
+    Words are cut between letters or digits and ASCII marks or white space. Beyond ASCII only the letters
+    from U+00C0 to U+00FF are told from marks; there is no cut beside other characters.
+    """
+
+    # Stands between parts that are encoded in one call.
+    BETWEEN = "\x01"
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.between = tokenizer.encode(self.BETWEEN, add_special_tokens=False).ids
+
+    def cuts(self, flat: np.ndarray) -> np.ndarray:
+        letter = _LETTER[flat]
+        accented = np.flatnonzero(flat[:-1] == 0xC3)
+        accented = accented[(flat[accented + 1] != 0x97) & (flat[accented + 1] != 0xB7)]
+        letter[accented] = letter[accented + 1] = True
+        mark = (flat < 128) & ~letter
+        cut = np.zeros(len(flat) + 1, dtype=bool)
+        cut[1:-1] = (letter[:-1] & mark[1:]) | (mark[:-1] & (flat[:-1] != ord("'")) & letter[1:])
+        return cut
+
+    def ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts = words.to_pylist()
+        if len(self.between) == 1:
+            joined = [f" {self.BETWEEN} ".join([*parts[i : i + 128], ""]) for i in range(0, len(parts), 128)]
+            ids, _ = library_ids(self.tokenizer, joined)
+            ends = np.flatnonzero(ids == self.between[0])
+            if len(ends) == len(parts):  # else a part holds that character itself
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return library_ids(self.tokenizer, parts)
+
+
 class TextEncoder(WordEncoder):
     """Encodes text columns; special tokens written out in a text are ordinary text."""
 
@@ -186,13 +247,22 @@ class TextEncoder(WordEncoder):
         self.byte_level = ByteLevelEncoder(tokens) if tokens else None
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.parts = PartEncoder(self.tokenizer) if splits_at_marks(tokenizer_json) else None
 
     def ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.byte_level:
             return self.byte_level(words)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+        if self.parts:
+            ids, ends = self.parts.encode(words)
+            return ids, np.diff(ends)
+        return library_ids(self.tokenizer, words.to_pylist())
+
+
+def library_ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of ``texts``, one text after the other, and how many each has."""
+    found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
 
 def count_up(sizes: np.ndarray) -> np.ndarray:
