@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.helpers import rows_of
 from wardstat.functions import magnitude
 from wardstat.plans import hospitals, questions, revisions, rollups
+from wardstat.plans.common import reports
 from wardstat.plans.loaded import load_tables, loaded_table_answers
-from wardstat.sources import RAW_REPORT_SCHEMA
+from wardstat.sources import RAW_REPORT_SCHEMA, read_table
 
 JURISDICTIONS = [("NY", "New York", "36", "state", "Northeast"), ("MA", "Massachusetts", "25", "state", "Northeast"),
                  ("VT", "Vermont", "50", "state", "Northeast"), ("PR", "Puerto Rico", "72", "territory", None)]
@@ -167,6 +168,15 @@ def test_every_query_can_read_a_loaded_folder(spark, tables, scratch):
         assert rows_of(query(spark, folder)) == rows_of(query(spark, tables["sf0.001"]))
 
 
+def test_latest_reports_load_from_a_loaded_folder_without_parsing(spark, tables, scratch, capsys):
+    typed = load_tables(spark, tables["odd"], f"{scratch}/typed")
+    reports(spark, typed, ["deaths_covid"]).explain()
+    assert "decimal" not in capsys.readouterr().out
+    again = load_tables(spark, typed, f"{scratch}/again", latest=True)
+    latest = load_tables(spark, tables["odd"], f"{scratch}/latest", latest=True)
+    assert rows_of(read_table(spark, again, "hospital_reports")) == rows_of(read_table(spark, latest, "hospital_reports"))
+
+
 def test_magnitude(spark):
     row = spark.range(1).select(magnitude(F.lit(-0.126)), magnitude(F.lit(-0.126), 2), magnitude(F.lit(None).cast("double"))).first()
     assert tuple(row) == (0.126, 0.13, None)

@@ -7,6 +7,8 @@ one; it then reads typed columns instead of parsing report text again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +21,31 @@ from wardstat.plans.rollups import latest_submission_table
 from wardstat.sources import TYPED_REPORT_COLUMNS, read_table
 
 
+@contextmanager
+def _compiled_typing(spark: SparkSession) -> Iterator[None]:
+    """Keeps the code that Spark generates for typing all columns small enough to be compiled.
+
+    The JVM only interprets methods of more than 8,000 bytes, and Spark's default limit is 65,535.
+    """
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), 8000)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def load_tables(spark: SparkSession, tables_dir: str, loaded_dir: str, latest: bool = False) -> str:
     """Writes the tables of ``tables_dir`` with typed reports to the new folder ``loaded_dir``.
 
     With ``latest``, only the latest submission per hospital and valid day is loaded. Rows
     are sorted by day inside each file, so that queries over a range skip row groups.
+    ``tables_dir`` may be a loaded folder itself, whose report text isn't parsed again.
     """
     typed = latest_submission_table(spark, tables_dir) if latest else reports(spark, tables_dir, TYPED_REPORT_COLUMNS)
-    typed.sortWithinPartitions("date").write.parquet(f"{loaded_dir}/hospital_reports.parquet")
+    with _compiled_typing(spark):
+        typed.sortWithinPartitions("date").write.parquet(f"{loaded_dir}/hospital_reports.parquet")
     for name in ("facilities", "jurisdictions"):
         read_table(spark, tables_dir, name).write.parquet(f"{loaded_dir}/{name}.parquet")
     return loaded_dir
